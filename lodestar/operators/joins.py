@@ -1,0 +1,32 @@
+"""Joins that stay safe when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows of the small side that is shipped whole to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+# Number of salt values used to split a hot key when the small side is too big to ship.
+SALT_BUCKETS = 64
+
+
+def join_small_side(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+                    salt_from: list[str] | None = None, row_limit: int = BROADCAST_ROW_LIMIT,
+                    salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join ``big`` to ``small`` on ``on`` without sending a hot key to one task.
+
+    The small side is counted first. Up to ``row_limit`` rows it is broadcast, so no
+    shuffle happens and key skew on the big side does not matter. Beyond that both
+    sides are salted: each big row gets a salt from a hash of ``salt_from`` (a
+    deterministic value, so a retried task sees the same salt) and the small side is
+    repeated once per salt, which spreads every key over ``salt_buckets`` tasks.
+    """
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError(f"unsupported join type {how!r}")
+    if small.count() <= row_limit:
+        return big.join(F.broadcast(small), on, how)
+    cols = salt_from or [c for c in big.columns if c not in on]
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(salt_buckets)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")
