@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.operators.joins import join_small_side
+from lodestar.session import materialize
 
 
 def check_fraction(name: str, value: float) -> float:
@@ -54,7 +55,9 @@ def frequent_itemsets(baskets: DataFrame, support: float, max_size: int | None =
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
     if max_size is not None:
         sets = sets.where(F.size("items") <= max_size)
-    return sets
+    # The itemsets are a lazy result of the tree mining; writing them once keeps the
+    # rule derivation (several joins over them) from mining again for every use.
+    return materialize(baskets.sparkSession, sets, "frequent_itemsets")
 
 
 def item_counts(baskets: DataFrame) -> DataFrame:

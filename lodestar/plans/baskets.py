@@ -37,8 +37,8 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def till_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    """(trx_id, items) for every receipt, cached for the mining passes that follow."""
-    return B.build_baskets(lines(spark, folder)).persist()
+    """(trx_id, items) for every receipt, written once for the passes that follow."""
+    return materialize(spark, B.build_baskets(lines(spark, folder)), "baskets")
 
 
 def shopper_baskets(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +52,7 @@ def co_purchase_rules(spark: SparkSession, folder: str, support: float = FLAT_SU
     M.check_fraction("confidence", confidence)
     baskets = till_baskets(spark, folder)
     n = B.count_baskets(baskets)
-    return baskets, M.mine_rules(baskets, support, confidence, n)
+    return baskets, materialize(spark, M.mine_rules(baskets, support, confidence, n), "co_purchase_rules")
 
 
 def readable_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,10 +61,10 @@ def readable_rules(spark: SparkSession, folder: str) -> DataFrame:
     n = B.count_baskets(baskets)
     rules = M.mine_rules(baskets, READABLE_SUPPORT, READABLE_CONFIDENCE, n, max_length=READABLE_MAX_LENGTH,
                          empty_antecedent=True)
-    return rules.select(
+    return materialize(spark, rules.select(
         itemset_label("antecedent").alias("LHS"), itemset_label("consequent").alias("RHS"),
         "support", "confidence", "lift", F.col("count").cast("bigint").alias("count"), "antecedent", "consequent",
-    )
+    ), "readable_rules")
 
 
 READABLE_COLUMNS = ["LHS", "RHS", "support", "confidence", "lift", "count"]
