@@ -26,16 +26,18 @@ LATENESS = "5 days"
 
 
 def run_line_store(spark: SparkSession, source: str, store: str, checkpoint: str,
-                   files_per_trigger: int = 64, lateness: str = LATENESS) -> str:
+                   files_per_trigger: int = 64, lateness: str = LATENESS, file_pattern: str | None = None) -> str:
     """Bring ``store`` up to date with every line in ``source``, then stop.
 
-    ``source`` is a folder (or file) of till-log Parquet; the query runs with the
-    available-now trigger, so calling it again later processes only new files.
+    ``source`` is a folder of till-log Parquet files; ``file_pattern`` (a file-name
+    glob) picks the till-log files when the folder also holds other tables. The query
+    runs with the available-now trigger, so calling it again later processes only new
+    files.
     """
-    stream = (
-        spark.readStream.schema(SCHEMAS["basket_lines"]).option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source)
-    )
+    reader = spark.readStream.schema(SCHEMAS["basket_lines"]).option("maxFilesPerTrigger", files_per_trigger)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    stream = reader.parquet(source)
     deduped = stream.withWatermark("ingested_at", lateness).dropDuplicatesWithinWatermark(["trx_id", "line_no"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

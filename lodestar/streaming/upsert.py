@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.items import item_key
 
-_EMPTY = F.array().cast("array<string>")
-_EMPTY_INT = F.array().cast("array<int>")
+
+
+def _empty(element: str) -> F.Column:
+    return F.array().cast(f"array<{element}>")
 
 
 def batch_rows(lines: DataFrame) -> DataFrame:
@@ -42,8 +44,8 @@ def merge(table: DataFrame | None, batch: DataFrame) -> DataFrame:
         return F.array_sort(F.array_union(F.coalesce(F.col(f"t.{c}"), empty), F.coalesce(F.col(f"b.{c}"), empty)))
 
     return j.select(
-        F.coalesce("t.trx_id", "b.trx_id").alias("trx_id"), union("items", _EMPTY).alias("items"),
-        union("line_nos", _EMPTY_INT).alias("line_nos"),
+        F.coalesce("t.trx_id", "b.trx_id").alias("trx_id"), union("items", _empty("string")).alias("items"),
+        union("line_nos", _empty("int")).alias("line_nos"),
         F.least("t.first_scan", "b.first_scan").alias("first_scan"),
         F.greatest("t.last_scan", "b.last_scan").alias("last_scan"),
         F.greatest("t.last_ingested", "b.last_ingested").alias("last_ingested"),
