@@ -228,3 +228,130 @@ def rule_network_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_network_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return G.edge_nodes(rule_network_edges(spark, folder), with_label=True)
+
+
+# ---- reference SQL (DuckDB, input tables registered as views under their names) --------
+
+# The item key: trimmed, inner white-space runs made one space, lower-cased; blank is NULL.
+_KEYED_LINES = r"""
+keyed AS (
+    SELECT trx_id, line_no,
+           nullif(lower(trim(regexp_replace(item, '\s+', ' ', 'g'))), '') AS k
+    FROM basket_lines
+),
+basket_keys AS (SELECT DISTINCT trx_id, k FROM keyed WHERE k IS NOT NULL),
+n_baskets AS (SELECT count(DISTINCT trx_id) AS n FROM basket_lines)
+"""
+
+BASKET_BUILD_SQL = "WITH " + _KEYED_LINES + r"""
+SELECT trx_id,
+       coalesce(list_sort(list_distinct(list(k))), []::VARCHAR[]) AS items
+FROM keyed GROUP BY trx_id
+"""
+
+BASKET_ITEM_LISTS_SQL = r"""
+WITH lines AS (
+    SELECT trx_id, line_no, max(item) AS item FROM basket_lines GROUP BY trx_id, line_no
+)
+SELECT trx_id,
+       coalesce(list_sort(list(item) FILTER (WHERE item IS NOT NULL)), []::VARCHAR[]) AS items,
+       count(*)::BIGINT AS n_lines
+FROM lines GROUP BY trx_id
+"""
+
+BASKET_LINE_QUARANTINE_SQL = r"""
+SELECT * FROM (
+    SELECT trx_id, line_no, item, scanned_at, ingested_at,
+           CASE WHEN item IS NULL THEN 'null_item'
+                WHEN trim(regexp_replace(item, '\s+', ' ', 'g')) = '' THEN 'blank_item'
+                WHEN ingested_at < scanned_at THEN 'ingested_before_scan' END AS reason
+    FROM basket_lines
+) WHERE reason IS NOT NULL
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = "WITH " + _KEYED_LINES + r""",
+sizes AS (SELECT trx_id, count(DISTINCT k) AS size FROM keyed GROUP BY trx_id)
+SELECT size::INT AS size, count(*)::BIGINT AS baskets,
+       count(*) / (SELECT n FROM n_baskets) AS share
+FROM sizes GROUP BY size
+"""
+
+ITEM_FREQUENCY_TOP_SQL = "WITH " + _KEYED_LINES + r""",
+counts AS (SELECT k AS item, count(*)::BIGINT AS baskets FROM basket_keys GROUP BY k)
+SELECT item, baskets, baskets / (SELECT n FROM n_baskets) AS share,
+       row_number() OVER (ORDER BY baskets DESC, item)::INT AS rank
+FROM counts ORDER BY baskets DESC, item LIMIT 35
+"""
+
+QUERY_STAGE_ITEM_COUNTS_SQL = r"""
+SELECT item, count(*)::BIGINT AS N FROM shopper_baskets GROUP BY item
+"""
+
+FREQUENT_ITEM_PAIRS_SQL = "WITH " + _KEYED_LINES + r""",
+counts AS (SELECT k, count(*) AS c FROM basket_keys GROUP BY k),
+pairs AS (
+    SELECT a.k AS item_a, b.k AS item_b, count(*) AS baskets
+    FROM basket_keys a JOIN basket_keys b ON a.trx_id = b.trx_id AND a.k < b.k
+    GROUP BY a.k, b.k
+    HAVING count(*) >= ceil(0.0001 * (SELECT n FROM n_baskets))
+)
+SELECT item_a, item_b, baskets::BIGINT AS baskets, baskets / (SELECT n FROM n_baskets) AS support,
+       ca.c::BIGINT AS count_a, cb.c::BIGINT AS count_b
+FROM pairs JOIN counts ca ON ca.k = item_a JOIN counts cb ON cb.k = item_b
+"""
+
+_LIFT_EDGES = "WITH " + _KEYED_LINES + r""",
+counts AS (SELECT k, count(*) AS c FROM basket_keys GROUP BY k),
+pairs AS (
+    SELECT a.k AS x, b.k AS y, count(*) AS xy
+    FROM basket_keys a JOIN basket_keys b ON a.trx_id = b.trx_id AND a.k <> b.k
+    GROUP BY a.k, b.k
+    HAVING count(*) >= ceil(0.0001 * (SELECT n FROM n_baskets))
+),
+rules AS (
+    SELECT '{' || x || '}' AS "from", '{' || y || '}' AS "to",
+           xy / cx.c AS confidence, xy / cx.c * (SELECT n FROM n_baskets) / cy.c AS lift,
+           xy / (SELECT n FROM n_baskets) AS support
+    FROM pairs JOIN counts cx ON cx.k = x JOIN counts cy ON cy.k = y
+    WHERE xy / cx.c >= 0.1
+),
+edges AS (
+    SELECT "from", "to", lift AS value, support, confidence FROM rules
+    ORDER BY round(lift, 10) DESC, "from", "to" LIMIT 250
+)
+"""
+
+GROCERY_LIFT_NETWORK_EDGES_SQL = _LIFT_EDGES + "SELECT * FROM edges"
+
+GROCERY_LIFT_NETWORK_NODES_SQL = _LIFT_EDGES + r"""
+SELECT DISTINCT id, id AS title FROM (
+    SELECT "from" AS id FROM edges UNION SELECT "to" FROM edges
+)
+"""
+
+ITEM_DISTINCT_BASKETS_EXACT_SQL = "WITH " + _KEYED_LINES + r"""
+SELECT k AS item, count(*)::BIGINT AS baskets FROM basket_keys GROUP BY k
+"""
+
+BASKET_ITEM_COUNTS_SQL = "WITH " + _KEYED_LINES + r"""
+SELECT k AS item, count(DISTINCT trx_id)::BIGINT AS baskets,
+       count(DISTINCT (trx_id, line_no))::BIGINT AS lines
+FROM keyed WHERE k IS NOT NULL GROUP BY k
+"""
+
+HOURLY_LINE_COUNTS_SQL = r"""
+SELECT date_trunc('hour', scanned_at) AS window_start,
+       count(DISTINCT (trx_id, line_no))::BIGINT AS lines,
+       count(DISTINCT trx_id)::BIGINT AS baskets
+FROM basket_lines GROUP BY 1
+"""
+
+BASKET_UPSERT_SQL = "WITH " + _KEYED_LINES + r"""
+SELECT b.trx_id,
+       coalesce(list_sort(list_distinct(list(k.k))), []::VARCHAR[]) AS items,
+       count(DISTINCT b.line_no)::BIGINT AS lines,
+       min(b.scanned_at) AS first_scan, max(b.scanned_at) AS last_scan,
+       max(b.ingested_at) AS last_ingested
+FROM basket_lines b JOIN keyed k ON k.trx_id = b.trx_id AND k.line_no = b.line_no
+GROUP BY b.trx_id
+"""

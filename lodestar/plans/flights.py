@@ -228,3 +228,88 @@ def partition_function_apply(spark: SparkSession, folder: str) -> DataFrame:
 
     cols = FL.distinct_flights(flights(spark, folder)).select("flight_id", "dep_delay", "distance")
     return apply_partitions(cols, summarise, "rows long, delayed long, distance double", whole_partition=True)
+
+
+# ---- reference SQL (DuckDB, input tables registered as views under their names) --------
+
+# Distinct flights with a usable delay (neither NULL nor NaN).
+_USABLE = """
+usable AS (
+    SELECT DISTINCT * FROM flight_departures WHERE dep_delay IS NOT NULL AND NOT isnan(dep_delay)
+)
+"""
+
+FLIGHT_DELAY_FLAGS_SQL = "WITH " + _USABLE + """
+SELECT flight_id, dep_delay, CASE WHEN dep_delay > 15 THEN 1.0 ELSE 0.0 END AS delayed FROM usable
+"""
+
+FLIGHT_TIME_QUARANTINE_SQL = """
+SELECT * FROM (
+    SELECT DISTINCT flight_id, dep_delay, sched_dep_time,
+           CASE WHEN dep_delay IS NULL OR isnan(dep_delay) THEN 'missing_dep_delay'
+                WHEN sched_dep_time < 400 OR sched_dep_time > 2400 THEN 'sched_dep_time_out_of_range'
+           END AS reason
+    FROM flight_departures
+) WHERE reason IS NOT NULL
+"""
+
+_HOURS = """
+CASE WHEN sched_dep_time = 2400 THEN 4.0
+     ELSE floor((sched_dep_time - 400) / 400)::DOUBLE END
+"""
+
+FLIGHT_HOUR_BANDS_SQL = "WITH " + _USABLE + f"""
+SELECT flight_id, sched_dep_time, {_HOURS} AS hours
+FROM usable WHERE sched_dep_time BETWEEN 400 AND 2400
+"""
+
+_RATES = """
+count(*)::BIGINT AS flights, avg(CASE WHEN dep_delay > 15 THEN 1.0 ELSE 0.0 END) AS delayed_share,
+avg(dep_delay) AS mean_dep_delay
+"""
+
+FLIGHT_DELAY_RATE_BY_MONTH_SQL = "WITH " + _USABLE + f"""
+SELECT 'm' || month AS month, {_RATES} FROM usable GROUP BY 1
+"""
+
+FLIGHT_DELAY_RATE_BY_BAND_SQL = "WITH " + _USABLE + f"""
+SELECT {_HOURS} AS hours, {_RATES} FROM usable WHERE sched_dep_time BETWEEN 400 AND 2400 GROUP BY 1
+"""
+
+FLIGHT_DELAY_DECILES_SQL = "WITH " + _USABLE + """,
+q AS (
+    SELECT quantile_cont(dep_delay, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS qs FROM usable
+)
+SELECT (i - 1) / 10 AS p, qs[i] AS value FROM q, range(1, 12) r(i)
+"""
+
+FLIGHT_DELAY_DECILE_BANDS_SQL = "WITH " + _USABLE + """,
+breaks AS (
+    SELECT list_sort(list_distinct(
+        quantile_cont(dep_delay, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) AS b
+    FROM usable
+),
+banded AS (
+    SELECT dep_delay, b, len(list_filter(b[2:], lambda x: x < dep_delay)) + 1 AS band FROM usable, breaks
+)
+SELECT band::INT AS band, any_value(b[band]) AS lower, any_value(b[band + 1]) AS upper,
+       count(*)::BIGINT AS flights, avg(dep_delay) AS mean_dep_delay,
+       avg(CASE WHEN dep_delay > 15 THEN 1.0 ELSE 0.0 END) AS delayed_share
+FROM banded GROUP BY band
+"""
+
+FLIGHT_COUNTS_BY_CARRIER_SQL = """
+WITH f AS (SELECT DISTINCT * FROM flight_departures)
+SELECT carrier, count(*)::BIGINT AS flights, count(*) FILTER (WHERE dep_delay IS NULL)::BIGINT AS cancelled,
+       count(*) / (SELECT count(*) FROM f) AS share
+FROM f GROUP BY carrier
+"""
+
+FLIGHT_DELAY_MINUTES_BY_ORIGIN_SQL = "WITH " + _USABLE + """
+SELECT origin, count(*)::BIGINT AS flights, sum(dep_delay) AS total_dep_delay, avg(dep_delay) AS mean_dep_delay
+FROM usable GROUP BY origin
+"""
+
+FLIGHT_FEATURE_PREP_SQL = "WITH " + _USABLE + """
+SELECT flight_id, dep_delay, sched_dep_time, 'm' || month AS month, 'd' || day AS day, distance FROM usable
+"""

@@ -211,3 +211,71 @@ def review_best_model(spark: SparkSession, folder: str) -> DataFrame:
     val = dict(results)[best]
     return spark.createDataFrame([(best, val, auc["auc"], auc["test_rows"])],
                                  "reg_param double, validation_auc double, test_auc double, test_rows bigint")
+
+
+# ---- reference SQL (DuckDB, input tables registered as views under their names) --------
+
+# Cleaned reviews: labels exactly 'pos' or 'neg', characters above U+007F deleted.
+_CLEAN = r"""
+clean AS (
+    SELECT row_id, type, regexp_replace(review, '[^\x00-\x7F]', '', 'g') AS review,
+           CASE WHEN label = 'pos' THEN 1.0 ELSE 0.0 END AS label
+    FROM movie_reviews WHERE label IN ('pos', 'neg')
+)
+"""
+
+# Tokens as a Java-style split at each white-space character: trailing empty tokens are
+# dropped, a text of white space only gives none.
+_TOKENS = _CLEAN + r""",
+tokens AS (
+    SELECT row_id, type, label, review,
+           CASE WHEN lower(review) <> '' AND regexp_replace(lower(review), '\s+$', '') = ''
+                THEN []::VARCHAR[]
+                ELSE regexp_split_to_array(regexp_replace(lower(review), '\s+$', ''), '\s') END AS tokens
+    FROM clean
+)
+"""
+
+REVIEW_LABEL_COUNTS_SQL = """
+SELECT label, count(*)::BIGINT AS reviews FROM movie_reviews WHERE label IS NOT NULL GROUP BY label
+"""
+
+REVIEW_CSV_CLEANING_SQL = "WITH " + _CLEAN + "SELECT row_id, type, review, label FROM clean\n"
+
+REVIEW_TOKENS_SQL = "WITH " + _TOKENS + "SELECT row_id, tokens, len(tokens)::INT AS n_tokens FROM tokens\n"
+
+REVIEW_LENGTH_BY_LABEL_SQL = "WITH " + _TOKENS + """
+SELECT type, label, count(*)::BIGINT AS reviews, avg(len(tokens)) AS mean_tokens,
+       avg(length(review)) AS mean_chars
+FROM tokens GROUP BY type, label
+"""
+
+REVIEW_CROSS_SPLIT_DUPLICATES_SQL = "WITH " + _CLEAN + """
+SELECT md5(review) AS review_md5,
+       count(*) FILTER (WHERE type = 'train')::BIGINT AS train_rows,
+       count(*) FILTER (WHERE type = 'test')::BIGINT AS test_rows
+FROM clean GROUP BY review
+HAVING count(*) FILTER (WHERE type = 'train') > 0 AND count(*) FILTER (WHERE type = 'test') > 0
+"""
+
+_TERMS = "WITH " + _TOKENS + """,
+counts AS (
+    SELECT row_id, type, term, count(*) AS c
+    FROM (SELECT row_id, type, unnest(tokens) AS term FROM tokens) GROUP BY row_id, type, term
+),
+vocab AS (
+    SELECT term, count(*)::BIGINT AS doc_freq, sum(c)::BIGINT AS term_count,
+           ln(((SELECT count(*) FROM clean WHERE type = 'train') + 1) / (count(*) + 1)) AS idf
+    FROM counts WHERE type = 'train' GROUP BY term
+)
+"""
+
+REVIEW_VOCABULARY_SQL = _TERMS + "SELECT term, doc_freq, term_count, idf FROM vocab\n"
+
+REVIEW_TERM_COUNTS_SQL = _TERMS + """
+SELECT row_id, term, c::BIGINT AS count FROM counts WHERE term IN (SELECT term FROM vocab)
+"""
+
+REVIEW_TFIDF_WEIGHTS_SQL = _TERMS + """
+SELECT row_id, counts.term, c * idf AS weight FROM counts JOIN vocab ON counts.term = vocab.term
+"""

@@ -24,3 +24,9 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         for name in INPUT_TABLES
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names).
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows FROM {name}" for name in INPUT_TABLES
+)
