@@ -70,29 +70,34 @@ def containment_matches(baskets: DataFrame, rules: DataFrame, id_col: str) -> Da
 
     ``baskets``: ``(id_col, items)``; ``rules``: antecedent, consequent and any other
     rule columns. Returns ``id_col``, the rule columns and ``held`` (the consequent is
-    already in the basket). The rule side is small next to the baskets and goes through
-    ``join_small_side``, which broadcasts it behind a size check or salts hot items.
-    The grouping after the join is on the basket id the baskets are already
-    partitioned by, so it adds no shuffle.
+    already in the basket).
+
+    Rules get a compact numeric id, so the join and the count per (basket, rule) shuffle
+    two longs and an int instead of item arrays; the rule columns are attached after the
+    count, to matching pairs only. The rule side is small next to the baskets and goes
+    through ``join_small_side``, which broadcasts it behind a size check or salts hot
+    items. ``held`` is a second equi-join of the matches with the exploded basket items
+    on (basket id, consequent item), so no basket's item list is copied per rule.
     """
-    rule_cols = [c for c in rules.columns]
-    r = rules.select(
-        *rule_cols,
+    rule_cols = list(rules.columns)
+    # The id is taken from a stable rule order, so a retried task numbers rules the same.
+    numbered = rules.withColumn("_rid", F.xxhash64(F.array_join("antecedent", "\x1f"), F.col("consequent")[0]))
+    r = numbered.select(
+        "_rid",
         F.explode(
             F.when(F.size("antecedent") == 0, F.array(F.lit(_SENTINEL))).otherwise(F.col("antecedent"))
         ).alias("_item"),
         F.greatest(F.size("antecedent"), F.lit(1)).alias("_need"),
     )
-    b = baskets.select(id_col, "items", F.explode(F.array_union("items", F.array(F.lit(_SENTINEL)))).alias("_item"))
+    items = baskets.select(id_col, F.explode("items").alias("_item"))
+    b = items.unionByName(baskets.select(id_col, F.lit(_SENTINEL).alias("_item")))
     joined = join_small_side(b, r, ["_item"], salt_from=[id_col, "_item"])
-    grouped = joined.groupBy(id_col, "antecedent", "consequent").agg(
-        F.count(F.lit(1)).alias("_hits"), F.first("_need").alias("_need"), F.first("items").alias("_items"),
-        *[F.first(c).alias(c) for c in rule_cols if c not in ("antecedent", "consequent")],
-    )
-    matched = grouped.where(F.col("_hits") == F.col("_need"))
-    return matched.select(
-        id_col, *rule_cols, F.array_contains(F.col("_items"), F.col("consequent")[0]).alias("held")
-    )
+    counted = joined.groupBy(id_col, "_rid").agg(F.count(F.lit(1)).alias("_hits"), F.max("_need").alias("_need"))
+    matched = counted.where(F.col("_hits") == F.col("_need")).select(id_col, "_rid")
+    with_rule = join_small_side(matched, numbered, ["_rid"], salt_from=[id_col])
+    held = items.select(id_col, F.col("_item").alias("_y"), F.lit(True).alias("held"))
+    out = with_rule.withColumn("_y", F.col("consequent")[0]).join(held, [id_col, "_y"], "left")
+    return out.select(id_col, *rule_cols, F.coalesce("held", F.lit(False)).alias("held"))
 
 
 def predict_baskets(baskets: DataFrame, rules: DataFrame, id_col: str) -> DataFrame:
