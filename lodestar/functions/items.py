@@ -6,13 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def item_key(item: Column | str) -> Column:
-    """Trim, collapse inner white-space runs to one space and lower-case; accents stay.
-
-    NULL, empty and blank items give NULL, so ``collect_set`` and ``count`` skip them.
-    """
+def normalized_item(item: Column | str) -> Column:
+    """Trim, collapse inner white-space runs to one space and lower-case; accents stay."""
     col = F.col(item) if isinstance(item, str) else item
-    key = F.lower(F.trim(F.regexp_replace(col, r"\s+", " ")))
+    return F.lower(F.trim(F.regexp_replace(col, r"\s+", " ")))
+
+
+def item_key(item: Column | str) -> Column:
+    """The normalized item, with NULL for NULL, empty and blank items, so ``collect_set``
+    and ``count`` skip them."""
+    key = normalized_item(item)
     return F.when(key != "", key)
 
 

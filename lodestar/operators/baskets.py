@@ -5,28 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.items import item_key
+from lodestar.functions.items import normalized_item
+
+
+def keyed_lines(lines: DataFrame, id_col: str = "trx_id", item_col: str = "item") -> DataFrame:
+    """``(id_col, item)`` with the item replaced by its key (NULL when unusable).
+
+    The normalized text is computed once in its own projection and only then tested
+    for blankness, so the regular expression runs once per line.
+    """
+    return lines.select(F.col(id_col), normalized_item(item_col).alias("_k")).select(
+        F.col(id_col), F.when(F.col("_k") != "", F.col("_k")).alias("item")
+    )
 
 
 def basket_keys(lines: DataFrame, id_col: str = "trx_id", item_col: str = "item") -> DataFrame:
     """Distinct (basket id, item key) rows; lines without a usable item are dropped."""
-    return (
-        lines.select(F.col(id_col).alias(id_col), item_key(item_col).alias("item"))
-        .where(F.col("item").isNotNull())
-        .distinct()
-    )
+    return keyed_lines(lines, id_col, item_col).where(F.col("item").isNotNull()).distinct()
 
 
 def build_baskets(lines: DataFrame, id_col: str = "trx_id", item_col: str = "item") -> DataFrame:
     """One row per basket id: the sorted set of its distinct item keys.
 
-    Every id is kept, with ``[]`` when none of its lines has a usable item. The set is
-    built with a partial ``collect_set`` before the shuffle, so repeated lines and
-    copies collapse on the map side and a basket's size is bounded by the catalogue.
+    Every id is kept, with ``[]`` when none of its lines has a usable item. Distinct
+    ``(id, key)`` pairs are found first with a code-generated hash aggregate, combined
+    per task before the shuffle, so repeated lines and copies collapse on the map side;
+    the list per basket is then collected from distinct keys only, so a basket's size is
+    bounded by the catalogue.
     """
-    return lines.groupBy(id_col).agg(
-        F.array_sort(F.collect_set(item_key(item_col))).alias("items")
-    )
+    pairs = keyed_lines(lines, id_col, item_col).distinct()
+    return pairs.groupBy(id_col).agg(F.array_sort(F.collect_list("item")).alias("items"))
 
 
 def basket_item_lists(lines: DataFrame) -> DataFrame:
@@ -84,5 +92,5 @@ def item_distinct_baskets_approx(lines: DataFrame, rsd: float = 0.01) -> DataFra
     Each task keeps one fixed-size sketch per key and merges them after the shuffle,
     so the cost does not depend on how many baskets a popular item has.
     """
-    keyed = lines.select("trx_id", item_key("item").alias("item")).where(F.col("item").isNotNull())
+    keyed = keyed_lines(lines).where(F.col("item").isNotNull())
     return keyed.groupBy("item").agg(F.approx_count_distinct("trx_id", rsd).cast("bigint").alias("baskets_est"))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions.items import item_key
+from lodestar.operators.baskets import keyed_lines
 from lodestar.sources.tables import SCHEMAS
 
 LATENESS = "5 days"
@@ -63,7 +63,7 @@ def item_counts(lines: DataFrame) -> DataFrame:
     Distinct baskets are counted in two steps, (item, trx_id) first, so a product on
     a large share of lines is combined per task before the shuffle.
     """
-    keyed = lines.select("trx_id", item_key("item").alias("item")).where(F.col("item").isNotNull())
+    keyed = keyed_lines(lines).where(F.col("item").isNotNull())
     per_basket = keyed.groupBy("item", "trx_id").agg(F.count(F.lit(1)).alias("n"))
     return per_basket.groupBy("item").agg(
         F.count(F.lit(1)).alias("baskets"), F.sum("n").cast("bigint").alias("lines")
