@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, CountVectorizer, Tokenizer
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -195,18 +195,37 @@ def tune(spark: SparkSession, folder: str, seed: int = TUNING_SEED, parallelism:
     return results, best
 
 
+_TUNED: dict[tuple[str, str], tuple[list[tuple[float, float]], float, str]] = {}
+
+
+def tuned_model(spark: SparkSession, folder: str) -> tuple[list[tuple[float, float]], float, str]:
+    """Tune the penalty, refit the winner on all training reviews and save it.
+
+    Returns the validation AUC per grid point, the winning penalty and the folder of the
+    refitted model. The result is reused within one application for the same folder.
+    """
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _TUNED:
+        results, best = tune(spark, folder)
+        train, _ = train_test(spark, folder)
+        path = work_folder(spark, "review_tuned_model")
+        RV.text_pipeline(reg_param=best).fit(train).write().overwrite().save(path)
+        _TUNED[key] = (results, best, path)
+    return _TUNED[key]
+
+
 def review_grid_tuning(spark: SparkSession, folder: str) -> DataFrame:
-    results, best = tune(spark, folder)
+    """Validation AUC per ridge penalty; the winner is refitted on all training reviews."""
+    results, best, _ = tuned_model(spark, folder)
     rows = [(reg, auc, reg == best) for reg, auc in results]
     return spark.createDataFrame(rows, "reg_param double, validation_auc double, is_best boolean")
 
 
 def review_best_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The best penalty refitted on all training reviews and scored on the test reviews."""
-    results, best = tune(spark, folder)
-    train, test = train_test(spark, folder)
-    model = RV.text_pipeline(reg_param=best).fit(train)
-    scored = RV.score(model, test)
+    """The refitted best model scored on the test reviews, with its validation and test AUC."""
+    results, best, path = tuned_model(spark, folder)
+    _, test = train_test(spark, folder)
+    scored = RV.score(PipelineModel.load(path), test)
     auc = auc_table(spark, scored, "P1", "label", ("test_rows", "positives")).first()
     val = dict(results)[best]
     return spark.createDataFrame([(best, val, auc["auc"], auc["test_rows"])],
