@@ -22,6 +22,7 @@ from lodestar.ml.evaluation import auc_table, calibration_table
 from lodestar.operators.joins import join_small_side
 from lodestar.operators.tables import keyed_split_label
 from lodestar.session import materialize, work_folder
+from lodestar.sources.csv import read_review_export
 from lodestar.sources.tables import read_table
 
 TUNING_SEED = 2024
@@ -44,6 +45,20 @@ def review_csv_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(root).select("row_id", "type", "review", "label")
 
 
+def clean_review_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read a review CSV export (header, quoted multi-line text, ISO-8859-1), clean it and
+    write the train and test tables; returns the cleaned rows.
+
+    Reading as ISO-8859-1 maps every byte to one character, and every byte of a
+    multi-byte character is above 0x7F, so deleting non-ASCII characters gives the same
+    text whether the file was written in Latin-1 or in UTF-8.
+    """
+    clean = RV.clean_reviews(read_review_export(spark, path))
+    root = work_folder(spark, "reviews_clean")
+    clean.write.mode("overwrite").partitionBy("type").parquet(root)
+    return spark.read.parquet(root).select("row_id", "type", "review", "label")
+
+
 def review_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     return raw_reviews(spark, folder).where(F.col("label").isNotNull()).groupBy("label").agg(
         F.count(F.lit(1)).alias("reviews")

@@ -24,6 +24,8 @@ def read_review_export(spark: SparkSession, path: str, multi_line: bool = True,
         .option("escape", '"')
         .option("encoding", encoding)
         .option("nullValue", "NA")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
