@@ -1,11 +1,11 @@
 """A baskets table kept current by merging batches of till lines by receipt.
 
 Each batch (a range of ingested_at) is reduced to one row per trx_id and merged into
-the previous version of the table with a full outer join on trx_id. Every merged
+the buckets of the table that its receipts hash to, with a full outer join on trx_id. Every merged
 field is a set union, a minimum or a maximum, so merging a batch twice changes
 nothing and the result does not depend on how the lines were cut into batches.
-Versions are written as new folders and a batch is recorded as done only after its
-version is complete, so a stopped run resumes from the last merged batch.
+Bucket versions are written as new folders and a batch is recorded as done only after
+its manifest is complete, so a stopped run resumes from the last merged batch.
 """
 
 from __future__ import annotations
@@ -75,23 +75,60 @@ def done_batches(spark: SparkSession, root: str) -> int:
     return max((int(r[0]) for r in rows), default=0)
 
 
-def merge_all(spark: SparkSession, lines: DataFrame, root: str, days: int = 30) -> DataFrame:
-    """Merge every batch of ``lines`` into the table under ``root``; return the final table."""
+def read_manifest(spark: SparkSession, root: str, version: int) -> dict[int, int]:
+    """bucket -> version holding its latest rows, as written after batch ``version``.
+
+    The manifest has at most one row per bucket (a fixed, small number).
+    """
+    if version == 0:
+        return {}
+    rows = spark.read.parquet(f"{root}/manifest={version}").collect()
+    return {int(r["bucket"]): int(r["version"]) for r in rows}
+
+
+def bucket_of(col: str = "trx_id", buckets: int = 64) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def merge_all(spark: SparkSession, lines: DataFrame, root: str, days: int = 30, buckets: int = 64) -> DataFrame:
+    """Merge every batch of ``lines`` into the table under ``root``; return the final table.
+
+    The table is split into ``buckets`` buckets by a hash of trx_id. A batch rewrites only
+    the buckets its receipts fall in: their latest rows are merged with the batch by a
+    full outer join on trx_id and written as a new version of those buckets, and a
+    manifest (one row per bucket) records which version holds each bucket. Untouched
+    buckets are not read or copied. A batch is recorded as done only after its manifest
+    is written, so a stopped run resumes from the last merged batch; replaying a batch
+    rewrites the same version folder and, the merge being idempotent, gives the same rows.
+    """
     bounds = batch_bounds(spark, lines, days)
     done = done_batches(spark, root)
+    manifest = read_manifest(spark, root, done)
     for k, (lo, hi) in enumerate(bounds, start=1):
         if k <= done:
             continue
         part = lines.where((F.col("ingested_at") >= F.lit(lo)) & (F.col("ingested_at") < F.lit(hi)))
-        prev = spark.read.parquet(f"{root}/v={k - 1}") if k > 1 else None
-        merge(prev, batch_rows(part)).write.mode("overwrite").parquet(f"{root}/v={k}")
+        staged = f"{root}/batch={k}"
+        batch_rows(part).withColumn("bucket", bucket_of("trx_id", buckets)).write.mode("overwrite").parquet(staged)
+        batch = spark.read.parquet(staged)
+        touched = [int(r[0]) for r in batch.select("bucket").distinct().collect()]
+        prev_paths = [f"{root}/v={manifest[b]}/bucket={b}" for b in touched if b in manifest]
+        prev = spark.read.parquet(*prev_paths) if prev_paths else None
+        merged = merge(prev, batch.drop("bucket"))
+        merged.withColumn("bucket", bucket_of("trx_id", buckets)).write.mode("overwrite").partitionBy(
+            "bucket").parquet(f"{root}/v={k}")
+        manifest.update({b: k for b in touched})
+        spark.createDataFrame(sorted(manifest.items()), "bucket int, version int").coalesce(1).write.mode(
+            "overwrite").parquet(f"{root}/manifest={k}")
         spark.createDataFrame([(str(k),)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{root}/_progress"
         )
-    last = len(bounds)
-    if last == 0:
-        return batch_rows(lines)
-    final = spark.read.parquet(f"{root}/v={last}")
+    if not manifest:
+        return batch_rows(lines).select(
+            "trx_id", "items", F.size("line_nos").cast("bigint").alias("lines"), "first_scan", "last_scan",
+            "last_ingested",
+        )
+    final = spark.read.parquet(*[f"{root}/v={v}/bucket={b}" for b, v in sorted(manifest.items())])
     return final.select(
         "trx_id", "items", F.size("line_nos").cast("bigint").alias("lines"), "first_scan", "last_scan",
         "last_ingested",
