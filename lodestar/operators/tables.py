@@ -8,9 +8,10 @@ never on partitioning, retries or other rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -71,19 +72,59 @@ def left_join_keep_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame
     return left.join(right, on=key, how="left")
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
-    """Quantiles with linear interpolation at position (n - 1) p, one row per p.
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], partitions: int | None = None) -> DataFrame:
+    """Quantiles with linear interpolation at position h = (n - 1) p, one row per p.
 
-    Values are first counted per distinct value (a partial aggregation before the
-    shuffle), and the interpolation runs over those counts, so the final task holds one
-    entry per distinct value rather than one per row.
+    The values are counted per distinct value (combined per task before the shuffle),
+    range-partitioned and sorted, so each task holds one slice of the ordered values.
+    Each partition's total weight is summed (one number per partition reaches the
+    driver), which gives every partition its starting rank; a running sum inside each
+    partition then ranks every distinct value, and only the order statistics at
+    floor(h) and floor(h) + 1 are kept. No task ever holds all values.
     """
-    counts = df.where(not_missing(col)).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("w"))
-    ps = F.array(*[F.lit(float(p)) for p in probs])
-    q = counts.agg(F.percentile(F.col("v"), ps, F.col("w")).alias("q"))
-    return q.select(F.posexplode("q").alias("i", "value")).select(
-        F.element_at(ps, F.col("i") + 1).alias("p"), "value"
+    spark = df.sparkSession
+    counts = df.where(not_missing(col)).groupBy(F.col(col).cast("double").alias("v")).agg(
+        F.count(F.lit(1)).alias("w")
+    )
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = counts.repartitionByRange(n_parts, "v").sortWithinPartitions("v").withColumn(
+        "pid", F.spark_partition_id()
+    )
+    totals = {r["pid"]: r["w"] for r in ordered.groupBy("pid").agg(F.sum("w").alias("w")).collect()}
+    n = sum(totals.values())
+    schema = "p double, value double"
+    if n == 0:
+        return spark.createDataFrame([(float(p), None) for p in probs], schema)
+    offsets, running = [], 0
+    for pid in sorted(totals):
+        offsets.append((pid, running))
+        running += totals[pid]
+    offset = F.element_at(
+        F.create_map(*[x for pid, start in offsets for x in (F.lit(pid), F.lit(start))]), F.col("pid")
+    )
+    ranked = ordered.select(
+        "v", (offset + F.sum("w").over(Window.partitionBy("pid").orderBy("v")) - F.col("w")).alias("first"),
+        "w",
     )
+    # Ranks (0-based) each quantile needs: floor(h) and the next one.
+    wanted = sorted({k for p in probs for k in (math.floor((n - 1) * p), min(math.floor((n - 1) * p) + 1, n - 1))})
+    hit = F.lit(False)
+    for k in wanted:
+        hit = hit | ((F.col("first") <= F.lit(k)) & (F.lit(k) < F.col("first") + F.col("w")))
+    picked = ranked.where(hit).collect()
+    value_at = {}
+    for k in wanted:
+        for r in picked:
+            if r["first"] <= k < r["first"] + r["w"]:
+                value_at[k] = r["v"]
+                break
+    rows = []
+    for p in probs:
+        h = (n - 1) * p
+        k = math.floor(h)
+        lo, hi = value_at[k], value_at[min(k + 1, n - 1)]
+        rows.append((float(p), lo if h == k else lo + (h - k) * (hi - lo)))
+    return spark.createDataFrame(rows, schema)
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 10000) -> DataFrame:
