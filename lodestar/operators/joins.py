@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows of the small side that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 # Number of salt values used to split a hot key when the small side is too big to ship.
 SALT_BUCKETS = 64
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.session import materialize
+
 
 def first_reason(checks: Sequence[tuple[Column, str]]) -> Column:
     """The label of the first check that holds, else NULL (the row passes)."""
@@ -75,21 +77,26 @@ def left_join_keep_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], partitions: int | None = None) -> DataFrame:
     """Quantiles with linear interpolation at position h = (n - 1) p, one row per p.
 
-    The values are counted per distinct value (combined per task before the shuffle),
-    range-partitioned and sorted, so each task holds one slice of the ordered values.
-    Each partition's total weight is summed (one number per partition reaches the
-    driver), which gives every partition its starting rank; a running sum inside each
-    partition then ranks every distinct value, and only the order statistics at
-    floor(h) and floor(h) + 1 are kept. No task ever holds all values.
+    The values are counted per distinct value (combined per task before the shuffle)
+    and cut into slices of the value range at approximate quantiles of the distinct
+    values, so each task ranks one slice. Each slice's total weight is summed (one
+    number per slice reaches the driver), which gives every slice its starting rank; a
+    running sum inside each slice then ranks every distinct value, and only the order
+    statistics at floor(h) and floor(h) + 1 are kept. No task ever holds all values.
     """
     spark = df.sparkSession
-    counts = df.where(not_missing(col)).groupBy(F.col(col).cast("double").alias("v")).agg(
+    # The (value, count) table is written once: the passes below read it instead of
+    # recomputing the input (a scored model output, say) each time.
+    counts = materialize(spark, df.where(not_missing(col)).groupBy(F.col(col).cast("double").alias("v")).agg(
         F.count(F.lit(1)).alias("w")
-    )
+    ), "quantile_counts")
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = counts.repartitionByRange(n_parts, "v").sortWithinPartitions("v").withColumn(
-        "pid", F.spark_partition_id()
-    )
+    # Slice bounds are fixed once (P - 1 numbers), so every later pass assigns each value
+    # to the same slice; range partitioning would sample its bounds again in each job.
+    bounds = sorted(set(counts.approxQuantile("v", [i / n_parts for i in range(1, n_parts)], 0.001)))
+    slice_of = F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < F.col("v"))) if bounds \
+        else F.lit(0)
+    ordered = counts.withColumn("pid", slice_of.cast("int"))
     totals = {r["pid"]: r["w"] for r in ordered.groupBy("pid").agg(F.sum("w").alias("w")).collect()}
     n = sum(totals.values())
     schema = "p double, value double"
