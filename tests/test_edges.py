@@ -114,6 +114,29 @@ def test_upsert_is_idempotent_and_batch_free(spark):
     assert list(by_id[2][1]) == ["c"] and by_id[2][2] == 2
 
 
+def test_upsert_resumes_after_a_stop_between_stage_and_publish(spark):
+    # Receipt 1 gets a late line two days after its first; receipt 4 has no item key.
+    rows = [(1, 1, "a", 0), (2, 1, "b", 1), (1, 2, "c", 2), (4, 1, None, 2), (2, 2, "d", 3), (5, 1, "e", 3)]
+    df = lines_frame(spark, rows)
+    whole = sorted(map(tuple, U.merge_all(spark, df, tempfile.mkdtemp(prefix="upsert-"), days=1).collect()))
+    root = tempfile.mkdtemp(prefix="upsert-")
+    bounds = U.batch_bounds(spark, df, 1)
+
+    def batch(k):
+        lo, hi = bounds[k - 1]
+        return U.batch_rows(df.where((df.ingested_at >= lo) & (df.ingested_at < hi)))
+
+    U.stage_batch(spark, batch(1), root, 1)
+    U.publish_batch(spark, root, 1)
+    U.stage_batch(spark, batch(2), root, 2)
+    resumed = sorted(map(tuple, U.merge_all(spark, df, root, days=1).collect()))
+    assert resumed == whole
+    by_id = {r[0]: r for r in whole}
+    assert list(by_id[1][1]) == ["a", "c"] and by_id[1][2] == 2
+    assert list(by_id[4][1]) == [] and by_id[4][2] == 1
+    assert len(whole) == 4
+
+
 def test_csv_reader_handles_quotes_and_line_breaks(spark):
     folder = tempfile.mkdtemp(prefix="reviews-csv-")
     path = os.path.join(folder, "export.csv")
