@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.bands import merge_breaks, right_closed_band
 from lodestar.operators.tables import DECILES, exact_quantiles
+from lodestar.session import materialize
 
 
 def exact_auc(scored: DataFrame, score_col: str, label_col: str) -> float:
@@ -62,7 +63,12 @@ def banded_summary(df: DataFrame, col: str, breaks: list[float], aggs: list) ->
 
 
 def calibration_table(scored: DataFrame, score_col: str, label_col: str) -> DataFrame:
-    """Rows and observed positive share per band between exact score deciles."""
+    """Rows and observed positive share per band between exact score deciles.
+
+    The score and label columns are written once, so the model scores each row once
+    for both the decile pass and the band pass.
+    """
+    scored = materialize(scored.sparkSession, scored.select(score_col, label_col), "calibration_scores")
     breaks = decile_breaks(scored, score_col)
     return banded_summary(
         scored, score_col, breaks,

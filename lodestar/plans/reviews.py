@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lodestar.ml import reviews as RV
 from lodestar.ml.evaluation import auc_table, calibration_table
 from lodestar.operators.joins import join_small_side
+from lodestar.operators.partitions import spread_rows
 from lodestar.operators.tables import keyed_split_label
 from lodestar.session import materialize, work_folder
 from lodestar.sources.csv import read_review_export
@@ -30,7 +31,7 @@ TUNING_PARALLELISM = 4
 
 
 def raw_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "movie_reviews")
+    return spread_rows(read_table(spark, folder, "movie_reviews"), "row_id")
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
