@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
-import struct
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -24,41 +24,52 @@ from lodestar.llm.columns import add_columns, documents, texts_of
 # The published split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = 1 << 60
-# Encoded pieces that a worker remembers; it starts afresh beyond this number.
-REMEMBERED_PIECES = 800_000
+_split = regex.compile(SPLIT_PATTERN).findall
+# The same pieces for texts of ASCII alone, found in half the time.
+_split_ascii = re.compile(SPLIT_PATTERN.replace(r"[^\s\p{L}\p{N}]", "[^\\sA-Za-z0-9]").replace(r"\p{L}", "[A-Za-z]").replace(r"\p{N}", "[0-9]"), re.ASCII).findall
+# Encoded pieces that a worker gathers before it forgets those not used since the last time.
+REMEMBERED_PIECES = 400_000
+# Token pairs whose boundary a worker remembers.
+REMEMBERED_PAIRS = 1_000_000
 
 
 class PrefixEncoder:
-    """Encodes one piece of bytes; ``extend`` appends, ``rewind`` cuts back to a prefix."""
+    """Encodes one piece of bytes; ``extend`` appends, ``rewind`` cuts back to a prefix.
+
+    ``last`` has the last token of each prefix, ``ids`` the packed ids of all its tokens."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.data = b""
-        self.last: list[int] = [-1]
+        self.last = [-1]
+        self.ids = [b""]
+        # For each prefix, what is known of the tokens that may follow its last one.
+        self.after: list[dict[int, bool]] = [vocabulary.first]
 
     def extend(self, more: bytes) -> None:
-        ranks, follows, longest = self.vocabulary.ranks, self.vocabulary.follows, self.vocabulary.longest
+        vocabulary, longest, rank = self.vocabulary, self.vocabulary.longest, self.vocabulary.ranks.get
         done, self.data = len(self.data), self.data + more
-        data, last = self.data, self.last
+        data, last, after, ids, packed = self.data, self.last, self.after, self.ids, vocabulary.packed
         for end in range(done + 1, len(data) + 1):
             # Only one token can end a prefix, so the order of the trials is free: most are short.
             for start in range(end - 1, max(-1, end - 1 - longest), -1):
-                token = ranks.get(data[start:end])
-                if token is not None and (follows(last[start], token) if start else self.vocabulary.whole(token)):
+                token = rank(data[start:end])
+                if token is None:
+                    continue
+                fits = after[start].get(token)
+                if fits is None:
+                    fits = after[start][token] = vocabulary.follows(last[start], token)
+                if fits:
                     last.append(token)
+                    after.append(vocabulary.after[token])
+                    ids.append(ids[start] + packed[token])
                     break
             else:
                 raise ValueError(f"the rank table lacks byte {data[end - 1]}")
 
     def rewind(self, size: int) -> None:
-        self.data, self.last = self.data[:size], self.last[: size + 1]
-
-    def tokens(self) -> list[int]:
-        found, end = [], len(self.data)
-        while end:
-            found.append(self.last[end])
-            end -= self.vocabulary.lengths[self.last[end]]
-        return found[::-1]
+        self.data = self.data[:size]
+        del self.last[size + 1 :], self.after[size + 1 :], self.ids[size + 1 :]
 
 
 class Vocabulary:
@@ -68,12 +79,16 @@ class Vocabulary:
         pairs = (line.split() for line in table.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.listed = [self.tokens.get(rank, b"") for rank in range(max(self.tokens) + 1)]
+        self.packed = [rank.to_bytes(4, "little") for rank in range(len(self.listed))]
         self.lengths = {rank: len(token) for token, rank in self.ranks.items()}
         self.longest = max(self.lengths.values())
         self.halves = lru_cache(None)(self._halves)
-        self.follows = lru_cache(1 << 20)(self._follows)
+        self.first: dict[int, bool] = {}
+        self.after: list[dict[int, bool]] = [{} for _ in self.listed]
+        self.known_pairs = 0
         self.pieces: dict[str, bytes] = {}
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.older: dict[str, bytes] = {}
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for a single byte or a token that
@@ -89,6 +104,16 @@ class Vocabulary:
         """Whether the token's own bytes encode to the token."""
         return self.lengths[token] == 1 or self.halves(token) is not None
 
+    def follows(self, left: int, right: int) -> bool:
+        """Whether an encoding can hold ``right`` after ``left``, or at the start after -1."""
+        self.known_pairs += 1
+        return self.whole(right) if left < 0 else self._follows(left, right)
+
+    def forget_pairs(self) -> None:
+        self.known_pairs = 0
+        for known in self.after:
+            known.clear()
+
     def _edge(self, token: int, side: int, until: int) -> list[tuple[int, int]]:
         """The parts that touch one end of a token while it is merged, each with the rank of
         the merge that takes it up; the first part comes last."""
@@ -115,18 +140,23 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        known, found, start = self.pieces, [], 0
+        found, start = [], 0
         while start < len(texts):
             stop, size = start, 0
-            while stop < len(texts) and size < 1_000_000:
+            while stop < len(texts) and size < 500_000:
                 size, stop = size + len(texts[stop]), stop + 1
-            pieces = [self.split(t) for t in texts[start:stop]]
-            new = set().union(*pieces).difference(known)
-            if len(known) + len(new) > REMEMBERED_PIECES:
-                known.clear()
-                new = set().union(*pieces)
-            self._learn(sorted(p.encode("utf-8") for p in new))
-            found += [b"".join(map(known.__getitem__, p)) for p in pieces]
+            pieces = [_split_ascii(t) if t.isascii() else _split(t) for t in texts[start:stop]]
+            rows = [list(map(self.pieces.get, p)) for p in pieces]
+            new = {piece for p, row in zip(pieces, rows) for piece, ids in zip(p, row) if ids is None}
+            for piece in new & self.older.keys():
+                self.pieces[piece] = self.older[piece]
+            self._learn(sorted(p.encode("utf-8") for p in new - self.pieces.keys()))
+            for p, row in zip(pieces, rows):
+                found.append(b"".join([ids or self.pieces[piece] for piece, ids in zip(p, row)]))
+            if self.known_pairs > REMEMBERED_PAIRS:
+                self.forget_pairs()
+            if len(self.pieces) > REMEMBERED_PIECES:
+                self.older, self.pieces = self.pieces, {}
             start = stop
         return found
 
@@ -143,13 +173,10 @@ class Vocabulary:
                     shared += 1
                 encoder.rewind(shared)
                 encoder.extend(piece[shared:])
-                ids = encoder.tokens()
-            else:
-                ids = (token,)
-            self.pieces[piece.decode("utf-8")] = struct.pack(f"<{len(ids)}I", *ids)
+            self.pieces[piece.decode("utf-8")] = encoder.ids[-1] if token is None else self.packed[token]
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return b"".join(map(self.listed.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 @lru_cache(2)

@@ -42,7 +42,7 @@ def add_columns(df: DataFrame, fields: str, make: Callable[[pa.RecordBatch], lis
     types = [kinds.get(f.dataType.simpleString()) for f in added.fields]
 
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             values = make(batch) if batch.num_rows else [[] for _ in types]
             arrays = [pa.array(v, t) for v, t in zip(values, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *arrays], names=schema.names)
@@ -50,6 +50,13 @@ def add_columns(df: DataFrame, fields: str, make: Callable[[pa.RecordBatch], lis
     return source.mapInArrow(run, schema)
 
 
+def _parts(batch: pa.RecordBatch, most_bytes: int = 4_000_000):
+    """The rows of a batch in smaller batches, so that a worker holds few texts at a time."""
+    rows = max(1, batch.num_rows * most_bytes // max(1, batch.nbytes))
+    for start in range(0, max(1, batch.num_rows), rows):
+        yield batch.slice(start, rows)
+
+
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts of a batch, null as the empty text."""
     return [t or "" for t in batch.column(batch.schema.get_field_index(column)).to_pylist()]
