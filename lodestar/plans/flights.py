@@ -125,9 +125,6 @@ def flight_feature_prep(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- the delay model --------------------------------------------------------------------
 
-_FITTED: dict[tuple[str, str, int], str] = {}
-
-
 def split_rows(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> DataFrame:
     return FL.model_input(FL.keyed_split(checked_flights(spark, folder), seed))
 
@@ -135,20 +132,16 @@ def split_rows(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> Data
 def fitted_model_path(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> str:
     """Fit the five stages on the training flights, save the model and return its folder.
 
-    The unfitted pipeline is saved beside it. A model already fitted for this folder in
-    this application is reused.
+    The unfitted pipeline is saved beside it. Every call fits the rows that the folder
+    holds now; keep the returned path to score with one model again.
     """
-    key = (spark.sparkContext.applicationId, folder, seed)
-    if key in _FITTED:
-        return _FITTED[key]
     rows = split_rows(spark, folder, seed)
     pipeline = FL.delay_pipeline()
     root = work_folder(spark, "delay_model")
     save_pipeline(pipeline, f"{root}/pipeline")
     model = pipeline.fit(rows.where(F.col("split") == "training"))
     save_pipeline(model, f"{root}/model")
-    _FITTED[key] = f"{root}/model"
-    return _FITTED[key]
+    return f"{root}/model"
 
 
 def testing_rows(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> DataFrame:

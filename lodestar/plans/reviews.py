@@ -130,20 +130,14 @@ def review_tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- the sentiment model ---------------------------------------------------------------
 
-_FITTED: dict[tuple[str, str], object] = {}
-
-
 def train_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return RV.split_by_type(cleaned(spark, folder))
 
 
 def fitted_model(spark: SparkSession, folder: str):
-    """The untuned TF-IDF logistic model fitted on all training reviews (once per folder)."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _FITTED:
-        train, _ = train_test(spark, folder)
-        _FITTED[key] = RV.text_pipeline().fit(train)
-    return _FITTED[key]
+    """The untuned TF-IDF logistic model fitted on all training reviews that the folder holds now."""
+    train, _ = train_test(spark, folder)
+    return RV.text_pipeline().fit(train)
 
 
 def review_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,28 +205,22 @@ def tune(spark: SparkSession, folder: str, seed: int = TUNING_SEED, parallelism:
     return results, best
 
 
-_TUNED: dict[tuple[str, str], tuple[list[tuple[float, float]], float, str]] = {}
-
-
 def tuned_model(spark: SparkSession, folder: str) -> tuple[list[tuple[float, float]], float, str]:
     """Tune the penalty, refit the winner on all training reviews and save it.
 
     Returns the validation AUC per grid point, the winning penalty and the folder of the
-    refitted model. The result is reused within one application for the same folder.
+    refitted model.
     """
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _TUNED:
-        results, best = tune(spark, folder)
-        train, _ = train_test(spark, folder)
-        path = work_folder(spark, "review_tuned_model")
-        RV.text_pipeline(reg_param=best).fit(train).write().overwrite().save(path)
-        _TUNED[key] = (results, best, path)
-    return _TUNED[key]
+    results, best = tune(spark, folder)
+    train, _ = train_test(spark, folder)
+    path = work_folder(spark, "review_tuned_model")
+    RV.text_pipeline(reg_param=best).fit(train).write().overwrite().save(path)
+    return results, best, path
 
 
 def review_grid_tuning(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation AUC per ridge penalty; the winner is refitted on all training reviews."""
-    results, best, _ = tuned_model(spark, folder)
+    """Validation AUC per ridge penalty; ``is_best`` marks the winner."""
+    results, best = tune(spark, folder)
     rows = [(reg, auc, reg == best) for reg, auc in results]
     return spark.createDataFrame(rows, "reg_param double, validation_auc double, is_best boolean")
 

@@ -15,7 +15,8 @@ from lodestar.sources.tables import SCHEMAS
 
 def read_review_export(spark: SparkSession, path: str, multi_line: bool = True,
                        encoding: str = "ISO-8859-1") -> DataFrame:
-    """Read review export CSV files with the declared review schema."""
+    """Read review export CSV files with the declared review schema. An empty field without
+    quotes is NULL; every quoted text is data."""
     return (
         spark.read.schema(SCHEMAS["movie_reviews"])
         .option("header", True)
@@ -23,7 +24,6 @@ def read_review_export(spark: SparkSession, path: str, multi_line: bool = True,
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", encoding)
-        .option("nullValue", "NA")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")

@@ -1,17 +1,14 @@
 """A de-duplicated store of till lines, kept by a Structured Streaming query.
 
-The till log is read as a file stream. Copies of a line are exact (same ingested_at),
-so ``dropDuplicatesWithinWatermark`` on (trx_id, line_no) with a watermark on
-ingested_at removes them with bounded state: a key is remembered for the watermark
-delay and then forgotten, and a copy arriving after that is behind the watermark and
-dropped as late. Lines arrive in ingested_at order, so no genuine line is ever behind
-the watermark.
+The till log is read as a file stream. Copies of a line are exact, so they share its
+ingested_at. The store is partitioned by ingestion day, and a batch is compared only with
+the days it touches. No line is ever too late: files may arrive in any order.
 
 Each micro-batch is written by ``foreachBatch`` into its own ``batch_id=<n>`` folder
 with overwrite, so a batch replayed after a failure replaces its own output instead
-of adding to it; offsets and dedup state live in the checkpoint folder, so a stopped
-query resumes where it left off. Counts are then plain aggregations over the store,
-which includes late lines in their own scan hour whenever they arrive.
+of adding to it; offsets live in the checkpoint folder, so a stopped query resumes where
+it left off. Counts are then plain aggregations over the store, which includes late lines
+in their own scan hour whenever they arrive.
 """
 
 from __future__ import annotations
@@ -22,11 +19,10 @@ from pyspark.sql import functions as F
 from lodestar.operators.baskets import keyed_lines
 from lodestar.sources.tables import SCHEMAS
 
-LATENESS = "5 days"
-
+_STORED = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["basket_lines"])
 
 def run_line_store(spark: SparkSession, source: str, store: str, checkpoint: str,
-                   files_per_trigger: int = 64, lateness: str = LATENESS, file_pattern: str | None = None) -> str:
+                   files_per_trigger: int = 64, file_pattern: str | None = None) -> str:
     """Bring ``store`` up to date with every line in ``source``, then stop.
 
     ``source`` is a folder of till-log Parquet files; ``file_pattern`` (a file-name
@@ -38,15 +34,21 @@ def run_line_store(spark: SparkSession, source: str, store: str, checkpoint: str
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     stream = reader.parquet(source)
-    deduped = stream.withWatermark("ingested_at", lateness).dropDuplicatesWithinWatermark(["trx_id", "line_no"])
+    root = store.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(["trx_id", "line_no"]).write.mode("overwrite").parquet(
-            f"{store.rstrip('/')}/batch_id={batch_id}"
-        )
+        keys = ["trx_id", "line_no"]
+        fresh = batch.dropDuplicates(keys).withColumn("day", F.to_date("ingested_at"))
+        if batch_id:
+            session = batch.sparkSession
+            days = [r["day"] for r in batch.select(F.to_date("ingested_at").alias("day")).distinct().collect()]
+            kept = session.read.schema(f"{_STORED}, batch_id bigint, day date").parquet(root)
+            kept = kept.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)).select(*keys)
+            fresh = fresh.join(kept, keys, "left_anti")
+        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{root}/batch_id={batch_id}")
 
     query = (
-        deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()

@@ -21,8 +21,6 @@ as the previous version.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,27 +78,24 @@ def merge(table: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
-def batch_bounds(spark: SparkSession, lines: DataFrame, days: int) -> list[tuple]:
-    """Half-open ingested_at ranges of ``days`` days covering the log (a short list)."""
-    lo, hi = lines.agg(F.min("ingested_at"), F.max("ingested_at")).first()
-    if lo is None:
-        return []
-    start = lo.replace(hour=0, minute=0, second=0, microsecond=0)
-    bounds = []
-    while start <= hi:
-        end = start + timedelta(days=days)
-        bounds.append((start, end))
-        start = end
-    return bounds
+def ranges_of(lines: DataFrame, days: int) -> DataFrame:
+    """The lines with the number of their range of ``days`` days of ingestion."""
+    return lines.withColumn("range", F.floor(_day(F.col("ingested_at")) / days).cast("int"))
+
+
+def contents(lines: DataFrame, days: int) -> list[str]:
+    """One text for each range of the log, which changes when lines are added to the range."""
+    digest = F.sum(F.xxhash64("trx_id", "line_no", "item", "scanned_at", "ingested_at").cast("decimal(38,0)"))
+    rows = ranges_of(lines, days).groupBy("range").agg(F.count("*").alias("n"), digest.alias("digest")).orderBy("range").collect()
+    return [f"{days}:{r['range']}:{r['n']}:{r['digest']}" for r in rows]
 
 
-def done_batches(spark: SparkSession, root: str) -> int:
-    """Number of batches already merged under ``root`` (0 for a new table)."""
-    try:
-        rows = spark.read.text(f"{root}/_progress").collect()
-    except Exception:
-        return 0
-    return max((int(r[0]) for r in rows), default=0)
+def progress(spark: SparkSession, root: str) -> tuple[int, set[str]]:
+    """Steps published under ``root`` so far, and the contents of the ranges merged by them."""
+    if not _exists(spark, f"{root}/_progress"):
+        return 0, set()
+    rows = [r[0].split(" ") for r in spark.read.text(f"{root}/_progress").collect()]
+    return max(int(r[0]) for r in rows), {r[1] for r in rows}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -140,28 +135,32 @@ def stage_batch(spark: SparkSession, batch: DataFrame, root: str, k: int) -> Non
     homed.unpersist()
 
 
-def publish_batch(spark: SparkSession, root: str, k: int) -> None:
-    """Replace the touched days of the table with stage ``k``; add its new keys to the index."""
+def publish_batch(spark: SparkSession, root: str, k: int, content: str = "unknown") -> None:
+    """Replace the touched days of the table with stage ``k``, add its new keys to the index and
+    note the content of the range it merged."""
     staged = spark.read.parquet(f"{root}/stage/{k}")
     staged.select(*FIELDS, "home").write.option("partitionOverwriteMode", "dynamic").partitionBy("home").mode(
         "overwrite"
     ).parquet(f"{root}/table")
     staged.where("is_new").select("trx_id", "home").write.mode("overwrite").parquet(f"{root}/index/batch={k}")
-    spark.createDataFrame([(str(k),)], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/_progress")
+    spark.createDataFrame([(f"{k} {content}",)], "value string").coalesce(1).write.mode("append").text(f"{root}/_progress")
 
 
 def merge_all(spark: SparkSession, lines: DataFrame, root: str, days: int = 30) -> DataFrame:
-    """Merge every batch of ``lines`` into the table under ``root``; return the final table."""
-    bounds = batch_bounds(spark, lines, days)
-    done = done_batches(spark, root)
-    for k, (lo, hi) in enumerate(bounds, start=1):
-        if k <= done:
-            continue
-        if not _exists(spark, f"{root}/stage/{k}"):
-            part = lines.where((F.col("ingested_at") >= F.lit(lo)) & (F.col("ingested_at") < F.lit(hi)))
-            stage_batch(spark, batch_rows(part), root, k)
-        publish_batch(spark, root, k)
-    if not bounds:
+    """Merge each range of ``lines`` that isn't in the table under ``root`` yet, or has changed
+    since; return the final table. Merging lines again changes nothing."""
+    step, merged = progress(spark, root)
+    if _exists(spark, f"{root}/stage/{step + 1}"):
+        # An earlier run stopped before it published this step.
+        step += 1
+        publish_batch(spark, root, step)
+    for content in contents(lines, days):
+        if content not in merged:
+            step += 1
+            part = ranges_of(lines, days).where(F.col("range") == int(content.split(":")[1]))
+            stage_batch(spark, batch_rows(part), root, step)
+            publish_batch(spark, root, step, content)
+    if not step:
         return batch_rows(lines).select(
             "trx_id", "items", F.size("line_nos").cast("bigint").alias("lines"), "first_scan", "last_scan",
             "last_ingested",

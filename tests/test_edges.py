@@ -16,6 +16,9 @@ from lodestar.operators import mining as M
 from lodestar.operators import rules as R
 from lodestar.operators.tables import keyed_split_label
 from lodestar.sources.csv import read_review_export
+from pyspark.sql import functions as F
+
+from lodestar.streaming import lines as L
 from lodestar.streaming import upsert as U
 
 LINES = "trx_id long, line_no int, item string, scanned_at timestamp, ingested_at timestamp"
@@ -120,11 +123,10 @@ def test_upsert_resumes_after_a_stop_between_stage_and_publish(spark):
     df = lines_frame(spark, rows)
     whole = sorted(map(tuple, U.merge_all(spark, df, tempfile.mkdtemp(prefix="upsert-"), days=1).collect()))
     root = tempfile.mkdtemp(prefix="upsert-")
-    bounds = U.batch_bounds(spark, df, 1)
+    first = min(r["range"] for r in U.ranges_of(df, 1).collect())
 
     def batch(k):
-        lo, hi = bounds[k - 1]
-        return U.batch_rows(df.where((df.ingested_at >= lo) & (df.ingested_at < hi)))
+        return U.batch_rows(U.ranges_of(df, 1).where(F.col("range") == first + k - 1))
 
     U.stage_batch(spark, batch(1), root, 1)
     U.publish_batch(spark, root, 1)
@@ -137,6 +139,26 @@ def test_upsert_resumes_after_a_stop_between_stage_and_publish(spark):
     assert len(whole) == 4
 
 
+def test_upsert_merges_lines_that_arrive_within_a_merged_range(spark):
+    early = [(1, 1, "a", 0), (2, 1, "b", 1)]
+    late = [(1, 2, "c", 1), (3, 1, "d", 1), (2, 2, "e", 0), (4, 1, "f", 40)]
+    root = tempfile.mkdtemp(prefix="upsert-")
+    U.merge_all(spark, lines_frame(spark, early), root)
+    grown = sorted(map(tuple, U.merge_all(spark, lines_frame(spark, early + late), root).collect()))
+    whole = U.merge_all(spark, lines_frame(spark, early + late), tempfile.mkdtemp(prefix="upsert-"))
+    assert grown == sorted(map(tuple, whole.collect())) and len(grown) == 4
+
+
+def test_line_store_keeps_lines_from_files_in_any_order(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    files = [[(1, 1, "a", 30), (2, 1, "b", 31)], [(3, 1, "c", 0), (1, 1, "a", 30)], [(4, 1, None, 12), (3, 1, "c", 0)]]
+    for rows in files:
+        lines_frame(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/log")
+        L.run_line_store(spark, f"{root}/log", f"{root}/store", f"{root}/checkpoint", files_per_trigger=1)
+    stored = sorted((r["trx_id"], r["line_no"]) for r in L.read_store(spark, f"{root}/store").collect())
+    assert stored == [(1, 1), (2, 1), (3, 1), (4, 1)]
+
+
 def test_csv_reader_handles_quotes_and_line_breaks(spark):
     folder = tempfile.mkdtemp(prefix="reviews-csv-")
     path = os.path.join(folder, "export.csv")
