@@ -143,16 +143,14 @@ class Vocabulary:
         found, start = [], 0
         while start < len(texts):
             stop, size = start, 0
-            while stop < len(texts) and size < 500_000:
+            while stop < len(texts) and size < 1_000_000:
                 size, stop = size + len(texts[stop]), stop + 1
             pieces = [_split_ascii(t) if t.isascii() else _split(t) for t in texts[start:stop]]
-            rows = [list(map(self.pieces.get, p)) for p in pieces]
-            new = {piece for p, row in zip(pieces, rows) for piece, ids in zip(p, row) if ids is None}
-            for piece in new & self.older.keys():
-                self.pieces[piece] = self.older[piece]
-            self._learn(sorted(p.encode("utf-8") for p in new - self.pieces.keys()))
-            for p, row in zip(pieces, rows):
-                found.append(b"".join([ids or self.pieces[piece] for piece, ids in zip(p, row)]))
+            # Pieces repeat so much that a small table for these texts alone saves most of the time.
+            ids = {piece: self.pieces.get(piece) or self.older.get(piece) for piece in set().union(*pieces)}
+            ids |= self._learn(sorted(piece for piece, known in ids.items() if known is None))
+            self.pieces |= ids
+            found += [b"".join(map(ids.__getitem__, p)) for p in pieces]
             if self.known_pairs > REMEMBERED_PAIRS:
                 self.forget_pairs()
             if len(self.pieces) > REMEMBERED_PIECES:
@@ -160,10 +158,11 @@ class Vocabulary:
             start = stop
         return found
 
-    def _learn(self, pieces: list[bytes]) -> None:
+    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
         """Encode sorted pieces; each starts from the prefix it shares with the one before."""
-        encoder = PrefixEncoder(self)
-        for piece in pieces:
+        encoder, found = PrefixEncoder(self), {}
+        for text in pieces:
+            piece = text.encode("utf-8")
             token = self.ranks.get(piece)
             if token is None:
                 shared = 0
@@ -173,7 +172,8 @@ class Vocabulary:
                     shared += 1
                 encoder.rewind(shared)
                 encoder.extend(piece[shared:])
-            self.pieces[piece.decode("utf-8")] = encoder.ids[-1] if token is None else self.packed[token]
+            found[text] = encoder.ids[-1] if token is None else self.packed[token]
+        return found
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.listed.__getitem__, np.frombuffer(ids, "<u4").tolist()))
