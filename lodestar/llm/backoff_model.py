@@ -30,7 +30,7 @@ ORDER = 3
 LEAST_SHARE = 1e-4
 # Taken off each count of a longer n-gram and left to the shorter ones.
 DISCOUNT = 0.5
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 
 _BLOCK = "block string, keys array<bigint>, learn binary, sizes binary, tokens binary, words array<binary>, counts array<bigint>"
 
@@ -71,6 +71,7 @@ def number_texts(docs: DataFrame) -> DataFrame:
                     yield block()
                     made, size = made + 1, 0
                     number.clear()
+                    pa.default_memory_pool().release_unused()
                     keys, learn, tokens = [], [], []
         if keys:
             yield block()
@@ -200,18 +201,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
     frequent = {w: i for i, (_, w) in enumerate(common)}
     automaton = Automaton(np.array([-n for n, _ in common], float), count_longer(blocks, frequent, total) if frequent else {}, total, distinct)
 
-    own = (blocks.select("block", F.posexplode("words").alias("place", "word")).join(counts, "word")
-           .groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("known")))
+    numbered = spark.createDataFrame([(bytearray(w), i) for w, i in frequent.items()], "word binary, number int")
+    own = (blocks.select("block", F.posexplode("words").alias("place", "word")).join(counts.join(F.broadcast(numbered), "word", "left"), "word")
+           .groupBy("block").agg(F.collect_list(F.struct("place", "n", "number")).alias("known")))
     result = pa.schema([("id", pa.int64()), ("learn", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                         ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
     def score(batches):
         for batch in batches:
-            for keys, learn, sizes, tokens, words, known in zip(*(batch.column(i) for i in range(6))):
-                numbers = _frequent_numbers(words.as_py(), frequent)
-                count = np.zeros(len(numbers))
+            for keys, learn, sizes, tokens, width, known in zip(*(batch.column(i) for i in range(6))):
+                count, numbers = np.zeros(width.as_py()), np.full(width.as_py(), -1)
                 if known.is_valid:
-                    count[known.values.field("place").to_numpy()] = known.values.field("n").to_numpy()
+                    place = known.values.field("place").to_numpy()
+                    count[place] = known.values.field("n").to_numpy()
+                    numbers[place] = known.values.field("number").fill_null(-1).to_numpy()
                 single = np.log10((count + 1) / (total + distinct + 1))
                 ids, lengths = np.frombuffer(tokens.as_py(), "<i4"), np.frombuffer(sizes.as_py(), "<i4")
                 starts = np.cumsum(lengths) - lengths
@@ -220,8 +223,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 columns = [keys.as_py(), np.frombuffer(learn.as_py(), bool), lengths, np.add.reduceat((count > 0)[ids].astype(int), starts),
                            np.full(len(lengths), total), np.add.reduceat(single[ids], starts), scores]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, result)], schema=result)
+            pa.default_memory_pool().release_unused()
 
-    return (blocks.select("block", "keys", "learn", "sizes", "tokens", "words").join(own, "block", "left").drop("block")
+    return (blocks.select("block", "keys", "learn", "sizes", "tokens", F.size("words").alias("width")).join(own, "block", "left").drop("block")
             .mapInArrow(score, "id bigint, learn boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"))
 
 
