@@ -34,3 +34,11 @@ def stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(values)), out=sums[1:], dtype=np.uint64)
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(values) + 1)[starts] + (ends - starts).astype(np.uint64))
+
+
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """What ``stretch_hashes`` gives for every stretch of ``width`` values, in order."""
+    weights = powers(_BASE, len(values))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * weights + weights, out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * powers(_INVERSE, len(sums) - width) + np.uint64(width))

@@ -20,30 +20,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.columns import add_columns, documents, texts_of
-from lodestar.llm.hashes import stretch_hashes
+from lodestar.llm.hashes import stretch_hashes, window_hashes
 from lodestar.session import materialize
 
 LENGTH = 200
 SEED = 40
 # Places of one anchor that are sorted in one task.
 GROUP_PLACES = 500
-_PLACE_BITS = 27
+# An anchor's hash and place share 64 bits; the low 27 hold the place.
+_HASH_PART = np.uint64((1 << 64) - (1 << 27))
 
 
 def anchors_of(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Position and hash of each anchor of a text; none if it is shorter than a passage."""
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    starts = np.arange(len(data) - SEED + 1)
-    hashes = stretch_hashes(np.frombuffer(data, np.uint8), starts, starts + SEED)
+    hashes = window_hashes(np.frombuffer(data, np.uint8), SEED)
     # Equal hashes are told apart by place, the first one counts.
-    least, width, reach = hashes >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS) | starts.astype(np.uint64), 1, LENGTH - SEED + 1
+    least, width, reach = hashes & _HASH_PART | np.arange(len(hashes), dtype=np.uint64), 1, LENGTH - SEED + 1
     while width < reach:
         step = min(width, reach - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    places = (least & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
-    places = places[np.r_[True, places[1:] != places[:-1]]]
+    changes = np.flatnonzero(least[1:] != least[:-1]) + 1
+    places = (least[np.append(0, changes)] & ~_HASH_PART).astype(np.int64)
     return places, hashes.view(np.int64)[places]
 
 
