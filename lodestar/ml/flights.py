@@ -6,16 +6,21 @@ Stages, all fitted on training flights only:
    categories ('m7', 'd14');
 2. ``Binarizer``: delayed = 1.0 when dep_delay is above 15 minutes;
 3. ``Bucketizer``: hours = four-hour band of the scheduled departure, 04:00 to 24:00;
-4. ``RFormula``: delayed ~ month + day + hours + distance, dummy-coding month and day;
+4. ``RFormula``: delayed ~ month + day + hours + distance, dummy-coding month and day
+   against a baseline level each, so that the coefficients have one solution;
 5. unpenalized ``LogisticRegression``.
 
 Input flights are first de-duplicated by flight_id and validated: a missing or NaN
 delay, or a scheduled time outside the banded range, sends the flight to quarantine
-instead of failing the Bucketizer or being labelled on time.
+instead of failing the Bucketizer or being labelled on time. So does a missing feature, or
+a month or day that no training flight has, before the model sees the flight.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Binarizer, Bucketizer, RFormula
@@ -81,7 +86,7 @@ def delay_pipeline(max_iter: int = 100) -> Pipeline:
         prep_stage(),
         Binarizer(inputCol="dep_delay", outputCol="delayed", threshold=DELAY_THRESHOLD),
         Bucketizer(inputCol="sched_dep_time", outputCol="hours", splits=HOUR_SPLITS),
-        RFormula(formula=FORMULA, featuresCol="features", labelCol="label", handleInvalid="keep"),
+        RFormula(formula=FORMULA, featuresCol="features", labelCol="label", handleInvalid="error"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=max_iter),
     ])
 
@@ -97,6 +102,21 @@ def model_input(valid: DataFrame) -> DataFrame:
                         F.col("sched_dep_time").cast("double").alias("sched_dep_time"), "distance", "split")
 
 
+def scorable_flights(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(model input that the formula can encode, the rest with its reason).
+
+    The levels are those of the training flights: 12 months and 31 days at most.
+    """
+    levels = rows.where(F.col("split") == "training").agg(
+        F.collect_set("month").alias("month"), F.collect_set("day").alias("day")).first()
+    missing = [F.col(c).isNull() for c in ("month", "day", "sched_dep_time", "distance")]
+    return split_valid(rows, [
+        (reduce(or_, missing), "missing_feature"),
+        (~F.col("month").isin(levels["month"]), "month_not_in_training"),
+        (~F.col("day").isin(levels["day"]), "day_not_in_training"),
+    ])
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """flight_id, delayed, P0, P1 and prediction for each row."""
     out = model.transform(rows)

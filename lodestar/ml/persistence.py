@@ -33,10 +33,3 @@ def load_fitted(spark: SparkSession, path: str) -> PipelineModel:
     if not cls.endswith("PipelineModel"):
         raise TypeError(f"{path} holds {cls}, not a fitted pipeline model")
     return PipelineModel.read().session(spark).load(path)
-
-
-def load_unfitted(spark: SparkSession, path: str) -> Pipeline:
-    cls = saved_class(spark, path)
-    if cls.endswith("PipelineModel") or not cls.endswith("Pipeline"):
-        raise TypeError(f"{path} holds {cls}, not an unfitted pipeline")
-    return Pipeline.read().session(spark).load(path)

@@ -3,22 +3,23 @@
 Every job starts from distinct flights (a record loaded twice counts once). Summaries
 are single aggregations whose partial results are combined per task before the
 shuffle, so a carrier with a fifth of all flights costs no more than any other. The
-delay model is fitted once per folder and session, saved under the shared checkpoint
+delay model is fitted on the flights the folder holds now, saved under the shared checkpoint
 root and reloaded for scoring, as a scoring service restarted later would do.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.ml import flights as FL
 from lodestar.ml.evaluation import auc_table, banded_summary, decile_breaks
-from lodestar.ml.persistence import load_fitted, load_unfitted, save_pipeline
+from lodestar.ml.persistence import load_fitted, save_pipeline
 from lodestar.operators.partitions import apply_partitions
 from lodestar.operators.stages import load_stage, save_stage
 from lodestar.operators.tables import DECILES, approx_quantiles, exact_quantiles
-from lodestar.session import work_folder
+from lodestar.session import materialize, work_folder
 from lodestar.sources.tables import read_table
 
 SPLIT_SEED = 2025
@@ -126,32 +127,34 @@ def flight_feature_prep(spark: SparkSession, folder: str) -> DataFrame:
 # ---- the delay model --------------------------------------------------------------------
 
 def split_rows(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> DataFrame:
-    return FL.model_input(FL.keyed_split(checked_flights(spark, folder), seed))
+    """Training and testing flights, written once for all passes of fitting and scoring.
 
+    Flights that the model can't encode are written to a quarantine table.
+    """
+    rows = materialize(spark, FL.model_input(FL.keyed_split(checked_flights(spark, folder), seed)), "split_flights")
+    usable_rows, bad = FL.scorable_flights(rows)
+    bad.write.parquet(work_folder(spark, "flight_quarantine"))
+    return usable_rows
 
-def fitted_model_path(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> str:
-    """Fit the five stages on the training flights, save the model and return its folder.
 
-    The unfitted pipeline is saved beside it. Every call fits the rows that the folder
-    holds now; keep the returned path to score with one model again.
-    """
-    rows = split_rows(spark, folder, seed)
+def fit_delay_model(spark: SparkSession, rows: DataFrame) -> str:
+    """Fit the five stages on the training flights of ``rows``, save the model and return its
+    folder. The unfitted pipeline is saved beside it."""
     pipeline = FL.delay_pipeline()
     root = work_folder(spark, "delay_model")
     save_pipeline(pipeline, f"{root}/pipeline")
-    model = pipeline.fit(rows.where(F.col("split") == "training"))
-    save_pipeline(model, f"{root}/model")
+    save_pipeline(pipeline.fit(rows.where(F.col("split") == "training")), f"{root}/model")
     return f"{root}/model"
 
 
-def testing_rows(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> DataFrame:
-    return split_rows(spark, folder, seed).where(F.col("split") == "testing")
-
-
 def flight_delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Testing flights scored by the reloaded delay model: delayed, P0, P1, prediction."""
-    model = load_fitted(spark, fitted_model_path(spark, folder))
-    return FL.score(model, testing_rows(spark, folder))
+    """Testing flights scored by the reloaded delay model: delayed, P0, P1, prediction.
+
+    ``flight_test_auc`` reports the AUC of these scores.
+    """
+    rows = split_rows(spark, folder)
+    model = load_fitted(spark, fit_delay_model(spark, rows))
+    return FL.score(model, rows.where(F.col("split") == "testing"))
 
 
 def flight_test_auc(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,44 +165,34 @@ def flight_test_auc(spark: SparkSession, folder: str) -> DataFrame:
 def flight_model_reload_scores(spark: SparkSession, folder: str) -> DataFrame:
     """P1 of each testing flight from the model as fitted and as reloaded in a new session.
 
-    The unfitted pipeline saved with it is also loaded where a fitted one is expected,
-    which must be refused.
+    The new session reads the testing flights itself and writes its scores, which are then
+    joined to those of the fitted model.
     """
     rows = split_rows(spark, folder)
-    train = rows.where(F.col("split") == "training")
     test = rows.where(F.col("split") == "testing")
-    model = FL.delay_pipeline().fit(train)
+    model = FL.delay_pipeline().fit(rows.where(F.col("split") == "training"))
     root = work_folder(spark, "delay_model_reload")
     save_pipeline(model, f"{root}/model")
-    save_pipeline(FL.delay_pipeline(), f"{root}/pipeline")
-    try:
-        load_fitted(spark, f"{root}/pipeline")
-    except TypeError:
-        pass
-    else:
-        raise AssertionError("an unfitted pipeline was accepted as a fitted model")
-    load_unfitted(spark, f"{root}/pipeline")
+    test.write.parquet(f"{root}/testing")
     fresh = spark.newSession()
-    reloaded = load_fitted(fresh, f"{root}/model")
+    again = FL.score(load_fitted(fresh, f"{root}/model"), fresh.read.parquet(f"{root}/testing"))
+    again.select("flight_id", F.col("P1").alias("p1_reloaded")).write.parquet(f"{root}/scores")
     before = FL.score(model, test).select("flight_id", F.col("P1").alias("p1_fitted"))
-    after = FL.score(reloaded, test).select("flight_id", F.col("P1").alias("p1_reloaded"))
-    return before.join(after, "flight_id")
+    return before.join(spark.read.parquet(f"{root}/scores"), "flight_id")
 
 
 def flight_formula_features(spark: SparkSession, folder: str) -> DataFrame:
     """The delay formula's feature vector and label for every training and testing flight."""
-    model = load_fitted(spark, fitted_model_path(spark, folder))
-    formula = model.stages[3]
-    staged = split_rows(spark, folder)
-    for stage in model.stages[:3]:
-        staged = stage.transform(staged)
-    return formula.transform(staged).select("flight_id", "month", "day", "hours", "distance", "features",
-                                            "label")
+    rows = split_rows(spark, folder)
+    stages = Pipeline(stages=FL.delay_pipeline().getStages()[:-1])
+    encoded = stages.fit(rows.where(F.col("split") == "training")).transform(rows)
+    return encoded.select("flight_id", "month", "day", "hours", "distance", "features", "label")
 
 
 def flight_model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
-    model = load_fitted(spark, fitted_model_path(spark, folder))
-    pairs = FL.coefficient_rows(model, testing_rows(spark, folder))
+    """Intercept and coefficients; those of months and days are relative to the baseline level."""
+    rows = split_rows(spark, folder)
+    pairs = FL.coefficient_rows(load_fitted(spark, fit_delay_model(spark, rows)), rows)
     return spark.createDataFrame(pairs, "term string, coefficient double")
 
 

@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lodestar.ml.flights import scorable_flights
+from lodestar.ml.persistence import load_fitted
 from lodestar.plans import baskets, cars, flights, reviews
 
 
@@ -92,6 +94,42 @@ def test_delay_model_scores_and_reload(spark, sf001):
     assert 0.0 <= auc["auc"] <= 1.0 and auc["test_rows"] == scored.count()
 
 
+def test_unfitted_pipeline_is_not_loaded_as_fitted(spark, sf0001):
+    path = flights.fit_delay_model(spark, flights.split_rows(spark, sf0001))
+    with pytest.raises(TypeError):
+        load_fitted(spark, path.replace("/model", "/pipeline"))
+
+
+def test_delay_coefficients_match_newton_steps(spark, sf001):
+    rows = flights.split_rows(spark, sf001).where("split = 'training'").toPandas()
+    got = {r["term"]: r["coefficient"] for r in flights.flight_model_coefficients(spark, sf001).collect()}
+    assert len(got) == 1 + 43  # intercept, 11 months, 30 days, hours, distance
+    hours = np.minimum((rows["sched_dep_time"] - 400) // 400, 4)
+    columns = {"(Intercept)": np.ones(len(rows)), "hours": hours, "distance": rows["distance"]}
+    for term in set(got) - set(columns):
+        name, level = term.split("_")
+        columns[term] = (rows[name] == int(level[1:])).astype(float)
+    x = np.column_stack([columns[t] for t in got]).astype(float)
+    assert np.linalg.matrix_rank(x) == x.shape[1]
+    y, beta = (rows["dep_delay"] > 15).to_numpy(float), np.zeros(x.shape[1])
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-x @ beta))
+        beta += np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]), x.T @ (y - p))
+    assert np.allclose(list(got.values()), beta, atol=0.02)
+
+
+def test_flights_the_model_cannot_encode_are_set_aside(spark):
+    # Made up for the test: two training flights, then one sound and three unusable testing flights.
+    rows = spark.createDataFrame(
+        [(1, 1, 1, 800.0, 9.0, "training"), (2, 2, 1, 900.0, 9.0, "training"), (3, 2, 1, 900.0, 9.0, "testing"),
+         (4, 3, 1, 900.0, 9.0, "testing"), (5, 1, 2, 900.0, 9.0, "testing"), (6, None, 1, 900.0, 9.0, "testing")],
+        "flight_id long, month int, day int, sched_dep_time double, distance double, split string")
+    good, bad = scorable_flights(rows)
+    assert sorted(r["flight_id"] for r in good.collect()) == [1, 2, 3]
+    assert {r["flight_id"]: r["reason"] for r in bad.collect()} == {
+        4: "month_not_in_training", 5: "day_not_in_training", 6: "missing_feature"}
+
+
 def test_exact_auc_matches_rank_statistic(spark, sf001):
     scored = reviews.review_sentiment_classifier(spark, sf001).toPandas()
     pos = scored[scored["label"] == 1.0]["P1"].to_numpy()
