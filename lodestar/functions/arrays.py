@@ -1,37 +1,11 @@
-"""Array and vector helpers: slots, separated columns and itemset labels."""
+"""Labels of itemsets."""
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_slots(col: str, n: int, prefix: str, start: int = 0) -> list[Column]:
-    """Element ``i`` of an array as a string column ``<prefix><i + start>``.
-
-    ``get`` returns NULL past the end of the array instead of raising under ANSI mode.
-    """
-    return [F.get(F.col(col), i).cast("string").alias(f"{prefix}{i + start}") for i in range(n)]
-
-
-def separate_array(df: DataFrame, col: str, into: list[str] | None = None) -> DataFrame:
-    """Spread an array column into one column per slot, keeping the array.
-
-    Without ``into`` the width is the longest array and the columns are ``<col>_1..n``.
-    """
-    if into is None:
-        width = df.agg(F.max(F.size(col))).first()[0] or 0
-        into = [f"{col}_{i + 1}" for i in range(width)]
-    return df.select("*", *[F.get(F.col(col), i).alias(name) for i, name in enumerate(into)])
-
-
-def separate_vector(df: DataFrame, col: str, into: list[str]) -> DataFrame:
-    """Spread a vector column (such as class probabilities) into named double columns."""
-    arr = vector_to_array(F.col(col))
-    return df.select("*", *[arr[i].alias(name) for i, name in enumerate(into)])
-
-
 def itemset_label(col: Column | str) -> Column:
     """Render an itemset as ``{a,b}`` with its items in ascending byte order."""
     c = F.col(col) if isinstance(col, str) else col

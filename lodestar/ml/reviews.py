@@ -12,10 +12,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, CountVectorizer, Tokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,33 +57,6 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return out.select("row_id", "label", p1.alias("P1"), F.when(p1 > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 
 
-def tune(train: DataFrame, seed: int = 42, parallelism: int = 4, grid: list[float] | None = None):
-    """One seeded 75/25 train/validation split, the ridge penalty over the grid.
-
-    Grid points are fitted in parallel threads; the winner is refitted on all of
-    ``train``. Returns the fitted TrainValidationSplitModel and the grid values in
-    the order of its validation metrics.
-    """
-    pipeline = text_pipeline()
-    lr = pipeline.getStages()[-1]
-    values = grid or GRID
-    maps = ParamGridBuilder().addGrid(lr.regParam, values).build()
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC", numBins=0)
-    tvs = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator, trainRatio=0.75,
-                               seed=seed, parallelism=parallelism)
-    model = tvs.fit(train)
-    regs = [float(m[lr.regParam]) for m in model.getEstimatorParamMaps()]
-    return model, regs
-
-
-def validation_table(spark: SparkSession, regs: list[float], metrics: list[float]) -> DataFrame:
-    """One row per grid point: reg_param, validation_auc, is_best (ties to the smaller penalty)."""
-    best = max(range(len(regs)), key=lambda i: (metrics[i], -regs[i]))
-    rows = [(regs[i], float(metrics[i]), i == best) for i in range(len(regs))]
-    return spark.createDataFrame(rows, "reg_param double, validation_auc double, is_best boolean")
-
-
 def token_counts(tokenized: DataFrame) -> DataFrame:
     """(row_id, term, count): occurrences of each token in each review."""
     return tokenized.select("row_id", F.explode("tokens").alias("term")).groupBy("row_id", "term").agg(

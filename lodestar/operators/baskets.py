@@ -19,11 +19,6 @@ def keyed_lines(lines: DataFrame, id_col: str = "trx_id", item_col: str = "item"
     )
 
 
-def basket_keys(lines: DataFrame, id_col: str = "trx_id", item_col: str = "item") -> DataFrame:
-    """Distinct (basket id, item key) rows; lines without a usable item are dropped."""
-    return keyed_lines(lines, id_col, item_col).where(F.col("item").isNotNull()).distinct()
-
-
 def build_baskets(lines: DataFrame, id_col: str = "trx_id", item_col: str = "item") -> DataFrame:
     """One row per basket id: the sorted set of its distinct item keys.
 

@@ -14,21 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.arrays import itemset_label
 from lodestar.functions.items import normalize_products
 from lodestar.operators.joins import join_small_side
 
 _SENTINEL = ""
 
 
-def rules_table(rules: DataFrame) -> DataFrame:
-    """Readable rules: LHS and RHS as ``{a,b}`` labels, support, confidence, lift, count."""
-    return rules.select(
-        itemset_label("antecedent").alias("LHS"), itemset_label("consequent").alias("RHS"),
-        "support", "confidence", "lift", F.col("count").cast("bigint").alias("count"),
-    )
-
-
 def flatten_rules(rules: DataFrame, n_lhs: int = 2, n_rhs: int = 1, lhs_prefix: str = "LHSitem",
                   rhs_prefix: str = "RHSitem", start: int = 0) -> DataFrame:
     """Rules as slot columns ``LHSitem0..``, ``RHSitem0..`` and confidence.
@@ -80,7 +71,7 @@ def containment_matches(baskets: DataFrame, rules: DataFrame, id_col: str) -> Da
     on (basket id, consequent item), so no basket's item list is copied per rule.
     """
     rule_cols = list(rules.columns)
-    # The id is taken from a stable rule order, so a retried task numbers rules the same.
+    # The id is a hash of the rule itself, so a retried task numbers rules the same.
     numbered = rules.withColumn("_rid", F.xxhash64(F.array_join("antecedent", "\x1f"), F.col("consequent")[0]))
     r = numbered.select(
         "_rid",

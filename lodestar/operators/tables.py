@@ -69,11 +69,6 @@ def keyed_split_label(key: Column | str, weights: dict[str, float], seed: int) -
     return last if expr is None else expr.otherwise(last)
 
 
-def left_join_keep_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left outer equi-join that emits the key once; NULL keys match nothing."""
-    return left.join(right, on=key, how="left")
-
-
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], partitions: int | None = None) -> DataFrame:
     """Quantiles with linear interpolation at position h = (n - 1) p, one row per p.
 
