@@ -58,8 +58,8 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def token_counts(tokenized: DataFrame) -> DataFrame:
-    """(row_id, term, count): occurrences of each token in each review."""
-    return tokenized.select("row_id", F.explode("tokens").alias("term")).groupBy("row_id", "term").agg(
+    """(row_id, type, term, count): occurrences of each token in each review."""
+    return tokenized.select("row_id", "type", F.explode("tokens").alias("term")).groupBy("row_id", "type", "term").agg(
         F.count(F.lit(1)).alias("count")
     )
 

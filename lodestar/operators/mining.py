@@ -21,7 +21,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.operators.joins import join_small_side
 from lodestar.session import materialize
 
 
@@ -73,39 +72,26 @@ def frequent_pairs(baskets: DataFrame, support: float, n_baskets: int) -> DataFr
     """Pairs ``item_a < item_b`` held together by at least ``ceil(support * N)`` baskets.
 
     Columns: item_a, item_b, baskets, support, count_a, count_b. Only items that are
-    frequent on their own can be in a frequent pair, so baskets are first cut down to
-    those items (a join against the small frequent-item table) and pairs are formed
-    inside each basket from what is left. Pair counts are combined per task before the
-    shuffle.
+    frequent on their own can be in a frequent pair, so these are counted and written
+    once, baskets are cut down to them, and pairs are formed inside each basket from what
+    is left. Pairs stream out one by one, so a basket's pairs are never held together,
+    and their counts are combined per task before the shuffle.
     """
     support = check_fraction("support", support)
     threshold = min_count(support, n_baskets)
-    counts = item_counts(baskets).where(F.col("baskets") >= threshold)
+    counts = materialize(baskets.sparkSession, item_counts(baskets).where(F.col("baskets") >= threshold), "frequent_items")
     lines = baskets.select("items", F.monotonically_increasing_id().alias("_b"))
     exploded = lines.select("_b", F.explode("items").alias("item"))
-    kept = join_small_side(exploded, counts.select("item"), ["item"], how="left_semi", salt_from=["_b"])
+    kept = exploded.join(counts.select("item"), "item", "left_semi")
     short = kept.groupBy("_b").agg(F.array_sort(F.collect_list("item")).alias("items"))
-    pairs = short.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "items",
-                    lambda x, i: F.transform(
-                        F.slice("items", i + 2, F.greatest(F.size("items") - i - 1, F.lit(0))),
-                        lambda y: F.struct(x.alias("item_a"), y.alias("item_b")),
-                    ),
-                )
-            )
-        ).alias("p")
-    ).select("p.item_a", "p.item_b")
+    firsts = short.select("items", F.posexplode("items").alias("place", "item_a"))
+    pairs = firsts.select("item_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("item_b"))
     pair_counts = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets")).where(
         F.col("baskets") >= threshold
     )
     ca = counts.select(F.col("item").alias("item_a"), F.col("baskets").alias("count_a"))
     cb = counts.select(F.col("item").alias("item_b"), F.col("baskets").alias("count_b"))
-    out = join_small_side(pair_counts, ca, ["item_a"])
-    out = join_small_side(out, cb, ["item_b"])
-    return out.select(
+    return pair_counts.join(ca, "item_a").join(cb, "item_b").select(
         "item_a", "item_b", "baskets",
         (F.col("baskets") / F.lit(float(n_baskets))).alias("support"), "count_a", "count_b",
     )
@@ -154,8 +140,7 @@ def rules_from_itemsets(itemsets: DataFrame, confidence: float, n_baskets: int,
     ).select(F.array_remove("items", F.col("y")).alias("antecedent"), "y", "joint")
     ante = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("ante_freq"))
     singles = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("y"), F.col("freq").alias("y_freq"))
-    joined = multi.join(ante, "antecedent")
-    joined = join_small_side(joined, singles, ["y"])
+    joined = multi.join(ante, "antecedent").join(singles, "y")
     conf = F.col("joint") / F.col("ante_freq")
     rules = joined.select(
         "antecedent", F.array("y").alias("consequent"), (F.col("joint") / n).alias("support"),

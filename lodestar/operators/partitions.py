@@ -30,17 +30,3 @@ def apply_partitions(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
             yield fn(pd.concat(frames, ignore_index=True))
 
     return df.mapInPandas(per_partition if whole_partition else per_batch, schema)
-
-
-def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` hashed on ``keys`` over the session's cores when its scan has fewer splits.
-
-    A table stored as one file with one row group is read by a single task, so CPU-heavy
-    work after it (tokenizing, model fitting) would run on one core. A table already
-    read in at least as many splits as there are cores is returned as it is, with no
-    shuffle. Hashing on a key keeps the placement repeatable if a task is retried.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)

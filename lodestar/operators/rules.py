@@ -1,12 +1,10 @@
 """Working with mined rules: readable tables, slot columns, rankings and matching.
 
 The containment join answers "which rules have their whole antecedent inside this
-basket" as an equi-join: basket items and antecedent items are exploded, joined on the
-item, and a (basket, rule) pair matches when the number of joined items equals the
-antecedent's size. An array predicate such as ``array_except(...) = []`` would plan as
-a Cartesian product; the equi-join never does. Every basket also holds an empty-string
-sentinel, which no real item key can be, and an empty antecedent is rewritten to that
-sentinel, so rules that match every basket go through the same join.
+basket" as an equi-join on one item of each antecedent, the one that the fewest baskets
+hold; an array predicate on its own would plan as a Cartesian product. Every basket also
+counts as holding an empty-string sentinel, which no real item key can be. Rules with an
+empty antecedent are looked up by it, so they go through the same join.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.items import normalize_products
-from lodestar.operators.joins import join_small_side
+from lodestar.operators.mining import item_counts
 
 _SENTINEL = ""
 
@@ -63,32 +61,21 @@ def containment_matches(baskets: DataFrame, rules: DataFrame, id_col: str) -> Da
     rule columns. Returns ``id_col``, the rule columns and ``held`` (the consequent is
     already in the basket).
 
-    Rules get a compact numeric id, so the join and the count per (basket, rule) shuffle
-    two longs and an int instead of item arrays; the rule columns are attached after the
-    count, to matching pairs only. The rule side is small next to the baskets and goes
-    through ``join_small_side``, which broadcasts it behind a size check or salts hot
-    items. ``held`` is a second equi-join of the matches with the exploded basket items
-    on (basket id, consequent item), so no basket's item list is copied per rule.
+    A rule meets only the baskets that hold its rarest antecedent item. The rest of the
+    antecedent and ``held`` are tested on the basket's own item list, so nothing is
+    shuffled to count partial hits. Spark ships the rules to the baskets if they are
+    small, and splits hot items if they aren't.
     """
-    rule_cols = list(rules.columns)
-    # The id is a hash of the rule itself, so a retried task numbers rules the same.
-    numbered = rules.withColumn("_rid", F.xxhash64(F.array_join("antecedent", "\x1f"), F.col("consequent")[0]))
-    r = numbered.select(
-        "_rid",
-        F.explode(
-            F.when(F.size("antecedent") == 0, F.array(F.lit(_SENTINEL))).otherwise(F.col("antecedent"))
-        ).alias("_item"),
-        F.greatest(F.size("antecedent"), F.lit(1)).alias("_need"),
+    counts = item_counts(baskets)
+    parts = rules.select("antecedent").distinct().select("antecedent", F.explode("antecedent").alias("item"))
+    # An item that no basket holds counts as the rarest: its rules match nothing.
+    rarest = parts.join(counts, "item", "left").groupBy("antecedent").agg(
+        F.min_by("item", F.struct(F.coalesce("baskets", F.lit(0)), "item")).alias("_key")
     )
-    items = baskets.select(id_col, F.explode("items").alias("_item"))
-    b = items.unionByName(baskets.select(id_col, F.lit(_SENTINEL).alias("_item")))
-    joined = join_small_side(b, r, ["_item"], salt_from=[id_col, "_item"])
-    counted = joined.groupBy(id_col, "_rid").agg(F.count(F.lit(1)).alias("_hits"), F.max("_need").alias("_need"))
-    matched = counted.where(F.col("_hits") == F.col("_need")).select(id_col, "_rid")
-    with_rule = join_small_side(matched, numbered, ["_rid"], salt_from=[id_col])
-    held = items.select(id_col, F.col("_item").alias("_y"), F.lit(True).alias("held"))
-    out = with_rule.withColumn("_y", F.col("consequent")[0]).join(held, [id_col, "_y"], "left")
-    return out.select(id_col, *rule_cols, F.coalesce("held", F.lit(False)).alias("held"))
+    keyed = rules.join(rarest, "antecedent", "left").withColumn("_key", F.coalesce("_key", F.lit(_SENTINEL)))
+    held_keys = baskets.select(id_col, "items", F.explode(F.concat("items", F.array(F.lit(_SENTINEL)))).alias("_key"))
+    matched = held_keys.join(keyed, "_key").where(F.size(F.array_except("antecedent", "items")) == 0)
+    return matched.select(id_col, *rules.columns, F.array_contains("items", F.col("consequent")[0]).alias("held"))
 
 
 def predict_baskets(baskets: DataFrame, rules: DataFrame, id_col: str) -> DataFrame:

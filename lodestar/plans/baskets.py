@@ -5,6 +5,10 @@ Two rule sets recur. The co-purchase rules are mined at support 0.01 and confide
 confidence 0.8 and rule length 1 to 10, and also holds rules with an empty
 antecedent. Both start from the same baskets: one sorted set of normalized item keys
 per receipt.
+
+Mining is the costly part. Functions that use rules mine them unless ``rules`` is given:
+the table that ``co_purchase_rules`` or ``readable_rules`` returned or wrote before, so one
+mining run can feed them all.
 """
 
 from __future__ import annotations
@@ -42,17 +46,18 @@ def till_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shopper_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    return B.build_baskets(read_table(spark, folder, "shopper_baskets"), id_col="shopper_id")
+    """(shopper_id, items) for every shopper, written once for the passes that follow."""
+    return materialize(spark, B.build_baskets(read_table(spark, folder, "shopper_baskets"), id_col="shopper_id"), "shoppers")
 
 
 def co_purchase_rules(spark: SparkSession, folder: str, support: float = FLAT_SUPPORT,
-                      confidence: float = FLAT_CONFIDENCE) -> tuple[DataFrame, DataFrame]:
-    """(baskets, rules X => y with support, confidence, lift, count)."""
+                      confidence: float = FLAT_CONFIDENCE, baskets: DataFrame | None = None) -> DataFrame:
+    """Rules X => y with support, confidence, lift and count, from the till log or its baskets."""
     M.check_fraction("support", support)
     M.check_fraction("confidence", confidence)
-    baskets = till_baskets(spark, folder)
+    baskets = till_baskets(spark, folder) if baskets is None else baskets
     n = B.count_baskets(baskets)
-    return baskets, materialize(spark, M.mine_rules(baskets, support, confidence, n), "co_purchase_rules")
+    return materialize(spark, M.mine_rules(baskets, support, confidence, n), "co_purchase_rules")
 
 
 def readable_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,13 +144,13 @@ def frequent_item_pairs(spark: SparkSession, folder: str, support: float = NETWO
     return M.frequent_pairs(baskets, support, B.count_baskets(baskets))
 
 
-def association_rules(spark: SparkSession, folder: str) -> DataFrame:
-    _, rules = co_purchase_rules(spark, folder)
+def association_rules(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
+    rules = co_purchase_rules(spark, folder) if rules is None else rules
     return rules.select("antecedent", "consequent", "confidence", "lift", "support")
 
 
-def rules_separated_columns(spark: SparkSession, folder: str) -> DataFrame:
-    rules = association_rules(spark, folder)
+def rules_separated_columns(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
+    rules = association_rules(spark, folder, rules)
     return rules.select(
         "*", F.get(F.col("antecedent"), 0).alias("LHS1"), F.get(F.col("antecedent"), 1).alias("LHS2"),
         F.get(F.col("consequent"), 0).alias("consequent_1"),
@@ -153,42 +158,44 @@ def rules_separated_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grocery_rules_flat(spark: SparkSession, folder: str, support: float = FLAT_SUPPORT,
-                       confidence: float = FLAT_CONFIDENCE) -> DataFrame:
+                       confidence: float = FLAT_CONFIDENCE, rules: DataFrame | None = None) -> DataFrame:
     """Co-purchase rules flattened to LHSitem0, LHSitem1, RHSitem0 and confidence,
     written as a table."""
-    _, rules = co_purchase_rules(spark, folder, support, confidence)
+    rules = co_purchase_rules(spark, folder, support, confidence) if rules is None else rules
     return materialize(spark, R.flatten_rules(rules, n_lhs=2, n_rhs=1), "grocery_rules_flat")
 
 
-def grocery_apriori_rules(spark: SparkSession, folder: str) -> DataFrame:
+def grocery_apriori_rules(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
     """The readable 0.001 / 0.8 rule set, written as a table."""
-    return materialize(spark, readable_rules(spark, folder).select(*READABLE_COLUMNS), "grocery_apriori_rules")
+    return materialize(spark, (readable_rules(spark, folder) if rules is None else rules).select(*READABLE_COLUMNS), "grocery_apriori_rules")
 
 
-def top_rules_by_support(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    rules = readable_rules(spark, folder).select(*READABLE_COLUMNS)
+def top_rules_by_support(spark: SparkSession, folder: str, k: int = 10, rules: DataFrame | None = None) -> DataFrame:
+    rules = (readable_rules(spark, folder) if rules is None else rules).select(*READABLE_COLUMNS)
     return R.ranked(rules, [F.desc("support"), F.asc("LHS"), F.asc("RHS")], k)
 
 
-def rules_with_items(spark: SparkSession, folder: str, products: list[str] | None = None) -> DataFrame:
-    rules = readable_rules(spark, folder)
+def rules_with_items(spark: SparkSession, folder: str, products: list[str] | None = None,
+                     rules: DataFrame | None = None) -> DataFrame:
+    rules = readable_rules(spark, folder) if rules is None else rules
     chosen = R.rules_with_any_item(rules, DEFAULT_PRODUCTS if products is None else products)
     return chosen.select(*READABLE_COLUMNS)
 
 
-def rule_containment_matches(spark: SparkSession, folder: str) -> DataFrame:
-    rules = readable_rules(spark, folder).select("antecedent", "consequent", "LHS", "RHS", "lift")
+def rule_containment_matches(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
+    rules = (readable_rules(spark, folder) if rules is None else rules).select("antecedent", "consequent", "LHS", "RHS", "lift")
     matches = R.containment_matches(shopper_baskets(spark, folder), rules, "shopper_id")
     return matches.select("shopper_id", "LHS", "RHS", "lift", "held")
 
 
-def basket_rule_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    baskets, rules = co_purchase_rules(spark, folder)
+def basket_rule_predictions(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
+    baskets = till_baskets(spark, folder)
+    rules = co_purchase_rules(spark, folder, baskets=baskets) if rules is None else rules
     return R.predict_baskets(baskets, rules, "trx_id")
 
 
-def shopper_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    rules = readable_rules(spark, folder)
+def shopper_recommendations(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
+    rules = readable_rules(spark, folder) if rules is None else rules
     return R.recommend(shopper_baskets(spark, folder), rules, "shopper_id").select(
         "shopper_id", "item", "rank", "lift", "confidence"
     )
@@ -196,17 +203,17 @@ def shopper_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- chart and graph data --------------------------------------------------------------
 
-def item_rule_graph(spark: SparkSession, folder: str) -> DataFrame:
-    return G.item_rule_graph(readable_rules(spark, folder), 50)
+def item_rule_graph(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
+    return G.item_rule_graph(readable_rules(spark, folder) if rules is None else rules, 50)
 
 
-def rule_scatter_data(spark: SparkSession, folder: str, max_rules: int = 2000) -> DataFrame:
-    rules = readable_rules(spark, folder).select("LHS", "RHS", "support", "confidence", "lift")
+def rule_scatter_data(spark: SparkSession, folder: str, max_rules: int = 2000, rules: DataFrame | None = None) -> DataFrame:
+    rules = (readable_rules(spark, folder) if rules is None else rules).select("LHS", "RHS", "support", "confidence", "lift")
     return rules.orderBy(*R.lift_order()).limit(max_rules)
 
 
-def rule_two_key_data(spark: SparkSession, folder: str) -> DataFrame:
-    rules = readable_rules(spark, folder)
+def rule_two_key_data(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
+    rules = readable_rules(spark, folder) if rules is None else rules
     return rules.select("LHS", "RHS", "support", "confidence",
                         (F.size("antecedent") + 1).cast("int").alias("rule_order"))
 
@@ -222,12 +229,12 @@ def lift_network_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return G.edge_nodes(lift_network_edges(spark, folder), with_label=False)
 
 
-def rule_network_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return G.rule_network_edges(grocery_rules_flat(spark, folder), 0.2)
+def rule_network_edges(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
+    return G.rule_network_edges(grocery_rules_flat(spark, folder, rules=rules), 0.2)
 
 
-def rule_network_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return G.edge_nodes(rule_network_edges(spark, folder), with_label=True)
+def rule_network_nodes(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
+    return G.edge_nodes(rule_network_edges(spark, folder, rules), with_label=True)
 
 
 # ---- reference SQL (DuckDB, input tables registered as views under their names) --------

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from lodestar.ml import reviews as RV
 from lodestar.ml.evaluation import auc_table, calibration_table
-from lodestar.operators.joins import join_small_side
-from lodestar.operators.partitions import spread_rows
 from lodestar.operators.tables import keyed_split_label
 from lodestar.session import materialize, work_folder
 from lodestar.sources.csv import read_review_export
@@ -31,7 +29,7 @@ TUNING_PARALLELISM = 4
 
 
 def raw_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_rows(read_table(spark, folder, "movie_reviews"), "row_id")
+    return read_table(spark, folder, "movie_reviews")
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,14 +99,16 @@ def review_cross_split_duplicates(spark: SparkSession, folder: str) -> DataFrame
 # ---- term tables -----------------------------------------------------------------------
 
 def _term_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(per-review counts of every token for all cleaned reviews, training vocabulary)."""
-    tok = RV.with_tokens(cleaned(spark, folder))
-    counts = RV.token_counts(tok)
-    train_ids = tok.where(F.col("type") == "train").select("row_id")
-    n_train = train_ids.count()
-    train_counts = counts.join(train_ids, "row_id", "left_semi")
-    vocab = materialize(spark, RV.vocabulary(train_counts, n_train), "review_vocabulary")
-    return counts, vocab
+    """(counts of every token of each cleaned review, training vocabulary).
+
+    Reviews are tokenized once: the counts are written with the split of their review, and
+    the vocabulary is taken from the training part of that table.
+    """
+    clean = cleaned(spark, folder)
+    counts = materialize(spark, RV.token_counts(RV.with_tokens(clean)), "review_token_counts")
+    n_train = clean.where(F.col("type") == "train").count()
+    vocab = RV.vocabulary(counts.where(F.col("type") == "train"), n_train)
+    return counts, materialize(spark, vocab, "review_vocabulary")
 
 
 def review_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,21 +117,22 @@ def review_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts, vocab = _term_tables(spark, folder)
-    return join_small_side(counts, vocab.select("term"), ["term"], how="left_semi", salt_from=["row_id"]).select(
+    return counts.join(vocab.select("term"), "term", "left_semi").select(
         "row_id", "term", F.col("count").cast("bigint").alias("count")
     )
 
 
 def review_tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
     counts, vocab = _term_tables(spark, folder)
-    joined = join_small_side(counts, vocab.select("term", "idf"), ["term"], salt_from=["row_id"])
+    joined = counts.join(vocab.select("term", "idf"), "term")
     return joined.select("row_id", "term", (F.col("count") * F.col("idf")).alias("weight"))
 
 
 # ---- the sentiment model ---------------------------------------------------------------
 
 def train_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return RV.split_by_type(cleaned(spark, folder))
+    """Cleaned training and test reviews, spread evenly: fitting passes over them many times."""
+    return RV.split_by_type(cleaned(spark, folder).repartition("row_id"))
 
 
 def fitted_model(spark: SparkSession, folder: str):

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from lodestar.operators.rules import containment_matches
 from lodestar.plans import baskets as plans
 from tests import rules_reference as ref
 
@@ -117,3 +118,19 @@ def test_top_rules_scatter_and_graph(spark, sf001, till):
     graph = plans.item_rule_graph(spark, sf001).collect()
     assert {r["rule_rank"] for r in graph} == set(range(1, 51))
     assert sum(1 for r in graph if r["kind"] == "rhs") == 50
+
+
+def test_one_mining_run_feeds_all_uses(spark, sf001):
+    rules = plans.readable_rules(spark, sf001)
+    for use in (plans.rule_containment_matches, plans.shopper_recommendations, plans.top_rules_by_support):
+        assert sorted(use(spark, sf001, rules=rules).collect()) == sorted(use(spark, sf001).collect())
+
+
+def test_containment_of_odd_rules(spark):
+    """An empty antecedent, one with an item that no basket holds, an empty basket and a repeated rule."""
+    baskets = spark.createDataFrame([(1, ["a", "b"]), (2, []), (3, ["b", "c"])], "id int, items array<string>")
+    rules = spark.createDataFrame([([], ["a"]), (["a", "b"], ["c"]), (["b", "x"], ["a"]), (["b"], ["c"]), (["b"], ["c"])],
+                                  "antecedent array<string>, consequent array<string>")
+    got = sorted((r["id"], "".join(r["antecedent"]), r["consequent"][0], r["held"]) for r in containment_matches(baskets, rules, "id").collect())
+    assert got == [(1, "", "a", True), (1, "ab", "c", False), (1, "b", "c", False), (1, "b", "c", False), (2, "", "a", False),
+                   (3, "", "a", False), (3, "b", "c", True), (3, "b", "c", True)]
