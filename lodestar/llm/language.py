@@ -129,8 +129,12 @@ def train(texts: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, langu
 def learn_languages(docs: DataFrame, rows_per_language: int = 500, seed: int = 7) -> LanguageModel:
     """Train on at most ``rows_per_language`` labelled documents of each language, those whose
     ids hash lowest. Texts without a letter, and rows without a language, teach nothing."""
-    low = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    sample = (docs.where(F.col("lang").isNotNull()).select("doc_id", "lang").withColumn("place", F.row_number().over(low))
+    labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
+    # Only about twice the rows wanted of each language are ranked, not all of a common one.
+    bounds = [F.when(F.col("lang") == name, -2.0**63 + 2.0**64 * min(1.0, 2 * rows_per_language / count))
+              for name, count in labelled.groupBy("lang").count().collect()]
+    low = Window.partitionBy("lang").orderBy("draw", "doc_id")
+    sample = (labelled.where(F.col("draw") <= F.coalesce(*bounds, F.lit(0.0))).withColumn("place", F.row_number().over(low))
               .where(F.col("place") <= rows_per_language).select("doc_id", F.col("lang").alias("_lang")))
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where(F.col("text").isNotNull())
 
