@@ -42,6 +42,19 @@ def test_mpg_regression_matches_normal_equations(spark, sf001):
     assert stats["resid_median"] == pytest.approx(np.quantile(resid, 0.5), rel=1e-6, abs=1e-9)
 
 
+def test_regression_on_all_other_columns(spark, sf001):
+    df = car_frame(sf001).dropna(subset=["mpg", *cars.FEATURES])
+    _, beta = lstsq(df["mpg"].to_numpy(), [df[c].to_numpy() for c in cars.FEATURES])
+    got = {r["term"]: r["estimate"] for r in cars.car_mpg_all_features(spark, sf001).collect()}
+    assert got == pytest.approx(dict(zip(["(Intercept)", *cars.FEATURES], beta)), rel=1e-6, abs=1e-8)
+
+
+def test_preview_reads_the_registered_view(spark, sf001):
+    df, got = car_frame(sf001), cars.car_sql_preview(spark, sf001).toPandas()
+    assert len(got) == min(1000, len(df)) and list(got.columns) == list(df.columns)
+    assert set(got["car"]) <= set(df["car"])
+
+
 def test_categorical_term_uses_smallest_level_as_baseline(spark, sf001):
     df = car_frame(sf001).dropna(subset=["am", "cyl", "mpg"])
     levels = sorted({"c" + str(int(v)) if float(v).is_integer() else "c" + str(v) for v in df["cyl"]})
@@ -118,6 +131,30 @@ def test_delay_coefficients_match_newton_steps(spark, sf001):
     assert np.allclose(list(got.values()), beta, atol=0.02)
 
 
+def test_formula_features_encode_each_flight(spark, sf001):
+    rows = flights.flight_formula_features(spark, sf001).collect()
+    delays = {r["flight_id"]: r["delayed"] for r in flights.flight_delay_flags(spark, sf001).collect()}
+    levels = {"month": {}, "day": {}}
+    for r in rows:
+        vector = r["features"].toArray()
+        assert len(vector) == 43 and r["label"] == delays[r["flight_id"]]
+        assert list(vector[41:]) == [r["hours"], r["distance"]]
+        levels["month"].setdefault(r["month"], set()).add(tuple(vector[:11]))
+        levels["day"].setdefault(r["day"], set()).add(tuple(vector[11:41]))
+    for of_column in levels.values():
+        codes = [code for found in of_column.values() for code in found]
+        assert len(codes) == len(set(codes)) == len(of_column)
+        assert sorted(map(sum, codes)) == [0.0] + [1.0] * (len(codes) - 1)  # one level is the baseline
+
+
+def test_function_on_partitions_sees_every_flight_once(spark, sf001):
+    df = pq.read_table(os.path.join(sf001, "flight_departures.parquet")).to_pandas().drop_duplicates()
+    parts = flights.partition_function_apply(spark, sf001).toPandas()
+    assert parts["rows"].sum() == len(df)
+    assert parts["delayed"].sum() == (df["dep_delay"] > 15).sum()
+    assert parts["distance"].sum() == pytest.approx(df["distance"].sum())
+
+
 def test_flights_the_model_cannot_encode_are_set_aside(spark):
     # Made up for the test: two training flights, then one sound and three unusable testing flights.
     rows = spark.createDataFrame(
@@ -154,6 +191,29 @@ def test_grid_has_one_best_point(spark, sf001):
     assert all(0.0 <= r["validation_auc"] <= 1.0 for r in grid)
 
 
+def test_best_model_is_the_winner_of_the_grid(spark, sf001):
+    best = reviews.review_best_model(spark, sf001).first()
+    winner = next(r for r in reviews.review_grid_tuning(spark, sf001).collect() if r["is_best"])
+    assert best["reg_param"] == winner["reg_param"]
+    assert best["validation_auc"] == pytest.approx(winner["validation_auc"], abs=1e-6)
+    assert best["test_rows"] == reviews.train_test(spark, sf001)[1].count()
+    assert 0.5 < best["test_auc"] <= 1.0
+
+
+def test_model_terms_are_ranked_from_both_ends(spark, sf001):
+    terms = reviews.review_model_terms(spark, sf001).toPandas()
+    n = len(terms)
+    assert terms["term"].is_unique and sorted(terms["rank_pos"]) == sorted(terms["rank_neg"]) == list(range(1, n + 1))
+    assert terms.sort_values("rank_pos")["coefficient"].is_monotonic_decreasing
+    assert terms.sort_values("rank_neg")["coefficient"].is_monotonic_increasing
+    # The strongest terms of either end occur in more training reviews of their own label.
+    train, _ = reviews.train_test(spark, sf001)
+    held = train.select("label", F.explode(F.array_distinct(F.split(F.lower("review"), r"\s"))).alias("term"))
+    shares = held.groupBy("term").agg(F.avg("label").alias("share")).toPandas().set_index("term")["share"]
+    top = terms.nsmallest(20, "rank_pos")["term"], terms.nsmallest(20, "rank_neg")["term"]
+    assert shares[top[0]].mean() > shares[top[1]].mean()
+
+
 def test_approximate_deciles_stay_within_rank_bound(spark, sf001):
     flags = flights.flight_delay_flags(spark, sf001).toPandas()["dep_delay"].to_numpy()
     n = len(flags)

@@ -120,6 +120,26 @@ def test_top_rules_scatter_and_graph(spark, sf001, till):
     assert sum(1 for r in graph if r["kind"] == "rhs") == 50
 
 
+def test_rule_tables(spark, sf001, till):
+    n = len(till)
+    readable = ref.rules(ref.frequent_itemsets(till, 0.001, max_len=10), n, 0.8, empty_antecedent=True)
+    rules = plans.readable_rules(spark, sf001)
+    orders = {(r["LHS"], r["RHS"]): r["rule_order"] for r in plans.rule_two_key_data(spark, sf001, rules=rules).collect()}
+    assert orders == {(ref.label(x), "{" + y + "}"): len(x) + 1 for x, y in readable}
+    # Two products that rules hold, one on each side, in other spellings.
+    x, y = min((x, y) for x, y in readable if x)
+    products = [f"  {x[0].upper()} ", y.title()]
+    got = {(r["LHS"], r["RHS"]) for r in plans.rules_with_items(spark, sf001, products, rules=rules).collect()}
+    assert got == {(ref.label(a), "{" + b + "}") for a, b in readable if {x[0], y} & {*a, b}}
+    assert 0 < len(got) < len(readable)
+
+
+def test_separated_columns(spark, sf001, till):
+    want = ref.rules(ref.frequent_itemsets(till, 0.01), len(till), 0.01)
+    got = {(r["LHS1"], r["LHS2"], r["consequent_1"]) for r in plans.rules_separated_columns(spark, sf001).collect()}
+    assert got == {((*x, None)[0], (*x, None)[1], y) for x, y in want}
+
+
 def test_one_mining_run_feeds_all_uses(spark, sf001):
     rules = plans.readable_rules(spark, sf001)
     for use in (plans.rule_containment_matches, plans.shopper_recommendations, plans.top_rules_by_support):
