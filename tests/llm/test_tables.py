@@ -73,6 +73,41 @@ def test_word_scores(docs, texts):
         assert row["score"] < 0
 
 
+def plain_score(words, counts, total, distinct):
+    """Log10 probability of a text by the model's formula, from counts of all n-grams of the training texts."""
+    left = lambda before: sum(n - backoff_model.DISCOUNT for gram, n in counts.items() if gram[:-1] == before and n >= 2)
+    score = 0
+    for i, word in enumerate(words):
+        chance = (counts[word,] + 1) / (total + distinct + 1)
+        for before in (tuple(words[i - n : i]) for n in (1, 2) if i >= n):
+            if counts[before] >= (1 if len(before) == 1 else 2):
+                own = counts[*before, word]
+                chance = ((own - backoff_model.DISCOUNT if own >= 2 else 0) + (counts[before] - left(before)) * chance) / counts[before]
+        score += math.log10(chance)
+    return score
+
+
+def test_rare_word_pairs_count_in_a_large_table(spark, monkeypatch):
+    """Pairs and triples that were read twice among 60,000 other words raise the score of a text."""
+    monkeypatch.setattr(backoff_model, "BLOCK_BYTES", 50_000)
+    monkeypatch.setattr(backoff_model, "STRETCH_KEYS", 20_000)
+    rng = random.Random(8)
+    rows = [" ".join(f"w{rng.randint(0, 20_000)}" for _ in range(300)) for _ in range(200)]
+    rows[3] += " red green blue"
+    rows[150] += " red green blue red"
+    held_out = ["red green blue", "blue green red", "green blue w1 red green", "", "never read"]
+    table = spark.createDataFrame([(i, t, i < 200) for i, t in enumerate(rows + held_out)], "id long, text string, learn boolean").repartition(3)
+    found = {r["id"]: r for r in backoff_model.score_texts(table).collect()}
+    counts = Counter()
+    for text in rows:
+        words = [*backoff_model.words_of(text), backoff_model.END]
+        counts.update(tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+    single = [n for gram, n in counts.items() if len(gram) == 1]
+    for i, text in enumerate(held_out, 200):
+        assert found[i]["score"] == pytest.approx(plain_score([*backoff_model.words_of(text), backoff_model.END], counts, sum(single), len(single)))
+    assert found[200]["score"] > found[200]["base_score"] + 4
+
+
 def test_shards_are_even_and_gapless(docs):
     rows = shards.shuffle_into_shards(docs.unionByName(docs), 7, rows_per_block=3).collect()
     slots = [sorted(r["slot"] for r in rows if r["shard"] == s) for s in range(7)]
