@@ -12,7 +12,6 @@ leave over goes to the model without the first word. Keys are 64-bit hashes.
 
 from __future__ import annotations
 
-import gc
 import hashlib
 import math
 from collections import defaultdict
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.columns import documents, fold
 from lodestar.llm.hashes import mix
-from lodestar.session import materialize
+from lodestar.session import drop_unused_shuffles, materialize
 
 # Stands for the end of a text; no word holds white space.
 END = b"\n"
@@ -217,12 +216,6 @@ def sum_over_blocks(blocks: DataFrame, stretches: int, turn: int) -> DataFrame:
         add, "block string, turn bigint, stretch bigint, sums binary, words bigint"), "n-gram-counts")
 
 
-def drop_unused_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps, which it does once the driver's memory is cleaned up."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def score_texts(docs: DataFrame) -> DataFrame:
     """Learn from the rows of (id, text, learn) whose ``learn`` is true and score all of them.
 

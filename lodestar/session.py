@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -51,6 +52,12 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def drop_unused_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps, which it does once the driver's memory is cleaned up."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def materialize(spark: SparkSession, df, name: str):
     """Write ``df`` as a Parquet table in a new folder under the shared checkpoint root
     and return it read back: the job's output is durable and later steps start from

@@ -73,6 +73,23 @@ def test_word_scores(docs, texts):
         assert row["score"] < 0
 
 
+def test_near_copies_with_up_to_a_fifth_of_words_replaced(spark):
+    """Single pairs, with replacements scattered evenly, are found at each share of edits."""
+    rng = random.Random(9)
+    word, rows = lambda: f"w{rng.randint(0, 10**6)}", []
+    for percent in (5, 10, 15, 19, 20):
+        for _ in range(100):
+            words = [word() for _ in range(300)]
+            rows.append(" ".join(words))
+            for place in rng.sample(range(300), 3 * percent):
+                words[place] = word()
+            rows.append(" ".join(words))
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    classes = {r["doc_id"]: r["class_id"] for r in near_copies.near_copy_classes(table).collect()}
+    found = [sum(classes[i] == classes[i + 1] for i in range(start, start + 200, 2)) for start in range(0, 1000, 200)]
+    assert min(found) >= 96 and sum(found) >= 490
+
+
 def plain_score(words, counts, total, distinct):
     """Log10 probability of a text by the model's formula, from counts of all n-grams of the training texts."""
     left = lambda before: sum(n - backoff_model.DISCOUNT for gram, n in counts.items() if gram[:-1] == before and n >= 2)
