@@ -11,10 +11,11 @@ each looks its place up by its length and by its number among the pieces of that
 from __future__ import annotations
 
 import os
+import re
+import struct
 from functools import lru_cache
 
 import numpy as np
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,21 +26,48 @@ from lodestar.session import materialize
 SEQUENCE_TOKENS = 2048
 # The token that ends each document.
 END = 0
-# Longer texts are handed to the tokenizer in parts of this many characters, cut at white space.
-PART_CHARS = 500_000
+# Encoded words that a worker gathers before it starts again.
+REMEMBERED_WORDS = 600_000
 # Pieces are numbered in stretches of up to 2**20 rows, so that a common length is spread over tasks.
 STRETCH_BITS = 20
 # Room for the number of a piece among those of its length, in a key that starts with the length.
 RANK_BITS = 44
-_gap = regex.compile(r"\s")
+_words = re.compile(r"[^ \t-\r]+").findall
+
+
+class WordEncoder:
+    """Encodes texts word by word. No token of this kind of vocabulary spans white space, and words
+    repeat so much that most are already known."""
+
+    def __init__(self, definition: str):
+        # One thread: Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        # The strings of special tokens are ordinary text inside a document.
+        self.tokenizer.encode_special_tokens = True
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The token ids of each text and the end token, as little-endian unsigned 32-bit integers."""
+        end, found, start = END.to_bytes(4, "little"), [], 0
+        while start < len(texts):
+            stop, size = start, 0
+            while stop < len(texts) and size < 1_000_000:
+                size, stop = size + len(texts[stop]), stop + 1
+            words = [_words(t) for t in texts[start:stop]]
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known = {}
+            new = list(set().union(*words) - self.known.keys())
+            for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.known[word] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
+            found += [b"".join(map(self.known.__getitem__, w)) + end for w in words]
+            start = stop
+        return found
 
 
 @lru_cache(2)
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    # The strings of special tokens are ordinary text inside a document.
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+def encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -48,31 +76,6 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def _parts(text: str) -> list[str]:
-    """A long text in parts that begin with white space, which no token of this vocabulary spans."""
-    parts, start = [], 0
-    while len(text) - start > PART_CHARS:
-        gap = _gap.search(text, start + PART_CHARS)
-        if gap is None:
-            break
-        parts.append(text[start : gap.start()])
-        start = gap.start()
-    return [*parts, text[start:]]
-
-
-def encode(texts: list[str], definition: str) -> list[bytes]:
-    """The token ids of each text and the end token, as little-endian unsigned 32-bit integers."""
-    # One thread: Spark already runs a task on every core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, end = _tokenizer(definition), END.to_bytes(4, "little")
-
-    def packed(parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
-    short = iter(packed([t for t in texts if len(t) <= PART_CHARS]))
-    return [(next(short) if len(t) <= PART_CHARS else b"".join(packed([p])[0] for p in _parts(t))) + end for t in texts]
-
-
 def cut(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS, text: str = "text") -> DataFrame:
     """The token ids of every whole text, in pieces of at most ``size`` tokens.
 
@@ -80,7 +83,7 @@ def cut(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS, text: str
     ``length`` and ``ids`` (packed little-endian unsigned 32-bit integers). Only a document's last
     piece may be shorter than ``size``. A null or empty text is the end token alone. Repeated rows
     are cut each on its own; columns named like a new one are replaced."""
-    added = add_columns(docs, "ids binary", lambda batch: [encode(texts_of(batch, text), definition)])
+    added = add_columns(docs, "ids binary", lambda batch: [encoder(definition).encode(texts_of(batch, text))])
     kept = [F.col(f"`{c}`") for c in without(added, [text, "piece", "start", "length", "ids"]).columns]
     last = F.expr(f"cast((octet_length(ids) div 4 - 1) div {size} as int)")
     pieces = added.select(*kept, "ids", F.explode(F.sequence(F.lit(0), last)).alias("piece"))

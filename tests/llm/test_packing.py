@@ -87,11 +87,17 @@ def test_documents_survive_packing(spark, texts):
     assert all(ids in expected for ids in single)
 
 
-def test_long_texts_are_tokenized_in_parts(monkeypatch, texts):
+def test_words_encode_as_whole_texts_do(monkeypatch, texts):
     definition = packing.read_tokenizer()
-    whole = packing.encode([t or "" for t in texts], definition)
-    monkeypatch.setattr(packing, "PART_CHARS", 20)
-    assert packing.encode([t or "" for t in texts], definition) == whole
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    odd = ["a\x1cb", "e\u0301 e \u0301", "x\u2003y\x85z", "don 't", "ΟΔΟΣ ΟΔΟΣ.", "İstanbul", "\u0301start", "12 34a5"]
+    rng = random.Random(3)
+    odd += ["".join(rng.choice("aé1' .\n\u0301\u200b\xa0ΣI") for _ in range(30)) for _ in range(300)]
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
+    for text in [t or "" for t in texts] + odd:
+        ids = np.frombuffer(packing.encoder(definition).encode([text])[0], "<u4").tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
 
 
 def test_wrong_lengths_and_empty_tables(spark):
