@@ -19,6 +19,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lodestar.llm.columns import add_columns, documents, texts_of, unused_name, without
 from lodestar.session import materialize
@@ -26,26 +28,37 @@ from lodestar.session import materialize
 SEQUENCE_TOKENS = 2048
 # The token that ends each document.
 END = 0
-# Encoded words that a worker gathers before it starts again.
-REMEMBERED_WORDS = 600_000
+# Encoded words that a worker gathers before it forgets those not used since the last time.
+REMEMBERED_WORDS = 400_000
 # Pieces are numbered in stretches of up to 2**20 rows, so that a common length is spread over tasks.
 STRETCH_BITS = 20
 # Room for the number of a piece among those of its length, in a key that starts with the length.
 RANK_BITS = 44
 _words = re.compile(r"[^ \t-\r]+").findall
+# Characters that Python splits words at, though they aren't white space.
+_separators = re.compile(r"[\x1C-\x1F]").search
+# Words that no normalization changes but for lower case, and the vocabulary's way to split them.
+_plain_word = re.compile(r"[!-~\u00C0-\u012F\u0131-\u024F]+").fullmatch
+_word_parts = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+").findall
 
 
 class WordEncoder:
     """Encodes texts word by word. No token of this kind of vocabulary spans white space, and words
-    repeat so much that most are already known."""
+    repeat so much that most are already known. New words of plain Latin letters are made of parts
+    that repeat as well."""
 
     def __init__(self, definition: str):
         # One thread: Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.parts_tokenizer = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
         # The strings of special tokens are ordinary text inside a document.
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = self.parts_tokenizer.encode_special_tokens = True
+        # Parts come in lower case and already split.
+        self.parts_tokenizer.normalizer = Sequence([])
+        self.parts_tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text and the end token, as little-endian unsigned 32-bit integers."""
@@ -54,16 +67,32 @@ class WordEncoder:
             stop, size = start, 0
             while stop < len(texts) and size < 1_000_000:
                 size, stop = size + len(texts[stop]), stop + 1
-            words = [_words(t) for t in texts[start:stop]]
+            words = [_words(t) if _separators(t) else t.split() for t in texts[start:stop]]
             if len(self.known) > REMEMBERED_WORDS:
-                self.known = {}
-            new = list(set().union(*words) - self.known.keys())
-            for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
+                self.known, self.older = {}, self.known
+            if len(self.parts) > 2 * REMEMBERED_WORDS:
+                self.parts = {}
+            new = [word for word in set().union(*words) if word not in self.known]
+            self.known.update((word, self.older[word]) for word in new if word in self.older)
+            self._learn([word for word in new if word not in self.older])
             found += [b"".join(map(self.known.__getitem__, w)) + end for w in words]
             start = stop
         return found
 
+    def _learn(self, words: list[str]) -> None:
+        plain = {word: _word_parts(word.lower()) for word in words if _plain_word(word)}
+        parts = [part for part in set().union(*plain.values()) if part not in self.parts]
+        self.parts.update(zip(parts, _packed(self.parts_tokenizer, parts)))
+        for word, split in plain.items():
+            self.known[word] = b"".join(map(self.parts.__getitem__, split))
+        others = [word for word in words if word not in plain]
+        self.known.update(zip(others, _packed(self.tokenizer, others)))
+
+
+def _packed(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    found = (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
+
 
 @lru_cache(2)
 def encoder(definition: str) -> WordEncoder:

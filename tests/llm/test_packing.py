@@ -94,6 +94,8 @@ def test_words_encode_as_whole_texts_do(monkeypatch, texts):
     odd = ["a\x1cb", "e\u0301 e \u0301", "x\u2003y\x85z", "don 't", "ΟΔΟΣ ΟΔΟΣ.", "İstanbul", "\u0301start", "12 34a5"]
     rng = random.Random(3)
     odd += ["".join(rng.choice("aé1' .\n\u0301\u200b\xa0ΣI") for _ in range(30)) for _ in range(300)]
+    odd += ["".join(rng.choice("aZé1'sT×÷ßÿǅŸİı.,_-²ſ \x1d") for _ in range(30)) for _ in range(300)]
+    odd += ["".join(map(chr, range(start, start + 64))) for start in range(0, 0x2100, 64)]
     monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
     for text in [t or "" for t in texts] + odd:
         ids = np.frombuffer(packing.encoder(definition).encode([text])[0], "<u4").tolist()
