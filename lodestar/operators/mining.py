@@ -6,11 +6,12 @@ baskets, an itemset is frequent when its basket count is at least ``ceil(support
 and a rule is kept when its confidence is at least the minimum. Both bounds are
 inclusive.
 
-Mining runs on MLlib's parallel FP-growth, which shuffles conditional transactions by
-item group, so no basket or itemset list ever passes through the driver. Rules are then
-derived from the itemsets with DataFrame joins, which also gives each rule its basket
-count. For rules of length two, ``frequent_pairs`` counts pairs of frequent items
-directly, which avoids mining long itemsets only to throw them away at very low support.
+Mining without a length limit runs on MLlib's parallel FP-growth, which shuffles conditional
+transactions by item group, so no basket or itemset list ever passes through the driver. With a
+limit, itemsets grow one item at a time and stop there (``grow_itemsets``): a large basket has
+few short subsets but very many long ones. Rules are then derived from the itemsets with
+DataFrame joins, which also gives each rule its basket count. For rules of length two,
+``frequent_pairs`` counts pairs of frequent items directly and returns the counts of both.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.session import materialize
@@ -42,23 +43,74 @@ def frequent_itemsets(baskets: DataFrame, support: float, max_size: int | None =
                       num_partitions: int | None = None) -> DataFrame:
     """All itemsets held by at least ``ceil(support * N)`` baskets: ``(items, freq)``.
 
-    ``items`` is sorted ascending. ``max_size`` drops longer itemsets after mining.
+    ``items`` is sorted ascending. With ``max_size``, longer itemsets are never made.
     ``num_partitions`` sets how many item groups FP-growth builds trees for; by default
     it follows the input's partitioning.
     """
     support = check_fraction("support", support)
+    if max_size is not None:
+        return grow_itemsets(baskets, min_count(support, baskets.count()), max_size)
     fp = FPGrowth(itemsCol="items", minSupport=support, minConfidence=0.0)
     if num_partitions:
         fp = fp.setNumPartitions(int(num_partitions))
     model = fp.fit(baskets.select("items"))
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
-    if max_size is not None:
-        sets = sets.where(F.size("items") <= max_size)
     # The itemsets are a lazy result of the tree mining; writing them once keeps the
     # rule derivation (several joins over them) from mining again for every use.
     return materialize(baskets.sparkSession, sets, "frequent_itemsets")
 
 
+def grow_itemsets(baskets: DataFrame, threshold: int, max_size: int) -> DataFrame:
+    """Itemsets of at most ``max_size`` items held by at least ``threshold`` baskets: ``(items, freq)``.
+
+    Items are numbered from the rarest to the most common. A frequent itemset is extended by
+    the later items of the baskets that hold it, so each set is reached in one way only. What
+    is left of a basket after a set is cut down to the items that still make a frequent set,
+    and equal remainders are merged with their number, most of them before the shuffle. A set
+    with ``max_size`` items is counted and never extended.
+    """
+    spark = baskets.sparkSession
+    threshold = max(1, threshold)
+    # A frequent item takes a fixed share of all lines, so there are few of them at any input size.
+    frequent = item_counts(baskets).where(F.col("baskets") >= threshold)
+    items = materialize(spark, frequent.select(
+        "item", "baskets", F.row_number().over(Window.orderBy("baskets", "item")).alias("code")), "frequent_items")
+    levels = [items.select(F.array("code").alias("codes"), F.col("baskets").alias("freq")).where(F.lit(max_size >= 1))]
+    numbered = baskets.select("items", F.monotonically_increasing_id().alias("basket"))
+    lines = numbered.select("basket", F.explode("items").alias("item"))
+    coded = lines.join(items.select("item", "code"), "item").groupBy("basket").agg(F.array_sort(F.collect_list("code")).alias("rest"))
+    left = coded.select(F.array().cast("array<int>").alias("codes"), "rest", F.lit(1).cast("bigint").alias("freq"))
+    for size in range(2, max_size + 1):
+        # Each set of the level below, with what follows it in the baskets that hold it.
+        place = left.where(F.size("rest") > 1).select("codes", "rest", "freq", F.posexplode("rest").alias("place", "code"))
+        follows = F.slice("rest", F.col("place") + 2, F.size("rest"))
+        left = materialize(spark, place.select(F.concat("codes", F.array("code")).alias("codes"), follows.alias("rest"), "freq").where(
+            F.size("rest") > 0).groupBy("codes", "rest").agg(F.sum("freq").alias("freq")), f"itemset_remainders_{size}")
+        longer = materialize(spark, left.select("codes", F.explode("rest").alias("code"), "freq").groupBy("codes", "code").agg(
+            F.sum("freq").alias("freq")).where(F.col("freq") >= threshold), f"itemsets_{size}")
+        if longer.isEmpty():
+            break
+        levels.append(longer.select(F.concat("codes", F.array("code")).alias("codes"), "freq"))
+        extensions = longer.groupBy("codes").agg(F.collect_list("code").alias("next"))
+        left = left.join(extensions, "codes").select("codes", F.array_sort(F.array_intersect("rest", "next")).alias("rest"), "freq")
+    found = levels[0]
+    for level in levels[1:]:
+        found = found.unionByName(level)
+    named = found.select("codes", "freq", F.explode("codes").alias("code")).join(items.select("code", "item"), "code")
+    return materialize(spark, named.groupBy("codes", "freq").agg(F.array_sort(F.collect_list("item")).alias("items")).select(
+        "items", "freq"), "frequent_itemsets")
+
+
+def length_profile(itemsets: DataFrame, rules: DataFrame, min_length: int) -> DataFrame:
+    """(length, itemsets, rules): frequent itemsets and rules of each length that has an itemset.
+
+    A rule's length is that of its antecedent plus one; rules below ``min_length`` don't count."""
+    sets = itemsets.groupBy(F.size("items").alias("length")).agg(F.count(F.lit(1)).alias("itemsets"))
+    kept = rules.groupBy((F.size("antecedent") + 1).alias("length")).agg(F.count(F.lit(1)).alias("rules"))
+    return sets.join(kept.where(F.col("length") >= min_length), "length", "left").select(
+        F.col("length").cast("int").alias("length"), "itemsets", F.coalesce("rules", F.lit(0)).cast("bigint").alias("rules"))
+
+
 def item_counts(baskets: DataFrame) -> DataFrame:
     """``(item, baskets)``: the number of baskets holding each item.
 

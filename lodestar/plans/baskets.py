@@ -139,6 +139,29 @@ def frequent_itemsets(spark: SparkSession, folder: str, support: float = 0.01) -
     return M.frequent_itemsets(till_baskets(spark, folder), support)
 
 
+# Settings whose mining work is worth knowing beforehand: support, least confidence, shortest and longest rule.
+PROFILED_SETTINGS = [
+    (FLAT_SUPPORT, FLAT_CONFIDENCE, 2, None),
+    (READABLE_SUPPORT, READABLE_CONFIDENCE, 1, READABLE_MAX_LENGTH),
+    (NETWORK_SUPPORT, NETWORK_CONFIDENCE, 2, 2),
+]
+
+
+def rule_length_profile(spark: SparkSession, folder: str, settings: list[tuple] | None = None) -> DataFrame:
+    """Frequent itemsets and rules per length for each (support, confidence, shortest, longest).
+
+    Itemsets beyond the longest rule are never made, so the profile of a low support is cheap.
+    """
+    baskets = till_baskets(spark, folder)
+    n, profile = B.count_baskets(baskets), None
+    for support, confidence, shortest, longest in PROFILED_SETTINGS if settings is None else settings:
+        sets = M.frequent_itemsets(baskets, support, max_size=longest)
+        rules = M.rules_from_itemsets(sets, confidence, n, empty_antecedent=shortest <= 1)
+        part = M.length_profile(sets, rules, shortest).select(F.lit(float(support)).alias("support"), "length", "itemsets", "rules")
+        profile = part if profile is None else profile.unionByName(part)
+    return profile
+
+
 def frequent_item_pairs(spark: SparkSession, folder: str, support: float = NETWORK_SUPPORT) -> DataFrame:
     baskets = till_baskets(spark, folder)
     return M.frequent_pairs(baskets, support, B.count_baskets(baskets))

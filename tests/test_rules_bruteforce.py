@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
+from collections import Counter
 
 import pytest
 
+from lodestar.operators.mining import grow_itemsets
 from lodestar.operators.rules import containment_matches
 from lodestar.plans import baskets as plans
 from tests import rules_reference as ref
@@ -27,6 +30,28 @@ def test_frequent_itemsets(spark, sf001, till):
     assert any(len(s) == 3 for s in want)
 
 
+def test_itemsets_stop_at_a_length(spark):
+    """A basket of 40 items at a count of one has 10 million subsets of 1 to 8 items; those of 1 to 2 are few."""
+    rng = random.Random(6)
+    rows = [(i, sorted(rng.sample("abcdefgh", rng.randint(0, 6)))) for i in range(200)]
+    for size in (1, 2, 3, 8):
+        got = {frozenset(r["items"]): r["freq"] for r in grow_itemsets(spark.createDataFrame(rows, "id int, items array<string>"), 12, size).collect()}
+        assert got == ref.frequent_itemsets({i: frozenset(x) for i, x in rows}, 0.06, max_len=size)
+    wide = spark.createDataFrame([(0, [f"item {i:02}" for i in range(40)])], "id int, items array<string>")
+    assert grow_itemsets(wide, 1, 2).count() == 40 + 40 * 39 // 2
+    assert grow_itemsets(wide.where("id > 0"), 1, 2).count() == 0
+
+
+def test_length_profile(spark, sf001, till):
+    want = []
+    for support, confidence, shortest, longest in plans.PROFILED_SETTINGS:
+        sets = ref.frequent_itemsets(till, support, max_len=longest)
+        rules = ref.rules(sets, len(till), confidence, empty_antecedent=shortest == 1)
+        sizes, lengths = Counter(map(len, sets)), Counter(len(x) + 1 for x, _ in rules)
+        want += [(support, k, sizes[k], lengths[k]) for k in sizes]
+    assert sorted(map(tuple, plans.rule_length_profile(spark, sf001).collect())) == sorted(want)
+
+
 def test_association_rules(spark, sf001, till):
     want = ref.rules(ref.frequent_itemsets(till, 0.01), len(till), 0.01)
     rows = plans.association_rules(spark, sf001).collect()
