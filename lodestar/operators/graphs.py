@@ -6,11 +6,16 @@ selections run as take-ordered limits, so only k rows per task reach the final s
 
 from __future__ import annotations
 
+from decimal import Decimal
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.arrays import itemset_label
+from lodestar.operators.components import connected_components
 from lodestar.operators.rules import lift_order, ranked
+from lodestar.session import materialize
 
 
 def rule_network_edges(flat_rules: DataFrame, min_confidence: float = 0.2,
@@ -50,6 +55,24 @@ def lift_network_edges(rules: DataFrame, k: int = 250) -> DataFrame:
     return top.select("from", "to", F.col("lift").alias("value"), "support", "confidence")
 
 
+def linked_groups(pairs: DataFrame, n_baskets: int, min_lift: float) -> DataFrame:
+    """Groups of products linked by frequent pairs with a lift of at least ``min_lift``.
+
+    ``pairs`` is the table of ``frequent_pairs``. The bound is compared in whole numbers, so a
+    lift that equals it always counts. Columns: item, group_id (the smallest item of the group),
+    group_size and links (products linked to the item directly). Items without links are absent.
+    """
+    bound = Fraction(str(min_lift))
+    held, first, second = (F.col(c).cast("decimal(18,0)") for c in ("baskets", "count_a", "count_b"))
+    often = held * F.lit(Decimal(n_baskets * bound.denominator)) >= first * second * F.lit(Decimal(bound.numerator))
+    links = materialize(pairs.sparkSession, pairs.where(often).select(F.col("item_a").alias("a"), F.col("item_b").alias("b")), "product_links")
+    groups = materialize(pairs.sparkSession, connected_components(links), "product_groups")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    return groups.join(sizes, "component").join(degrees, "node").select(
+        F.col("node").alias("item"), F.col("component").alias("group_id"), "group_size", "links")
+
+
 def item_rule_graph(rules: DataFrame, k: int = 50) -> DataFrame:
     """Item -> rule -> item edges for the ``k`` rules with the highest lift.
 

@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 from lodestar.session import materialize
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def first_reason(checks: Sequence[tuple[Column, str]]) -> Column:
     """The label of the first check that holds, else NULL (the row passes)."""
     expr = None

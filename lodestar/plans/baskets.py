@@ -252,6 +252,14 @@ def lift_network_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return G.edge_nodes(lift_network_edges(spark, folder), with_label=False)
 
 
+def product_groups(spark: SparkSession, folder: str, support: float = FLAT_SUPPORT, lift: float = 2.0) -> DataFrame:
+    """Products tied together, directly or through others, by pairs bought together often enough
+    and at least ``lift`` times as often as by chance."""
+    baskets = till_baskets(spark, folder)
+    n = B.count_baskets(baskets)
+    return G.linked_groups(M.frequent_pairs(baskets, support, n), n, lift)
+
+
 def rule_network_edges(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
     return G.rule_network_edges(grocery_rules_flat(spark, folder, rules=rules), 0.2)
 
@@ -359,6 +367,21 @@ SELECT DISTINCT id, id AS title FROM (
 )
 """
 
+PRODUCT_GROUPS_SQL = "WITH RECURSIVE " + _KEYED_LINES + r""",
+counts AS (SELECT k, count(*) AS c FROM basket_keys GROUP BY k),
+pairs AS (
+    SELECT a.k AS a, b.k AS b, count(*) AS both_in
+    FROM basket_keys a JOIN basket_keys b ON a.trx_id = b.trx_id AND a.k <> b.k GROUP BY a.k, b.k
+),
+linked AS (
+    SELECT a, b FROM pairs JOIN counts x ON x.k = a JOIN counts y ON y.k = b, n_baskets
+    WHERE both_in >= ceil(0.01 * n) AND both_in * n >= 2 * x.c * y.c
+),
+reached AS (SELECT a, a AS b FROM linked UNION SELECT r.a, l.b FROM reached r JOIN linked l ON r.b = l.a),
+groups AS (SELECT a AS item, min(b) AS group_id, count(DISTINCT b)::BIGINT AS group_size FROM reached GROUP BY a)
+SELECT item, group_id, group_size, (SELECT count(*) FROM linked WHERE a = item)::BIGINT AS links FROM groups
+"""
+
 ITEM_DISTINCT_BASKETS_EXACT_SQL = "WITH " + _KEYED_LINES + r"""
 SELECT k AS item, count(*)::BIGINT AS baskets FROM basket_keys GROUP BY k
 """

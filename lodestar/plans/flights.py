@@ -17,6 +17,7 @@ from lodestar.ml import flights as FL
 from lodestar.ml.evaluation import auc_table, banded_summary, decile_breaks
 from lodestar.ml.persistence import load_fitted, save_pipeline
 from lodestar.operators.partitions import apply_partitions
+from lodestar.operators.positions import bind_columns, number_rows
 from lodestar.operators.stages import load_stage, save_stage
 from lodestar.operators.tables import DECILES, approx_quantiles, exact_quantiles
 from lodestar.session import materialize, work_folder
@@ -100,6 +101,16 @@ def flight_delay_decile_bands(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("band", "lower", "upper", "flights", "mean_dep_delay", "delayed_share")
 
 
+def flight_delay_qq_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted departure delays beside sorted arrival delays, by position.
+
+    Both lists come from the flights whose two delays are finite numbers."""
+    finite = [FL.not_missing(c) & (F.abs(c) < float("inf")) for c in ("dep_delay", "arr_delay")]
+    known = FL.distinct_flights(flights(spark, folder)).where(finite[0] & finite[1])
+    delays = materialize(spark, known.select("dep_delay", "arr_delay"), "flight_delays")
+    return bind_columns([number_rows(delays.select(c), c) for c in delays.columns])
+
+
 def flight_counts_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     per = FL.distinct_flights(flights(spark, folder)).groupBy("carrier").agg(
         F.count(F.lit(1)).alias("flights"),
@@ -284,6 +295,15 @@ SELECT band::INT AS band, any_value(b[band]) AS lower, any_value(b[band + 1]) AS
 FROM banded GROUP BY band
 """
 
+FLIGHT_DELAY_QQ_DATA_SQL = """
+WITH known AS (
+    SELECT DISTINCT * FROM flight_departures WHERE isfinite(dep_delay) AND isfinite(arr_delay)
+),
+dep AS (SELECT row_number() OVER (ORDER BY dep_delay) AS position, dep_delay FROM known),
+arr AS (SELECT row_number() OVER (ORDER BY arr_delay) AS position, arr_delay FROM known)
+SELECT position, dep_delay, arr_delay FROM dep JOIN arr USING (position)
+"""
+
 FLIGHT_COUNTS_BY_CARRIER_SQL = """
 WITH f AS (SELECT DISTINCT * FROM flight_departures)
 SELECT carrier, count(*)::BIGINT AS flights, count(*) FILTER (WHERE dep_delay IS NULL)::BIGINT AS cancelled,

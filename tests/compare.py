@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["basket_lines", "shopper_baskets", "car_specs", "car_tests", "flight_departures", "movie_reviews"]
+TABLES = ["basket_lines", "shopper_baskets", "car_specs", "car_tests", "flight_departures", "movie_reviews",
+          "orders", "lineitem", "part"]
 
 
 def normalize(value, digits: int = 9):
