@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.items import normalized_item
@@ -32,6 +32,20 @@ def build_baskets(lines: DataFrame, id_col: str = "trx_id", item_col: str = "ite
     return pairs.groupBy(id_col).agg(F.array_sort(F.collect_list("item")).alias("items"))
 
 
+def timed_baskets(lines: DataFrame, id_col: str = "trx_id") -> DataFrame:
+    """The baskets of ``build_baskets`` with ``first_scan``, the time of their earliest line."""
+    keyed = lines.select(id_col, "scanned_at", normalized_item("item").alias("_k")).select(
+        id_col, "scanned_at", F.when(F.col("_k") != "", F.col("_k")).alias("item"))
+    pairs = keyed.groupBy(id_col, "item").agg(F.min("scanned_at").alias("first_scan"))
+    return pairs.groupBy(id_col).agg(F.array_sort(F.collect_list("item")).alias("items"), F.min("first_scan").alias("first_scan"))
+
+
+def utc_month(time: str) -> Column:
+    """First day of a timestamp's calendar month in UTC, whatever the session's time zone."""
+    day = F.floor(F.unix_seconds(time) / 86400).cast("int")
+    return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), day), "month")
+
+
 def basket_item_lists(lines: DataFrame) -> DataFrame:
     """Raw item lists per receipt: repeat scans kept, copies of one line once.
 

@@ -2,9 +2,9 @@
 
 The containment join answers "which rules have their whole antecedent inside this
 basket" as an equi-join on one item of each antecedent, the one that the fewest baskets
-hold; an array predicate on its own would plan as a Cartesian product. Every basket also
-counts as holding an empty-string sentinel, which no real item key can be. Rules with an
-empty antecedent are looked up by it, so they go through the same join.
+hold; an array predicate on its own would plan as a Cartesian product. A basket is copied
+only for those of its items that some rule is looked up by. Rules with an empty antecedent
+match everywhere and need no join.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.items import normalize_products
 from lodestar.operators.mining import item_counts
-
-_SENTINEL = ""
+from lodestar.session import materialize
 
 
 def flatten_rules(rules: DataFrame, n_lhs: int = 2, n_rhs: int = 1, lhs_prefix: str = "LHSitem",
@@ -54,6 +53,24 @@ def rules_with_any_item(rules: DataFrame, products: list[str]) -> DataFrame:
     return rules.where(F.arrays_overlap(F.col("antecedent"), wanted) & (F.size("antecedent") > 0))
 
 
+def nonredundant(rules: DataFrame) -> DataFrame:
+    """Rules that no rule with the same consequent and a smaller antecedent within theirs covers at
+    no less confidence.
+
+    Each rule looks up its own smaller antecedents, at most 511 for rules of up to ten items, so
+    rules are never compared with all others. Confidences are compared as fractions of counts.
+    """
+    # A confidence is the quotient of two whole numbers, so the lower one can be had back from it.
+    held = F.round(F.col("count") / F.col("confidence")).cast("decimal(18,0)")
+    known = rules.select("antecedent", "consequent", F.col("count").cast("decimal(18,0)").alias("both"), held.alias("held"))
+    chosen = F.expr("explode(sequence(0L, shiftleft(1L, size(antecedent)) - 2))")
+    longer = known.where(F.size("antecedent") > 0).select("*", chosen.alias("chosen")).select(
+        F.col("antecedent").alias("whole"), "consequent", F.col("both").alias("whole_both"), F.col("held").alias("whole_held"),
+        F.expr("filter(antecedent, (item, i) -> getbit(chosen, i) = 1)").alias("antecedent"))
+    covered = longer.join(known, ["antecedent", "consequent"]).where(F.col("both") * F.col("whole_held") >= F.col("whole_both") * F.col("held"))
+    return rules.join(covered.select(F.col("whole").alias("antecedent"), "consequent").distinct(), ["antecedent", "consequent"], "left_anti")
+
+
 def containment_matches(baskets: DataFrame, rules: DataFrame, id_col: str) -> DataFrame:
     """Every (basket, rule) whose antecedent is a subset of the basket.
 
@@ -72,10 +89,16 @@ def containment_matches(baskets: DataFrame, rules: DataFrame, id_col: str) -> Da
     rarest = parts.join(counts, "item", "left").groupBy("antecedent").agg(
         F.min_by("item", F.struct(F.coalesce("baskets", F.lit(0)), "item")).alias("_key")
     )
-    keyed = rules.join(rarest, "antecedent", "left").withColumn("_key", F.coalesce("_key", F.lit(_SENTINEL)))
-    held_keys = baskets.select(id_col, "items", F.explode(F.concat("items", F.array(F.lit(_SENTINEL)))).alias("_key"))
+    keyed = materialize(baskets.sparkSession, rules.join(rarest, "antecedent"), "keyed_rules")
+    # Both lists hold frequent items or rules on one, of which there are few at any input size.
+    keys = keyed.agg(F.collect_set("_key")).scalar()
+    always = rules.where(F.size("antecedent") == 0).agg(F.collect_list(F.struct(*rules.columns))).scalar()
+    held_keys = baskets.select(id_col, "items", F.array_intersect("items", keys).alias("_keys")).select(
+        id_col, "items", F.explode("_keys").alias("_key"))
     matched = held_keys.join(keyed, "_key").where(F.size(F.array_except("antecedent", "items")) == 0)
-    return matched.select(id_col, *rules.columns, F.array_contains("items", F.col("consequent")[0]).alias("held"))
+    everywhere = baskets.select(id_col, "items", always.alias("_rules")).select(id_col, "items", F.inline("_rules"))
+    return matched.select(id_col, "items", *rules.columns).unionByName(everywhere).select(
+        id_col, *rules.columns, F.array_contains("items", F.col("consequent")[0]).alias("held"))
 
 
 def predict_baskets(baskets: DataFrame, rules: DataFrame, id_col: str) -> DataFrame:
@@ -109,3 +132,28 @@ def recommend(baskets: DataFrame, rules: DataFrame, id_col: str) -> DataFrame:
         id_col, "item", F.row_number().over(order).cast("int").alias("rank"),
         F.col("best.lift").alias("lift"), F.col("best.confidence").alias("confidence"),
     )
+
+
+def monthly_measures(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """How often each rule holds in every month that has baskets.
+
+    ``baskets``: month and items. All antecedents, consequents and whole rules are looked up in the
+    baskets together. Columns: antecedent, consequent, month, baskets, confidence and lift, the
+    latter two NULL where they would divide by nothing.
+    """
+    spark = baskets.sparkSession
+    whole = F.array_sort(F.concat("antecedent", "consequent"))
+    sets = rules.select(F.explode(F.array("antecedent", "consequent", whole)).alias("antecedent")).distinct()
+    sets = materialize(spark, sets.select("antecedent", F.col("antecedent").alias("consequent")), "rule_itemsets")
+    counts = materialize(spark, containment_matches(baskets, sets, "month").groupBy("month", F.col("antecedent").alias("items")).agg(
+        F.count(F.lit(1)).alias("n")), "monthly_counts")
+    months = baskets.groupBy("month").agg(F.count(F.lit(1)).alias("total"))
+    every = months.agg(F.collect_list(F.struct("month", "total"))).scalar()
+    rows = rules.select("antecedent", "consequent", whole.alias("whole"), every.alias("months")).select(
+        "antecedent", "consequent", "whole", F.inline("months"))
+    for items, n in (("antecedent", "with_antecedent"), ("consequent", "with_consequent"), ("whole", "baskets")):
+        rows = rows.join(counts.select("month", F.col("items").alias(items), F.col("n").alias(n)), ["month", items], "left")
+    both = F.coalesce("baskets", F.lit(0))
+    confidence = both / F.col("with_antecedent")
+    return rows.select("antecedent", "consequent", "month", both.alias("baskets"), confidence.alias("confidence"),
+                       (confidence * F.col("total") / F.col("with_consequent")).alias("lift"))

@@ -21,6 +21,7 @@ from lodestar.operators import baskets as B
 from lodestar.operators import graphs as G
 from lodestar.operators import mining as M
 from lodestar.operators import rules as R
+from lodestar.operators.backtest import backtest
 from lodestar.operators.stages import load_stage, query_stage, save_stage
 from lodestar.operators.tables import split_valid
 from lodestar.session import materialize, work_folder
@@ -193,6 +194,25 @@ def grocery_apriori_rules(spark: SparkSession, folder: str, rules: DataFrame | N
     return materialize(spark, (readable_rules(spark, folder) if rules is None else rules).select(*READABLE_COLUMNS), "grocery_apriori_rules")
 
 
+def nonredundant_rules(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
+    """The readable rules without those that a shorter rule covers at no less confidence."""
+    return R.nonredundant(readable_rules(spark, folder) if rules is None else rules).select(*READABLE_COLUMNS)
+
+
+def rule_trend_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each co-purchase rule in every month of the till log, months in which it never occurs included."""
+    baskets = materialize(spark, B.timed_baskets(lines(spark, folder)).select("trx_id", "items", B.utc_month("first_scan").alias("month")), "dated_baskets")
+    return R.monthly_measures(baskets, co_purchase_rules(spark, folder, baskets=baskets))
+
+
+def recommendation_backtest(spark: SparkSession, folder: str, cut: str = "2026-06-01T00:00:00Z") -> DataFrame:
+    """Hits of the recommendations on baskets from ``cut`` on, with rules mined from those before."""
+    baskets = materialize(spark, B.timed_baskets(lines(spark, folder)).withColumn(
+        "late", F.col("first_scan") >= F.lit(cut).cast("timestamp")), "dated_baskets")
+    earlier = baskets.where(~F.col("late"))
+    return backtest(earlier, baskets.where("late"), co_purchase_rules(spark, folder, baskets=earlier), "trx_id")
+
+
 def top_rules_by_support(spark: SparkSession, folder: str, k: int = 10, rules: DataFrame | None = None) -> DataFrame:
     rules = (readable_rules(spark, folder) if rules is None else rules).select(*READABLE_COLUMNS)
     return R.ranked(rules, [F.desc("support"), F.asc("LHS"), F.asc("RHS")], k)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
 import os
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from lodestar.operators.mining import grow_itemsets
@@ -165,6 +168,68 @@ def test_separated_columns(spark, sf001, till):
     assert got == {((*x, None)[0], (*x, None)[1], y) for x, y in want}
 
 
+def test_nonredundant_rules(spark, sf001, till):
+    sets = ref.frequent_itemsets(till, 0.001, max_len=10)
+    readable = ref.rules(sets, len(till), 0.8, empty_antecedent=True)
+    held = lambda x: sets[frozenset(x)] if x else len(till)
+    kept = set()
+    for (x, y), v in readable.items():
+        smaller = (z for k in range(len(x)) for z in itertools.combinations(x, k) if (z, y) in readable)
+        if not any(readable[z, y][3] * held(x) >= v[3] * held(z) for z in smaller):
+            kept.add((ref.label(x), "{" + y + "}"))
+    got = [(r["LHS"], r["RHS"]) for r in plans.nonredundant_rules(spark, sf001).collect()]
+    assert sorted(got) == sorted(kept) and 0 < len(kept) < len(readable)
+
+
+def dated(folder):
+    """{trx_id: time of the earliest line}"""
+    table = pq.read_table(os.path.join(folder, "basket_lines.parquet"), columns=["trx_id", "scanned_at"]).to_pydict()
+    first = {}
+    for trx, time in zip(table["trx_id"], table["scanned_at"]):
+        time = time.replace(tzinfo=None)
+        first[trx] = min(time, first.get(trx, time))
+    return first
+
+
+def test_rules_by_month(spark, sf001, till):
+    rules, first = ref.rules(ref.frequent_itemsets(till, 0.01), len(till), 0.01), dated(sf001)
+    months = {}
+    for trx, items in till.items():
+        months.setdefault(first[trx].date().replace(day=1), []).append(items)
+    rows = plans.rule_trend_by_month(spark, sf001).collect()
+    assert len(rows) == len(rules) * len(months)
+    got = {(tuple(r["antecedent"]), r["consequent"][0], r["month"]): r for r in rows}
+    for month, baskets in months.items():
+        for x, y in rules:
+            x_in, y_in, both = (sum(set(s) <= b for b in baskets) for s in (x, [y], [*x, y]))
+            r = got[x, y, month]
+            assert r["baskets"] == both
+            assert r["confidence"] is None if not x_in else close(r["confidence"], both / x_in)
+            assert r["lift"] is None if not x_in or not y_in else close(r["lift"], both / x_in * len(baskets) / y_in)
+
+
+def test_recommendations_on_later_baskets(spark, sf001, till):
+    first, cut = dated(sf001), dt.datetime(2026, 6, 1)
+    earlier = {t: b for t, b in till.items() if first[t] < cut}
+    rules = ref.rules(ref.frequent_itemsets(earlier, 0.01), len(earlier), 0.01)
+    common = Counter(i for b in earlier.values() for i in b)
+    popular = sorted(common, key=lambda i: (-common[i], i))
+    cases, hits, popular_hits = 0, Counter(), Counter()
+    for trx in till.keys() - earlier.keys():
+        if len(till[trx]) < 2:
+            continue
+        for hidden in till[trx]:
+            cases, rest, best = cases + 1, till[trx] - {hidden}, {}
+            for (x, y), v in rules.items():
+                if y not in rest and set(x) <= rest:
+                    best[y] = min(best.get(y, (0, 0, y)), (-round(v[2], 10), -round(v[1], 10), y))
+            hits.update(k for k in range(1, 11) if hidden in sorted(best, key=best.get)[:k])
+            popular_hits.update(k for k in range(1, 11) if hidden in [i for i in popular if i not in rest][:k])
+    rows = sorted(map(tuple, plans.recommendation_backtest(spark, sf001).collect()))
+    assert rows == [(k, cases, hits[k], pytest.approx(hits[k] / cases), popular_hits[k]) for k in range(1, 11)] and hits[1]
+    assert {tuple(r)[1:] for r in plans.recommendation_backtest(spark, sf001, "2030-01-01T00:00:00Z").collect()} == {(0, 0, None, 0)}
+
+
 def test_one_mining_run_feeds_all_uses(spark, sf001):
     rules = plans.readable_rules(spark, sf001)
     for use in (plans.rule_containment_matches, plans.shopper_recommendations, plans.top_rules_by_support):
