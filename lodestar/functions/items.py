@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What ``\\s`` means to Spark, which a non-breaking space isn't part of.
+_BLANKS = re.compile(r"[ \t\n\x0b\f\r]+")
+
 
 def normalized_item(item: Column | str) -> Column:
     """Trim, collapse inner white-space runs to one space and lower-case; accents stay."""
@@ -25,7 +30,7 @@ def normalize_products(products: list[str]) -> list[str]:
     for p in products:
         if p is None:
             continue
-        k = " ".join(p.split()).lower()
+        k = _BLANKS.sub(" ", p).strip(" ").lower()
         if k and k not in out:
             out.append(k)
     return out

@@ -18,11 +18,12 @@ a month or day that no training flight has, before the model sees the flight.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import or_
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Binarizer, Bucketizer, RFormula
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -124,6 +125,23 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return out.select("flight_id", "delayed", p[0].alias("P0"), p[1].alias("P1"), F.col("prediction"))
 
 
+def fit_classifiers(train: DataFrame, seed: int = 7) -> dict:
+    """A logistic regression, a random forest and boosted trees on one table of features, fitted side by side."""
+    columns = {"featuresCol": "features", "labelCol": "label"}
+    kinds = {
+        "logistic_regression": LogisticRegression(regParam=0.0, maxIter=100, **columns),
+        "random_forest": RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed, **columns),
+        "boosted_trees": GBTClassifier(maxIter=20, maxDepth=4, seed=seed, **columns),
+    }
+    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+        return dict(zip(kinds, pool.map(lambda kind: kind.fit(train), kinds.values())))
+
+
+def delay_probability(model, features: DataFrame) -> DataFrame:
+    """(label, P1) from a fitted classifier."""
+    return model.transform(features).select("label", vector_to_array(F.col("probability"))[1].alias("P1"))
+
+
 def feature_names(frame: DataFrame, col: str = "features") -> list[str]:
     """Names of a vector column's slots from its ML attribute metadata, in slot order."""
     attrs = frame.schema[col].metadata.get("ml_attr", {}).get("attrs", {})

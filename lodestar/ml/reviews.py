@@ -50,11 +50,15 @@ def text_pipeline(reg_param: float = 0.0, max_iter: int = 100) -> Pipeline:
     ])
 
 
+def probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The rows with P1 (probability of pos) and prediction."""
+    p1 = vector_to_array(F.col("probability"))[1]
+    return model.transform(rows).select(*rows.columns, p1.alias("P1"), F.when(p1 > 0.5, 1.0).otherwise(0.0).alias("prediction"))
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """row_id, label, P1 (probability of pos) and prediction."""
-    out = model.transform(rows)
-    p1 = vector_to_array(F.col("probability"))[1]
-    return out.select("row_id", "label", p1.alias("P1"), F.when(p1 > 0.5, 1.0).otherwise(0.0).alias("prediction"))
+    return probability(model, rows).select("row_id", "label", "P1", "prediction")
 
 
 def token_counts(tokenized: DataFrame) -> DataFrame:

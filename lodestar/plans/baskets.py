@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.arrays import itemset_label
+from lodestar.functions.dates import utc_month
 from lodestar.operators import baskets as B
 from lodestar.operators import graphs as G
 from lodestar.operators import mining as M
@@ -201,7 +202,7 @@ def nonredundant_rules(spark: SparkSession, folder: str, rules: DataFrame | None
 
 def rule_trend_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Each co-purchase rule in every month of the till log, months in which it never occurs included."""
-    baskets = materialize(spark, B.timed_baskets(lines(spark, folder)).select("trx_id", "items", B.utc_month("first_scan").alias("month")), "dated_baskets")
+    baskets = materialize(spark, B.timed_baskets(lines(spark, folder)).select("trx_id", "items", utc_month("first_scan").alias("month")), "dated_baskets")
     return R.monthly_measures(baskets, co_purchase_rules(spark, folder, baskets=baskets))
 
 

@@ -9,16 +9,15 @@ root and reloaded for scoring, as a scoring service restarted later would do.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.ml import flights as FL
-from lodestar.ml.evaluation import auc_table, banded_summary, decile_breaks
+from lodestar.ml.evaluation import auc_table, banded_summary, decile_breaks, exact_auc
 from lodestar.ml.persistence import load_fitted, save_pipeline
 from lodestar.operators.partitions import apply_partitions
 from lodestar.operators.positions import bind_columns, number_rows
-from lodestar.operators.stages import load_stage, save_stage
 from lodestar.operators.tables import DECILES, approx_quantiles, exact_quantiles
 from lodestar.session import materialize, work_folder
 from lodestar.sources.tables import read_table
@@ -128,10 +127,12 @@ def flight_delay_minutes_by_origin(spark: SparkSession, folder: str) -> DataFram
     )
 
 
-def flight_feature_prep(spark: SparkSession, folder: str) -> DataFrame:
-    """The model's stored preparation query, saved, reloaded and replayed on the flights."""
-    path = save_stage(FL.prep_stage(), work_folder(spark, "flight_prep_stage"))
-    prepared = load_stage(path).transform(FL.distinct_flights(flights(spark, folder)))
+def flight_feature_prep(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """The delay model's stored preparation query, taken from the saved model and replayed on the flights.
+
+    ``model`` is the folder of a saved delay model; without it, one is fitted and saved first."""
+    model = model or fit_delay_model(spark, split_rows(spark, folder))
+    prepared = load_fitted(spark, model).stages[0].transform(FL.distinct_flights(flights(spark, folder)))
     return prepared.select("flight_id", "dep_delay", "sched_dep_time", "month", "day", "distance")
 
 
@@ -148,29 +149,51 @@ def split_rows(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> Data
     return usable_rows
 
 
-def fit_delay_model(spark: SparkSession, rows: DataFrame) -> str:
-    """Fit the five stages on the training flights of ``rows``, save the model and return its
-    folder. The unfitted pipeline is saved beside it."""
+def fit_delay_model(spark: SparkSession, rows: DataFrame, root: str | None = None) -> str:
+    """Fit the five stages on the training flights of ``rows``, save the model under ``root`` and
+    return its folder. The unfitted pipeline is saved beside it."""
     pipeline = FL.delay_pipeline()
-    root = work_folder(spark, "delay_model")
+    root = root or work_folder(spark, "delay_model")
     save_pipeline(pipeline, f"{root}/pipeline")
     save_pipeline(pipeline.fit(rows.where(F.col("split") == "training")), f"{root}/model")
     return f"{root}/model"
 
 
-def flight_delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def flight_delay_classifier(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Testing flights scored by the reloaded delay model: delayed, P0, P1, prediction.
 
-    ``flight_test_auc`` reports the AUC of these scores.
+    ``root`` (by default a new folder) then holds the model, the scores and, in ``test_auc``, their AUC.
     """
+    root = root or work_folder(spark, "delay_model")
     rows = split_rows(spark, folder)
-    model = load_fitted(spark, fit_delay_model(spark, rows))
-    return FL.score(model, rows.where(F.col("split") == "testing"))
+    model = load_fitted(spark, fit_delay_model(spark, rows, root))
+    FL.score(model, rows.where(F.col("split") == "testing")).write.mode("overwrite").parquet(f"{root}/test_scores")
+    scored = spark.read.parquet(f"{root}/test_scores")
+    auc_table(spark, scored, "P1", "delayed", ("test_rows", "delayed_rows")).write.mode("overwrite").parquet(f"{root}/test_auc")
+    return scored
 
 
 def flight_test_auc(spark: SparkSession, folder: str) -> DataFrame:
-    scored = flight_delay_classifier(spark, folder)
-    return auc_table(spark, scored, "P1", "delayed", ("test_rows", "delayed_rows"))
+    root = work_folder(spark, "delay_model")
+    flight_delay_classifier(spark, folder, root)
+    return spark.read.parquet(f"{root}/test_auc")
+
+
+def flight_model_comparison(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Three delay classifiers fitted on the same training flights, with the AUC of each on the same
+    testing flights. The best one is saved under ``root`` as a pipeline that takes raw flights."""
+    root = root or work_folder(spark, "delay_models")
+    rows = split_rows(spark, folder)
+    train, test = (rows.where(F.col("split") == side) for side in ("training", "testing"))
+    preparation = Pipeline(stages=FL.delay_pipeline().getStages()[:-1]).fit(train)
+    train, test = (materialize(spark, preparation.transform(part).select("features", "label"), "delay_features") for part in (train, test))
+    models = FL.fit_classifiers(train)
+    aucs = {name: exact_auc(FL.delay_probability(model, test), "P1", "label") for name, model in sorted(models.items())}
+    best = max(aucs, key=aucs.get)
+    save_pipeline(PipelineModel(stages=[*preparation.stages, models[best]]), f"{root}/best_model")
+    n, delayed = test.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    return spark.createDataFrame([(name, n, int(delayed), auc, name == best) for name, auc in aucs.items()],
+                                 "model string, test_rows bigint, delayed_rows bigint, auc double, is_best boolean")
 
 
 def flight_model_reload_scores(spark: SparkSession, folder: str) -> DataFrame:

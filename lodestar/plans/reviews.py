@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from lodestar.ml import reviews as RV
 from lodestar.ml.evaluation import auc_table, calibration_table
+from lodestar.ml.persistence import load_fitted, save_pipeline
 from lodestar.operators.tables import keyed_split_label
-from lodestar.session import materialize, work_folder
+from lodestar.session import is_written, materialize, work_folder
 from lodestar.sources.csv import read_review_export
 from lodestar.sources.tables import read_table
+from lodestar.streaming.scoring import score_unlabelled
 
 TUNING_SEED = 2024
 TUNING_PARALLELISM = 4
@@ -36,14 +38,6 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return RV.clean_reviews(raw_reviews(spark, folder))
 
 
-def review_csv_cleaning(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned reviews, also written as separate train and test tables."""
-    clean = cleaned(spark, folder)
-    root = work_folder(spark, "reviews_clean")
-    clean.write.mode("overwrite").partitionBy("type").parquet(root)
-    return spark.read.parquet(root).select("row_id", "type", "review", "label")
-
-
 def clean_review_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a review CSV export (header, quoted multi-line text, ISO-8859-1), clean it and
     write the train and test tables; returns the cleaned rows.
@@ -112,7 +106,9 @@ def _term_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 
 
 def review_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    return _term_tables(spark, folder)[1]
+    """Terms of the training reviews; test reviews are not tokenized for it."""
+    train = cleaned(spark, folder).where(F.col("type") == "train")
+    return materialize(spark, RV.vocabulary(RV.token_counts(RV.with_tokens(train)), train.count()), "review_vocabulary")
 
 
 def review_term_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,23 +127,45 @@ def review_tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
 # ---- the sentiment model ---------------------------------------------------------------
 
 def train_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Cleaned training and test reviews, spread evenly: fitting passes over them many times."""
-    return RV.split_by_type(cleaned(spark, folder).repartition("row_id"))
+    """Cleaned training and test reviews, spread evenly and written once: fitting passes over them many times."""
+    return RV.split_by_type(materialize(spark, cleaned(spark, folder).repartition("row_id"), "cleaned_reviews"))
 
 
-def fitted_model(spark: SparkSession, folder: str):
-    """The untuned TF-IDF logistic model fitted on all training reviews that the folder holds now."""
-    train, _ = train_test(spark, folder)
-    return RV.text_pipeline().fit(train)
+def saved_model(spark: SparkSession, folder: str, root: str, train: DataFrame | None = None) -> PipelineModel:
+    """The untuned TF-IDF logistic model under ``root``, loaded in a new session. If there is none yet, it
+    is fitted on all training reviews that the folder holds now and saved there."""
+    path = f"{root}/model"
+    if not is_written(spark, f"{path}/metadata"):
+        save_pipeline(RV.text_pipeline().fit(train_test(spark, folder)[0] if train is None else train), path)
+    return load_fitted(spark.newSession(), path)
 
 
-def review_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    _, test = train_test(spark, folder)
-    return RV.score(fitted_model(spark, folder), test)
+def review_sentiment_classifier(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Test reviews scored by the sentiment model.
+
+    ``root`` (by default a new folder) then holds the model, the scores and, in ``test_auc``, their AUC."""
+    root = root or work_folder(spark, "sentiment_model")
+    train, test = train_test(spark, folder)
+    RV.score(saved_model(spark, folder, root, train), test).write.mode("overwrite").parquet(f"{root}/test_scores")
+    scored = spark.read.parquet(f"{root}/test_scores")
+    auc_table(spark, scored, "P1", "label", ("test_rows", "positives")).write.mode("overwrite").parquet(f"{root}/test_auc")
+    return scored
 
 
 def review_test_auc(spark: SparkSession, folder: str) -> DataFrame:
-    return auc_table(spark, review_sentiment_classifier(spark, folder), "P1", "label", ("test_rows", "positives"))
+    root = work_folder(spark, "sentiment_model")
+    review_sentiment_classifier(spark, folder, root)
+    return spark.read.parquet(f"{root}/test_auc")
+
+
+def unlabelled_review_scores(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Unlabelled reviews scored as they arrive with the saved sentiment model.
+
+    ``root`` holds the model, the scores and the list of files read. A later call with the same
+    ``root``, in any process, loads the model as it is and scores only reviews in new files."""
+    root = root or work_folder(spark, "unlabelled_reviews")
+    model = saved_model(spark, folder, root)
+    return score_unlabelled(spark, folder, model, f"{root}/scores", f"{root}/checkpoint", file_pattern="movie_reviews*.parquet")
 
 
 def review_score_calibration(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +179,7 @@ def review_model_terms(spark: SparkSession, folder: str) -> DataFrame:
     The two numberings are one global ordering each over at most the vocabulary size
     (262,144 terms), the bound of the fitted model itself.
     """
-    terms = RV.model_terms(spark, fitted_model(spark, folder))
+    terms = RV.model_terms(spark, saved_model(spark, folder, work_folder(spark, "sentiment_model")))
     pos = Window.orderBy(F.desc("coefficient"), F.asc("term"))
     neg = Window.orderBy(F.asc("coefficient"), F.asc("term"))
     return terms.select(
@@ -170,7 +188,7 @@ def review_model_terms(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def tune(spark: SparkSession, folder: str, seed: int = TUNING_SEED, parallelism: int = TUNING_PARALLELISM,
+def tune(spark: SparkSession, train: DataFrame, seed: int = TUNING_SEED, parallelism: int = TUNING_PARALLELISM,
          grid: list[float] | None = None) -> tuple[list[tuple[float, float]], float]:
     """Validation AUC of each ridge penalty, and the best penalty.
 
@@ -180,7 +198,6 @@ def tune(spark: SparkSession, folder: str, seed: int = TUNING_SEED, parallelism:
     per grid point, in ``parallelism`` threads that submit Spark jobs side by side.
     """
     values = grid or RV.GRID
-    train, _ = train_test(spark, folder)
     side = keyed_split_label("row_id", {"fit": 0.75, "validation": 0.25}, seed)
     parts = train.withColumn("part", side)
     features = Pipeline(stages=[
@@ -206,22 +223,22 @@ def tune(spark: SparkSession, folder: str, seed: int = TUNING_SEED, parallelism:
     return results, best
 
 
-def tuned_model(spark: SparkSession, folder: str) -> tuple[list[tuple[float, float]], float, str]:
+def tuned_model(spark: SparkSession, folder: str, root: str | None = None) -> tuple[list[tuple[float, float]], float, str]:
     """Tune the penalty, refit the winner on all training reviews and save it.
 
     Returns the validation AUC per grid point, the winning penalty and the folder of the
     refitted model.
     """
-    results, best = tune(spark, folder)
     train, _ = train_test(spark, folder)
-    path = work_folder(spark, "review_tuned_model")
-    RV.text_pipeline(reg_param=best).fit(train).write().overwrite().save(path)
-    return results, best, path
+    results, best = tune(spark, train)
+    path = f"{root or work_folder(spark, 'review_tuned_model')}/model"
+    return results, best, save_pipeline(RV.text_pipeline(reg_param=best).fit(train), path)
 
 
-def review_grid_tuning(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation AUC per ridge penalty; ``is_best`` marks the winner."""
-    results, best = tune(spark, folder)
+def review_grid_tuning(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Validation AUC per ridge penalty; ``is_best`` marks the winner, which is refitted on all
+    training reviews and saved."""
+    results, best, _ = tuned_model(spark, folder, root)
     rows = [(reg, auc, reg == best) for reg, auc in results]
     return spark.createDataFrame(rows, "reg_param double, validation_auc double, is_best boolean")
 

@@ -52,6 +52,12 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a completed write (its _SUCCESS marker)."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    return hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop.Path(f"{path}/_SUCCESS"))
+
+
 def drop_unused_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps, which it does once the driver's memory is cleaned up."""
     gc.collect()

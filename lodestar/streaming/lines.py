@@ -1,7 +1,7 @@
 """A de-duplicated store of till lines, kept by a Structured Streaming query.
 
 The till log is read as a file stream. Copies of a line are exact, so they share its
-ingested_at. The store is partitioned by ingestion day, and a batch is compared only with
+ingested_at. The store is partitioned by UTC ingestion day, and a batch is compared only with
 the days it touches. No line is ever too late: files may arrive in any order.
 
 Each micro-batch is written by ``foreachBatch`` into its own ``batch_id=<n>`` folder
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.functions.dates import utc_day
 from lodestar.operators.baskets import keyed_lines
 from lodestar.sources.tables import SCHEMAS
 
@@ -38,10 +39,10 @@ def run_line_store(spark: SparkSession, source: str, store: str, checkpoint: str
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         keys = ["trx_id", "line_no"]
-        fresh = batch.dropDuplicates(keys).withColumn("day", F.to_date("ingested_at"))
+        fresh = batch.dropDuplicates(keys).withColumn("day", utc_day("ingested_at"))
         if batch_id:
             session = batch.sparkSession
-            days = [r["day"] for r in batch.select(F.to_date("ingested_at").alias("day")).distinct().collect()]
+            days = [r["day"] for r in batch.select(utc_day("ingested_at").alias("day")).distinct().collect()]
             kept = session.read.schema(f"{_STORED}, batch_id bigint, day date").parquet(root)
             kept = kept.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)).select(*keys)
             fresh = fresh.join(kept, keys, "left_anti")

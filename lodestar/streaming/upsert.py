@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.items import item_key
+from lodestar.session import is_written
 
 FIELDS = ["trx_id", "items", "line_nos", "first_scan", "last_scan", "last_ingested"]
 
@@ -92,20 +93,12 @@ def contents(lines: DataFrame, days: int) -> list[str]:
 
 def progress(spark: SparkSession, root: str) -> tuple[int, set[str]]:
     """Steps published under ``root`` so far, and the contents of the ranges merged by them."""
-    if not _exists(spark, f"{root}/_progress"):
+    if not is_written(spark, f"{root}/_progress"):
         return 0, set()
     rows = [r[0].split(" ") for r in spark.read.text(f"{root}/_progress").collect()]
     return max(int(r[0]) for r in rows), {r[1] for r in rows}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a completed write (its _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
-
-
 def stage_batch(spark: SparkSession, batch: DataFrame, root: str, k: int) -> None:
     """Merge batch ``k`` with the rows of the days it touches; write them to its stage."""
     index_path, table_path = f"{root}/index", f"{root}/table"
@@ -150,7 +143,7 @@ def merge_all(spark: SparkSession, lines: DataFrame, root: str, days: int = 30)
     """Merge each range of ``lines`` that isn't in the table under ``root`` yet, or has changed
     since; return the final table. Merging lines again changes nothing."""
     step, merged = progress(spark, root)
-    if _exists(spark, f"{root}/stage/{step + 1}"):
+    if is_written(spark, f"{root}/stage/{step + 1}"):
         # An earlier run stopped before it published this step.
         step += 1
         publish_batch(spark, root, step)

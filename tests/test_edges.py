@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from lodestar.functions import item_key, prefix_category, right_closed_band, strip_non_ascii, whitespace_tokens
+from lodestar.functions.items import normalize_products
 from lodestar.ml.persistence import load_fitted, save_pipeline
 from lodestar.ml.flights import delay_pipeline
 from lodestar.operators import baskets as B
@@ -38,6 +39,12 @@ def test_item_key_spellings(spark):
     assert keys == ["semi skimmed milk", "semi skimmed milk", None, None, None, "crème fraîche"]
 
 
+def test_product_parameters_are_spelled_like_items(spark):
+    names = [" Semi  Skimmed MILK ", "a\u00a0b", "c\u2003 d", "e\x0b\tf", "\u00a0"]
+    keys = [r[0] for r in spark.createDataFrame([(n,) for n in names], "item string").select(item_key("item")).collect()]
+    assert normalize_products(names) == keys
+
+
 def test_baskets_keep_empty_receipts_and_collapse_repeats(spark):
     df = lines_frame(spark, [(1, 1, "Bread", 0), (1, 2, "bread ", 0), (1, 2, "bread ", 0), (1, 3, "Milk", 0),
                              (2, 1, None, 0), (2, 2, " ", 0)])
