@@ -29,7 +29,7 @@ SEQUENCE_TOKENS = 2048
 # The token that ends each document.
 END = 0
 # Encoded words that a worker gathers before it forgets those not used since the last time.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 500_000
 # Pieces are numbered in stretches of up to 2**20 rows, so that a common length is spread over tasks.
 STRETCH_BITS = 20
 # Room for the number of a piece among those of its length, in a key that starts with the length.
@@ -56,6 +56,7 @@ class WordEncoder:
         # Parts come in lower case and already split.
         self.parts_tokenizer.normalizer = Sequence([])
         self.parts_tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.merge = self.tokenizer.model.tokenize
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
@@ -82,6 +83,11 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         plain = {word: _word_parts(word.lower()) for word in words if _plain_word(word)}
         parts = [part for part in set().union(*plain.values()) if part not in self.parts]
+        # Printable ASCII stands for itself in the vocabulary and can go straight to the merges.
+        for part in filter(str.isascii, parts):
+            ids = [token.id for token in self.merge(part)]
+            self.parts[part] = struct.pack(f"<{len(ids)}I", *ids)
+        parts = [part for part in parts if not part.isascii()]
         self.parts.update(zip(parts, _packed(self.parts_tokenizer, parts)))
         for word, split in plain.items():
             self.known[word] = b"".join(map(self.parts.__getitem__, split))
