@@ -47,7 +47,8 @@ def add_columns(df: DataFrame, fields: str, make: Callable[[pa.RecordBatch], lis
     schema = T.StructType([*source.schema.fields, *added.fields])
     kinds = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64(), "int": pa.int32(),
              "double": pa.float64(), "boolean": pa.bool_(),
-             "array<bigint>": pa.list_(pa.int64()), "array<binary>": pa.list_(pa.binary())}
+             "array<bigint>": pa.list_(pa.int64()), "array<binary>": pa.list_(pa.binary()),
+             "array<double>": pa.list_(pa.float64())}
     types = [kinds.get(f.dataType.simpleString()) for f in added.fields]
 
     def run(batches):

@@ -1,19 +1,27 @@
-"""Toxicity from clauses, matched by a weighted grammar of small finite-state machines.
+"""Toxicity from clauses, matched by a weighted grammar of small finite-state transducers.
 
-Word lists tag the words of a clause as insult, threat, target, negation or reported speech.
-Machines over those tags are run together from left to right: one notes whether a harmful
-word was denied, one whether it was quoted, one whether somebody is addressed. A clause with
-a harmful word thus ends in one pattern, and a text is scored by its counts of patterns. The
-weights of the patterns are fitted on labelled texts, starting from set values.
+Each transducer handles one thing: one marks harmful words that are denied, one gathers the harm
+of a clause, one notes whether somebody is addressed, one whether somebody else's words are
+reported. They are composed into a single table, which turns the words of a clause into one
+pattern with a weight. A harmful word counts by the worst clause it stands in, and a text is
+scored by its harmful words and its length.
+
+How harmful a word is comes from labelled texts, in any language: words and beginnings of words
+are weighed by how much more often toxic texts hold them, less what chance may explain. Short
+lists of known insults and threats stand in until labels say more.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import product
 
-import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,116 +50,256 @@ TARGETS = """
 NEGATIONS = "not no never isn't aren't wasn't don't doesn't won't neither nor without ne pas jamais nicht kein keine nie nunca jamás".split()
 REPORTS = "said says say told called wrote quoted claimed reported alleged accused dit écrit appelé sagte schrieb nannte dijo escribió llamó".split()
 
-# Pattern: set weight before any label is seen. A pattern is the harm with its circumstances.
-PATTERNS = {
-    f"{harm}{target}{how}": weight * (1.3 if target else 1.0) * scale
-    for harm, weight in (("insult", 3.5), ("threat", 1.5))
-    for target in ("", " at a target")
-    for how, scale in (("", 1.0), (", denied", 0.3), (", reported", 0.5), (", denied and reported", 0.2))
-}
-START_BIAS = -3.0
-_NUMBER = {pattern: i for i, pattern in enumerate(PATTERNS)}
-_TAGS = {w: tag for tag, words in (("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS), ("threat", THREATS), ("insult", INSULTS)) for w in words}
-_WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?")
-_CLAUSE_END = re.compile(r"[.!?;:,\n]")
+# What harmful words weigh before any label is seen.
+INSULT_WEIGHT, THREAT_WEIGHT = 3.0, 1.5
+# What the circumstances of a clause make of its harmful words.
+AIMED, DENIED, REPORTED = 1.3, 0.3, 0.5
 # A denial reaches over this many words.
 DENIAL_REACH = 4
+# Beginnings of words that are weighed like words: those of this many letters.
+BEGINNINGS = range(4, 9)
+# Words are learned if this many toxic texts hold them and if, even this many standard errors lower,
+# they are e times as common in toxic texts.
+LEAST_TEXTS, STANDARD_ERRORS, LEAST_WEIGHT = 4, 2.5, 1.0
+# The harmful words that say most about a text.
+WORST_WORDS = 6
+# Weights of the worst words, of all harmful words and of the length, and the bias, before labels are seen.
+START_WEIGHTS = (2.0, 2.0, 0.0, -5.0)
+_TAGS = {w: tag for tag, words in (("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS), ("threat", THREATS), ("insult", INSULTS)) for w in words}
+_WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?")
+_WORD_OR_END = re.compile(_WORD.pattern + r"|[.!?;:,\n]")
+_ENDS = frozenset(".!?;:,\n")
+TAGS = ("other", "target", "negation", "report", "insult", "threat", "end")
+# Words whose weight a worker remembers.
+REMEMBERED_WORDS = 500_000
+
+
+class Transducer:
+    """A finite-state machine that reads one symbol and writes one at a time.
+
+    ``step`` gives the next state and the output for a state and a symbol. It is asked once for
+    every state that can be reached; after that the machine is the table ``moves``."""
+
+    def __init__(self, start, symbols: Iterable, step: Callable):
+        self.start, self.symbols, self.moves = start, tuple(symbols), {}
+        waiting = [start]
+        while waiting:
+            state = waiting.pop()
+            for symbol in self.symbols:
+                if (state, symbol) not in self.moves:
+                    self.moves[state, symbol] = after, _ = step(state, symbol)
+                    waiting.append(after)
+        self.outputs = {output for _, output in self.moves.values()}
+
+    def then(self, make: Callable[[Iterable], Transducer]) -> Transducer:
+        """This machine and one that reads what it writes, as one machine."""
+        second = make(self.outputs)
+
+        def step(state, symbol):
+            first_state, between = self.moves[state[0], symbol]
+            second_state, output = second.moves[state[1], between]
+            return (first_state, second_state), output
+
+        return Transducer((self.start, second.start), self.symbols, step)
+
+
+def denials(symbols: Iterable) -> Transducer:
+    """Marks harmful words shortly after a negation: (kind, denied)."""
+    def step(reach, symbol):
+        if symbol in ("insult", "threat"):
+            return max(0, reach - 1), (symbol, reach > 0)
+        return (0 if symbol == "end" else DENIAL_REACH if symbol == "negation" else max(0, reach - 1)), symbol
+
+    return Transducer(0, symbols, step)
+
+
+def harms(symbols: Iterable) -> Transducer:
+    """Gathers the harmful words of a clause and writes (kind, denied) at its end. An insult
+    outdoes a threat, and one harmful word that isn't denied is enough."""
+    def step(held, symbol):
+        if isinstance(symbol, tuple):
+            kinds = {symbol[0], held[0] if held else symbol[0]}
+            return ("insult" if "insult" in kinds else "threat", symbol[1] and (not held or held[1])), "other"
+        return (None, held or "end") if symbol == "end" else (held, symbol)
+
+    return Transducer(None, symbols, step)
+
+
+def noted(word: str) -> Callable[[Iterable], Transducer]:
+    """Adds to a clause's harm whether the clause has a word of one kind."""
+    def make(symbols: Iterable) -> Transducer:
+        def step(seen, symbol):
+            if isinstance(symbol, tuple):
+                return False, (*symbol, seen)
+            return (symbol != "end" and (seen or symbol == word)), symbol
+
+        return Transducer(False, symbols, step)
+
+    return make
 
 
 @lru_cache(1)
-def _harmful() -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for word in {*INSULTS, *THREATS}:
-        automaton.add_word(word, len(word))
-    automaton.make_automaton()
-    return automaton
+def grammar() -> Transducer:
+    """Tags of words in, and at the end of a harmful clause (kind, denied, at a target, reported) out."""
+    return denials(TAGS).then(harms).then(noted("target")).then(noted("report"))
 
 
-def match_clause(clause: str) -> str | None:
-    """The pattern a lower-case clause ends in, None without a harmful word."""
-    harm = denial = denied = reported = target = None
-    for word in _WORD.findall(clause):
-        tag = _TAGS.get(word.replace("’", "'"))
-        denial = DENIAL_REACH if tag == "negation" else denial - 1 if denial else None
-        target = target or tag == "target"
-        reported = reported or tag == "report"
-        if tag in ("insult", "threat"):
-            if harm != "insult":
-                harm = tag
-            # One harmful word that isn't denied is enough.
-            denied = bool(denial) if denied is None else denied and bool(denial)
-    if harm is None:
-        return None
+def pattern_name(kind: str, denied: bool, aimed: bool, reported: bool) -> str:
     how = ", denied and reported" if denied and reported else ", denied" if denied else ", reported" if reported else ""
-    return f"{harm}{' at a target' if target else ''}{how}"
+    return f"{kind}{' at a target' if aimed else ''}{how}"
+
+
+class Lexicon:
+    """Weights of harmful words: those learned, and the known lists where nothing was learned."""
+
+    def __init__(self, learned: dict[str, float]):
+        self.learned, self.weights = learned, {}
+
+    def weigh(self, word: str) -> float:
+        weight = self.weights.get(word)
+        if weight is None:
+            found = [self.learned[part] for part in parts_of(word) if part in self.learned]
+            known = {"insult": INSULT_WEIGHT, "threat": THREAT_WEIGHT}.get(_TAGS.get(word), 0.0)
+            # A listed word that labelled texts use harmlessly is learned with no weight.
+            weight = max(found) if found and (found[0] or not known) else 0.0 if found else known
+            if len(self.weights) > REMEMBERED_WORDS:
+                self.weights = {}
+            self.weights[word] = weight
+        return weight
+
+    def read(self, text: str) -> tuple[dict[str, int], dict[str, float], int]:
+        """Patterns of the harmful clauses of a whole text with their number, the weight of each harmful
+        word in its worst clause, and the number of different words."""
+        lower = text.lower()
+        words = {w: self.weigh(w) for w in set(_WORD.findall(lower))}
+        patterns, worst = {}, {}
+        if not any(words.values()):
+            return patterns, worst, len(words)
+        moves, state, clause = grammar().moves, grammar().start, {}
+        for token in (*_WORD_OR_END.findall(lower), "."):
+            if token in _ENDS:
+                state, harm = moves[state, "end"]
+                if clause:
+                    name = pattern_name(*harm)
+                    patterns[name] = patterns.get(name, 0) + 1
+                    scale = (DENIED if harm[1] else 1) * (AIMED if harm[2] else 1) * (REPORTED if harm[3] else 1)
+                    for word, weight in clause.items():
+                        worst[word] = max(worst.get(word, 0.0), weight * scale)
+                    clause = {}
+                continue
+            tag = _TAGS.get(token.replace("’", "'"), "other")
+            if words[token]:
+                tag, clause[token] = "threat" if tag == "threat" else "insult", words[token]
+            elif tag in ("insult", "threat"):
+                tag = "other"
+            state, _ = moves[state, tag]
+        return patterns, worst, len(words)
+
+    def features(self, worst: dict[str, float], words: int) -> list[float]:
+        weights = sorted(worst.values(), reverse=True)
+        return [math.log1p(sum(weights[:WORST_WORDS])), math.log1p(sum(weights)), math.log1p(words), 1.0]
+
+
+def parts_of(word: str) -> list[str]:
+    """The word itself, marked as whole, and its beginnings."""
+    return [word + "$", *(word[:n] for n in BEGINNINGS if n < len(word))]
+
+
+@lru_cache(1)
+def _known_words() -> Lexicon:
+    return Lexicon({})
+
+
+def match_clause(clause: str) -> str | None:
+    """The pattern of a lower-case clause by the known words, None without a harmful one."""
+    return next(iter(_known_words().read(clause)[0]), None)
 
 
 def match_patterns(text: str) -> dict[str, int]:
-    """How many clauses of a whole text end in each pattern. Only clauses around a harmful
-    word are read closely."""
-    lower, counts, done = text.lower(), {}, 0
-    for last, size in _harmful().iter(lower):
-        if last < done or (last + 1 < len(lower) and lower[last + 1].isalpha()) or (last >= size and lower[last - size].isalpha()):
-            continue
-        start = last
-        while start > done and not _CLAUSE_END.match(lower, start - 1):
-            start -= 1
-        end = _CLAUSE_END.search(lower, last)
-        done = end.start() if end else len(lower)
-        if pattern := match_clause(lower[start:done]):
-            counts[pattern] = counts.get(pattern, 0) + 1
-    return counts
-
-
-def _features(counts: dict[str, int]) -> np.ndarray:
-    row = np.zeros(len(PATTERNS))
-    for pattern, n in counts.items():
-        row[_NUMBER[pattern]] = np.log2(1 + n)
-    return row
-
-
-def fit_weights(rows: np.ndarray, toxic: np.ndarray, pull: float = 1.0, steps: int = 25) -> tuple[np.ndarray, float]:
-    """Logistic regression by Newton steps, drawn to the set weights where labels say little.
-    Without rows the set weights are returned."""
-    start = np.array([*PATTERNS.values(), START_BIAS])
-    if not len(rows):
-        return start[:-1], start[-1]
-    x, weights = np.column_stack([rows, np.ones(len(rows))]), start.copy()
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - toxic) + pull * (weights - start)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + pull * np.eye(len(start)), slope)
-        weights -= np.clip(step, -2, 2)
-    return weights[:-1], weights[-1]
-
-
-def learn_weights(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> tuple[np.ndarray, float]:
-    """Fit the pattern weights on at most ``sample_rows`` labelled documents, those whose ids
-    hash lowest. Rows without a label, and labels without a document, teach nothing."""
+    """How many clauses of a whole text have each pattern, by the known words."""
+    return _known_words().read(text)[0]
+
+
+def fit_weights(rows: np.ndarray, toxic: np.ndarray, pull: float = 1.0, steps: int = 40) -> np.ndarray:
+    """Logistic regression by Newton steps, drawn to the start weights where labels say little.
+    Without rows the start weights are returned."""
+    start = np.array(START_WEIGHTS)
+    weights = start.copy()
+    for _ in range(steps if len(rows) else 0):
+        p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+        slope = rows.T @ (p - toxic) + pull * (weights - start)
+        weights -= np.clip(np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + pull * np.eye(len(start)), slope), -2, 2)
+    return weights
+
+
+def learn_words(texts: DataFrame) -> dict[str, float]:
+    """Weights of words and beginnings of words from labelled ``texts`` (text, toxic)."""
+    def count(batches):
+        held = Counter()
+
+        def sums():
+            keys, n = list(held), list(held.values())
+            return pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.bool_()),
+                                               pa.array(n, pa.int64())], ["part", "toxic", "n"])
+
+        for batch in batches:
+            for text, toxic in zip(texts_of(batch), batch.column(batch.schema.get_field_index("toxic")).to_pylist()):
+                held.update(product({"", *(p for w in set(_WORD.findall(text.lower())) for p in parts_of(w))}, [toxic > 0]))
+                if len(held) > 500_000:
+                    yield sums()
+                    held.clear()
+        yield sums()
+
+    # The empty part is in every text, so its counts are those of the texts.
+    toxic, clean = (F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0)) for label in (True, False))
+    counts = texts.select("text", "toxic").mapInArrow(count, "part string, toxic boolean, n bigint").groupBy("part").agg(
+        toxic.alias("toxic"), clean.alias("clean"))
+    total = counts.where("part = ''").select(F.struct("toxic", "clean")).scalar()
+    rate = lambda n, whole: (F.col(n) + 0.5) / (whole + 1)
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
+    weight = F.log(rate("toxic", total["toxic"]) / rate("clean", total["clean"])) - STANDARD_ERRORS * error
+    weighed = counts.where("part <> ''").select("part", "toxic", "clean", weight.alias("weight"))
+    harmful = (F.col("toxic") >= LEAST_TEXTS) & (F.col("weight") > LEAST_WEIGHT)
+    listed = [w + "$" for w in (*INSULTS, *THREATS)]
+    harmless = F.col("part").isin(listed) & (F.col("clean") >= 5 * LEAST_TEXTS) & ~harmful
+    # At most a few thousand rows, as the sample of texts is bounded.
+    return {r["part"]: r["weight"] for r in weighed.select("part", F.when(harmful, F.col("weight")).when(harmless, 0.0).alias("weight")).where(
+        "weight IS NOT NULL").collect()}
+
+
+def learn_weights(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> tuple[dict[str, float], np.ndarray]:
+    """Learn harmful words and how to score texts from at most ``sample_rows`` labelled documents, those
+    whose ids hash lowest. Rows without a label, and labels without a document, teach nothing."""
     sample = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    counted = add_columns(texts, "patterns string", lambda batch: [[
-        ",".join(f"{_NUMBER[p]}:{n}" for p, n in match_patterns(t).items()) for t in texts_of(batch)]])
-    names, rows, toxic = list(PATTERNS), [], []
-    # One row for each combination of counts, so that the collected table is small.
-    for patterns, label, n in counted.groupBy("patterns", "toxic").count().orderBy("patterns", "toxic").collect():
-        counts = {names[int(k)]: int(v) for k, v in (x.split(":") for x in patterns.split(",") if x)}
-        rows += [_features(counts)] * n
-        toxic += [float(label > 0)] * n
-    return fit_weights(np.array(rows), np.array(toxic))
-
-
-def score(docs: DataFrame, weights: tuple[np.ndarray, float]) -> DataFrame:
-    """Add ``patterns``, the clause counts as text, and ``score``, from 0 to 1. A text without
-    a harmful clause, empty or null, gets the score of the bias alone."""
-    factors, bias = weights
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
+    learned = learn_words(texts)
+    read = add_columns(texts, "features array<double>", lambda batch: [_features(learned, texts_of(batch))]).select("features", "toxic")
+    rows = read.collect()
+    return learned, fit_weights(np.array([r["features"] for r in rows]), np.array([float(r["toxic"] > 0) for r in rows]))
+
+
+def _features(learned: dict[str, float], texts: list[str]) -> list[list[float]]:
+    lexicon = _lexicon(tuple(sorted(learned.items())))
+    return [lexicon.features(*lexicon.read(t)[1:]) for t in texts]
+
+
+@lru_cache(2)
+def _lexicon(learned: tuple[tuple[str, float], ...]) -> Lexicon:
+    return Lexicon(dict(learned))
+
+
+def score(docs: DataFrame, model: tuple[dict[str, float], np.ndarray]) -> DataFrame:
+    """Add ``patterns``, the clause counts as text, and ``score``, from 0 to 1. A text without a
+    harmful clause, empty or null, is scored by its length alone."""
+    learned, weights = tuple(sorted(model[0].items())), model[1]
 
     def make(batch):
-        found = [match_patterns(t) for t in texts_of(batch)]
-        scores = [float(1 / (1 + np.exp(-np.clip(_features(c) @ factors + bias, -30, 30)))) if c else plain for c in found]
-        return [["; ".join(f"{n} {p}" for p, n in sorted(c.items())) for c in found], scores]
+        lexicon = _lexicon(learned)
+        found = [lexicon.read(t) for t in texts_of(batch)]
+        rows = np.array([lexicon.features(worst, n) for _, worst, n in found])
+        scores = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+        return [["; ".join(f"{n} {p}" for p, n in sorted(patterns.items())) for patterns, _, _ in found], scores]
 
-    plain = float(1 / (1 + np.exp(-bias)))
     return add_columns(docs, "patterns string, score double", make)
 
 
