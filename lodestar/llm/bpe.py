@@ -36,20 +36,20 @@ REMEMBERED_PAIRS = 1_000_000
 class PrefixEncoder:
     """Encodes one piece of bytes; ``extend`` appends, ``rewind`` cuts back to a prefix.
 
-    ``last`` has the last token of each prefix, ``ids`` the packed ids of all its tokens."""
+    ``last`` has the last token of each prefix. The tokens before it are those of the prefix that
+    it leaves, so memory grows with the bytes alone, and ``packed`` walks back from the end."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.data = b""
         self.last = [-1]
-        self.ids = [b""]
         # For each prefix, what is known of the tokens that may follow its last one.
         self.after: list[dict[int, bool]] = [vocabulary.first]
 
     def extend(self, more: bytes) -> None:
         vocabulary, longest, rank = self.vocabulary, self.vocabulary.longest, self.vocabulary.ranks.get
         done, self.data = len(self.data), self.data + more
-        data, last, after, ids, packed = self.data, self.last, self.after, self.ids, vocabulary.packed
+        data, last, after = self.data, self.last, self.after
         for end in range(done + 1, len(data) + 1):
             # Only one token can end a prefix, so the order of the trials is free: most are short.
             for start in range(end - 1, max(-1, end - 1 - longest), -1):
@@ -62,14 +62,22 @@ class PrefixEncoder:
                 if fits:
                     last.append(token)
                     after.append(vocabulary.after[token])
-                    ids.append(ids[start] + packed[token])
                     break
             else:
                 raise ValueError(f"the rank table lacks byte {data[end - 1]}")
 
     def rewind(self, size: int) -> None:
         self.data = self.data[:size]
-        del self.last[size + 1 :], self.after[size + 1 :], self.ids[size + 1 :]
+        del self.last[size + 1 :], self.after[size + 1 :]
+
+    def packed(self) -> bytes:
+        """The packed ids of all tokens so far."""
+        end, tokens, lengths, packed = len(self.data), [], self.vocabulary.lengths, self.vocabulary.packed
+        while end:
+            token = self.last[end]
+            tokens.append(packed[token])
+            end -= lengths[token]
+        return b"".join(reversed(tokens))
 
 
 class Vocabulary:
@@ -172,7 +180,7 @@ class Vocabulary:
                     shared += 1
                 encoder.rewind(shared)
                 encoder.extend(piece[shared:])
-            found[text] = encoder.ids[-1] if token is None else self.packed[token]
+            found[text] = encoder.packed() if token is None else self.packed[token]
         return found
 
     def decode(self, ids: bytes) -> bytes:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -34,6 +35,20 @@ def test_encoding_equals_the_reference_library():
         assert words.decode(ids) == text.encode()
 
 
+def test_a_long_run_of_letters_takes_little_memory():
+    tiktoken = pytest.importorskip("tiktoken")
+    words = bpe.vocabulary(bpe.read_ranks())
+    plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=words.ranks, special_tokens={})
+    rng = random.Random(9)
+    text = "".join(rng.choice("abcdefgh") for _ in range(1_000_000))
+    tracemalloc.start()
+    ids = words.encode([text])[0]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.frombuffer(ids, "<u4").tolist() == plain.encode_ordinary(text)
+    assert most < 200_000_000
+
+
 def test_encoder_appends_and_rewinds():
     words = bpe.vocabulary(bpe.read_ranks())
     encoder = bpe.PrefixEncoder(words)
@@ -41,10 +56,10 @@ def test_encoder_appends_and_rewinds():
     encoder.extend(b"able")
     whole = bpe.PrefixEncoder(words)
     whole.extend(b"unbelievable")
-    assert encoder.ids[-1] == whole.ids[-1]
+    assert encoder.packed() == whole.packed()
     encoder.rewind(5)
     encoder.extend(b"ievable")
-    assert encoder.ids[-1] == whole.ids[-1]
+    assert encoder.packed() == whole.packed()
 
 
 def test_bit_parallel_distance():
