@@ -157,3 +157,34 @@ def monthly_measures(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     confidence = both / F.col("with_antecedent")
     return rows.select("antecedent", "consequent", "month", both.alias("baskets"), confidence.alias("confidence"),
                        (confidence * F.col("total") / F.col("with_consequent")).alias("lift"))
+
+
+def compare_rules(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every rule of either set with its change (added, dropped or kept) and its measures in both."""
+    measures = ("support", "confidence", "lift")
+    one, two = (rules.select("antecedent", "consequent", F.lit(True).alias(f"in_{name}"), *[F.col(m).alias(f"{name}_{m}") for m in measures])
+                for name, rules in (("old", old), ("new", new)))
+    change = F.when(F.col("in_old").isNull(), "added").when(F.col("in_new").isNull(), "dropped").otherwise("kept")
+    return one.join(two, ["antecedent", "consequent"], "full").select(
+        "antecedent", "consequent", change.alias("change"), *[f"{name}_{m}" for m in measures for name in ("old", "new")])
+
+
+def product_report(baskets: DataFrame, itemsets: DataFrame, rules: DataFrame, n_baskets: int, id_col: str) -> DataFrame:
+    """One row per product: its baskets, how often itemsets, rules and predictions hold it, and its
+    companion, the product that its own baskets favour most."""
+    count = F.count(F.lit(1))
+    consequent = F.col("consequent")[0]
+    best = F.min(F.struct((-F.round("lift", 10)).alias("order"), consequent.alias("companion"), F.col("lift").alias("companion_lift")))
+    parts = [
+        itemsets.select(F.explode("items").alias("item")).groupBy("item").agg(count.alias("itemsets")),
+        rules.select(F.explode("antecedent").alias("item")).groupBy("item").agg(count.alias("rules_from")),
+        rules.groupBy(consequent.alias("item")).agg(count.alias("rules_to")),
+        rules.where(F.size("antecedent") == 1).groupBy(F.col("antecedent")[0].alias("item")).agg(best.alias("best")),
+        predict_baskets(baskets, rules, id_col).select(F.explode("prediction").alias("item")).groupBy("item").agg(count.alias("recommended")),
+    ]
+    report = item_counts(baskets)
+    for part in parts:
+        report = report.join(part, "item", "left")
+    known = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return report.select("item", "baskets", (F.col("baskets") / F.lit(float(n_baskets))).alias("share"), known("itemsets"), known("rules_from"),
+                         known("rules_to"), "best.companion", "best.companion_lift", known("recommended"))

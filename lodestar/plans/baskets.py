@@ -214,6 +214,34 @@ def recommendation_backtest(spark: SparkSession, folder: str, cut: str = "2026-0
     return backtest(earlier, baskets.where("late"), co_purchase_rules(spark, folder, baskets=earlier), "trx_id")
 
 
+def market_basket_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """What each product does in the itemsets, rules and recommendations.
+
+    The till log is mined once. ``root`` (by default a new folder) then holds the ``itemsets``, the
+    ``rules`` made from them and the ``report``, which is built from these two and the baskets."""
+    root = root or work_folder(spark, "market_basket")
+    baskets = till_baskets(spark, folder)
+    n = B.count_baskets(baskets)
+    M.frequent_itemsets(baskets, FLAT_SUPPORT).write.mode("overwrite").parquet(f"{root}/itemsets")
+    itemsets = spark.read.parquet(f"{root}/itemsets")
+    M.rules_from_itemsets(itemsets, FLAT_CONFIDENCE, n).write.mode("overwrite").parquet(f"{root}/rules")
+    R.product_report(baskets, itemsets, spark.read.parquet(f"{root}/rules"), n, "trx_id").write.mode("overwrite").parquet(f"{root}/report")
+    return spark.read.parquet(f"{root}/report")
+
+
+def rule_release_changes(spark: SparkSession, folder: str, cut: str = "2026-06-01T00:00:00Z", root: str | None = None) -> DataFrame:
+    """Rules added, dropped or kept by the till lines that arrived from ``cut`` on, with old and new measures.
+
+    ``root`` (by default a new folder) then holds ``old_rules``, ``new_rules`` and ``changes``."""
+    root = root or work_folder(spark, "rule_release")
+    known = lines(spark, folder)
+    for name, part in (("old_rules", known.where(F.col("ingested_at") < F.lit(cut).cast("timestamp"))), ("new_rules", known)):
+        rules = co_purchase_rules(spark, folder, baskets=materialize(spark, B.build_baskets(part), "baskets"))
+        rules.write.mode("overwrite").parquet(f"{root}/{name}")
+    R.compare_rules(spark.read.parquet(f"{root}/old_rules"), spark.read.parquet(f"{root}/new_rules")).write.mode("overwrite").parquet(f"{root}/changes")
+    return spark.read.parquet(f"{root}/changes")
+
+
 def top_rules_by_support(spark: SparkSession, folder: str, k: int = 10, rules: DataFrame | None = None) -> DataFrame:
     rules = (readable_rules(spark, folder) if rules is None else rules).select(*READABLE_COLUMNS)
     return R.ranked(rules, [F.desc("support"), F.asc("LHS"), F.asc("RHS")], k)

@@ -18,6 +18,7 @@ from lodestar.ml.evaluation import auc_table, banded_summary, decile_breaks, exa
 from lodestar.ml.persistence import load_fitted, save_pipeline
 from lodestar.operators.partitions import apply_partitions
 from lodestar.operators.positions import bind_columns, number_rows
+from lodestar.operators.recent import recent_sums
 from lodestar.operators.tables import DECILES, approx_quantiles, exact_quantiles
 from lodestar.session import materialize, work_folder
 from lodestar.sources.tables import read_table
@@ -110,6 +111,26 @@ def flight_delay_qq_data(spark: SparkSession, folder: str) -> DataFrame:
     return bind_columns([number_rows(delays.select(c), c) for c in delays.columns])
 
 
+def flight_recent_delays(spark: SparkSession, folder: str, window_minutes: int = 60) -> DataFrame:
+    """How late the departures of each flight's airport ran in the hour before it was due.
+
+    A flight counts by the time it really left, and never among its own recent departures."""
+    minute, window = 60_000_000, window_minutes * 60_000_000
+    known = FL.distinct_flights(flights(spark, folder)).where(FL.not_missing("dep_delay") & (F.abs("dep_delay") < float("inf")))
+    due = F.unix_micros("time_hour") + (F.col("minute") * minute).cast("bigint")
+    timed = materialize(spark, known.select("flight_id", "origin", "dep_delay", due.alias("due"), (due + F.round(F.col("dep_delay") * minute).cast("bigint")).alias("left")), "departures")
+    late = (F.col("dep_delay") > FL.DELAY_THRESHOLD).cast("int")
+    sums = recent_sums(timed.select("origin", F.col("left").alias("time"), "dep_delay"),
+                       timed.select("flight_id", "origin", F.col("dep_delay").alias("own"), "left", F.col("due").alias("time")),
+                       "origin", "time", window, {"n": F.lit(1), "delay": F.col("dep_delay"), "late": late})
+    itself = (F.col("left") >= F.col("time") - window) & (F.col("left") < F.col("time"))
+    less = lambda total, own: F.coalesce(total, F.lit(0)) - F.when(itself, own).otherwise(0)
+    others = sums.select("flight_id", "origin", F.timestamp_micros("time").alias("due"), less(F.col("n"), F.lit(1)).cast("bigint").alias("recent"),
+                         less(F.col("delay"), F.col("own")).alias("delay"), less(F.col("late"), (F.col("own") > FL.DELAY_THRESHOLD).cast("int")).alias("late"))
+    share = lambda c: F.when(F.col("recent") > 0, F.col(c) / F.col("recent"))
+    return others.select("flight_id", "origin", "due", "recent", share("delay").alias("recent_delay"), share("late").alias("recent_late"))
+
+
 def flight_counts_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     per = FL.distinct_flights(flights(spark, folder)).groupBy("carrier").agg(
         F.count(F.lit(1)).alias("flights"),
@@ -327,6 +348,18 @@ arr AS (SELECT row_number() OVER (ORDER BY arr_delay) AS position, arr_delay FRO
 SELECT position, dep_delay, arr_delay FROM dep JOIN arr USING (position)
 """
 
+FLIGHT_RECENT_DELAYS_SQL = """
+WITH known AS (
+    SELECT DISTINCT flight_id, origin, dep_delay, time_hour + to_minutes(minute::INT) AS due FROM flight_departures WHERE isfinite(dep_delay)
+),
+departures AS (SELECT *, due + to_microseconds((dep_delay * 60000000)::BIGINT) AS departed FROM known)
+SELECT f.flight_id, f.origin, f.due, count(o.flight_id)::BIGINT AS recent, avg(o.dep_delay) AS recent_delay,
+       avg(CASE WHEN o.dep_delay > 15 THEN 1.0 WHEN o.flight_id IS NOT NULL THEN 0.0 END) AS recent_late
+FROM departures f LEFT JOIN departures o ON o.origin = f.origin AND o.flight_id <> f.flight_id
+     AND o.departed >= f.due - INTERVAL 60 MINUTE AND o.departed < f.due
+GROUP BY f.flight_id, f.origin, f.due
+"""
+
 FLIGHT_COUNTS_BY_CARRIER_SQL = """
 WITH f AS (SELECT DISTINCT * FROM flight_departures)
 SELECT carrier, count(*)::BIGINT AS flights, count(*) FILTER (WHERE dep_delay IS NULL)::BIGINT AS cancelled,

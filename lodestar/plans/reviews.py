@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lodestar.ml import reviews as RV
 from lodestar.ml.evaluation import auc_table, calibration_table
 from lodestar.ml.persistence import load_fitted, save_pipeline
+from lodestar.operators.phrases import phrases
 from lodestar.operators.tables import keyed_split_label
 from lodestar.session import is_written, materialize, work_folder
 from lodestar.sources.csv import read_review_export
@@ -105,6 +106,14 @@ def _term_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     return counts, materialize(spark, vocab, "review_vocabulary")
 
 
+def review_phrases(spark: SparkSession, folder: str, least: int = 5) -> DataFrame:
+    """Neighbouring words of the training reviews that stand together ``least`` times or more, and more
+    often than by chance."""
+    train = RV.with_tokens(cleaned(spark, folder).where(F.col("type") == "train"))
+    words = train.select("row_id", F.filter("tokens", lambda t: t != "").alias("words"))
+    return phrases(words, "row_id", "words", least).withColumnRenamed("texts", "reviews")
+
+
 def review_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Terms of the training reviews; test reviews are not tokenized for it."""
     train = cleaned(spark, folder).where(F.col("type") == "train")
@@ -320,3 +329,15 @@ SELECT row_id, term, c::BIGINT AS count FROM counts WHERE term IN (SELECT term F
 REVIEW_TFIDF_WEIGHTS_SQL = _TERMS + """
 SELECT row_id, counts.term, c * idf AS weight FROM counts JOIN vocab ON counts.term = vocab.term
 """
+
+REVIEW_PHRASES_SQL = "WITH " + _TOKENS + """,
+words AS (SELECT row_id, list_filter(tokens, lambda t: t <> '') AS w FROM tokens WHERE type = 'train'),
+pairs AS (SELECT row_id, unnest(w[:-2]) AS "first", unnest(w[2:]) AS "second" FROM words WHERE len(w) > 1),
+begins AS (SELECT "first", count(*) AS n FROM pairs GROUP BY "first"),
+ends AS (SELECT "second", count(*) AS n FROM pairs GROUP BY "second"),
+held AS (SELECT "first", "second", count(*) AS pairs, count(DISTINCT row_id) AS reviews FROM pairs GROUP BY "first", "second")
+SELECT h."first", h."second", pairs::BIGINT AS pairs, reviews::BIGINT AS reviews,
+       pairs * (SELECT count(*) FROM pairs) / (b.n * e.n) AS lift
+FROM held h JOIN begins b ON b."first" = h."first" JOIN ends e ON e."second" = h."second"
+WHERE pairs >= 5 AND pairs * (SELECT count(*) FROM pairs) > b.n * e.n
+"""

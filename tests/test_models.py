@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lodestar.ml.flights import scorable_flights
 from lodestar.ml.persistence import load_fitted
+from lodestar.ml.regression import best_subsets
 from lodestar.plans import baskets, cars, flights, reviews
 
 
@@ -49,6 +51,32 @@ def test_regression_on_all_other_columns(spark, sf001):
     assert got == pytest.approx(dict(zip(["(Intercept)", *cars.FEATURES], beta)), rel=1e-6, abs=1e-8)
 
 
+def test_best_columns_equal_all_fits(spark, sf001):
+    df = car_frame(sf001)[["mpg", *cars.FEATURES]].replace([np.inf, -np.inf], np.nan).dropna()
+    names, n = sorted(cars.FEATURES), len(df)
+    total = ((df["mpg"] - df["mpg"].mean()) ** 2).sum()
+    rows = {r["k"]: r for r in cars.car_mpg_best_columns(spark, sf001).collect()}
+    assert set(rows) == set(range(1, 11))
+    for k, r in rows.items():
+        rest = []
+        for chosen in itertools.combinations(names, k):
+            x, beta = lstsq(df["mpg"].to_numpy(), [df[c].to_numpy() for c in chosen])
+            rest.append((((df["mpg"].to_numpy() - x @ beta) ** 2).sum(), list(chosen)))
+        assert r["terms"] == min(rest)[1]
+        assert r["r2"] == pytest.approx(1 - min(rest)[0] / total, rel=1e-8)
+        assert r["bic"] == pytest.approx(n * np.log(min(rest)[0] / n) + (k + 1) * np.log(n), rel=1e-8)
+    assert [k for k, r in rows.items() if r["is_best"]] == [min(rows, key=lambda k: rows[k]["bic"])]
+
+
+def test_best_columns_of_odd_tables(spark):
+    """Two equal columns tie, and the alphabetically first wins; equal labels and few rows give nothing."""
+    rows = [(float(i), float(i % 3), float(i % 3), float(i * i % 7)) for i in range(20)]
+    df = spark.createDataFrame(rows, "y double, b double, a double, c double")
+    found = best_subsets(df, "y", ["b", "a", "c"])
+    assert [f[0] for f in found] == [1, 2, 3] and "b" not in found[0][1] and found[1][1] == ["a", "c"]
+    assert best_subsets(df.withColumn("y", F.lit(1.0)), "y", ["a", "b"]) == best_subsets(df.limit(3), "y", ["a", "b"]) == []
+
+
 def test_preview_reads_the_registered_view(spark, sf001):
     df, got = car_frame(sf001), cars.car_sql_preview(spark, sf001).toPandas()
     assert len(got) == min(1000, len(df)) and list(got.columns) == list(df.columns)

@@ -208,6 +208,42 @@ def test_rules_by_month(spark, sf001, till):
             assert r["lift"] is None if not x_in or not y_in else close(r["lift"], both / x_in * len(baskets) / y_in)
 
 
+def test_report_on_products(spark, sf001, till, tmp_path):
+    sets = ref.frequent_itemsets(till, 0.01)
+    rules = ref.rules(sets, len(till), 0.01)
+    rows = {r["item"]: r for r in plans.market_basket_report(spark, sf001, str(tmp_path)).collect()}
+    held = Counter(i for b in till.values() for i in b)
+    suggested = Counter(y for b in till.values() for y in {y for x, y in rules if set(x) <= b and y not in b})
+    assert set(rows) == set(held) and sum(suggested.values())
+    for item, r in rows.items():
+        own = sorted((-round(v[2], 10), y) for (x, y), v in rules.items() if x == (item,))
+        assert (r["baskets"], r["itemsets"], r["rules_from"], r["rules_to"], r["recommended"], r["companion"]) == (
+            held[item], sum(item in s for s in sets), sum(item in x for x, _ in rules), sum(item == y for _, y in rules),
+            suggested[item], own[0][1] if own else None)
+        assert close(r["share"], held[item] / len(till)) and (close(r["companion_lift"], -own[0][0]) if own else r["companion_lift"] is None)
+    assert {p.name for p in tmp_path.iterdir()} == {"itemsets", "rules", "report"}
+
+
+def test_changes_between_rule_releases(spark, sf001, till, tmp_path):
+    now = ref.rules(ref.frequent_itemsets(till, 0.01), len(till), 0.01)
+    cut = dt.datetime(2026, 3, 1)
+    table = pq.read_table(os.path.join(sf001, "basket_lines.parquet"), columns=["trx_id", "item", "ingested_at"]).to_pydict()
+    early = {}
+    for trx, item, time in zip(*table.values()):
+        if time.replace(tzinfo=None) < cut:
+            early.setdefault(trx, set()).update({ref.item_key(item)} - {None})
+    before = ref.rules(ref.frequent_itemsets(early, 0.01), len(early), 0.01)
+    rows = plans.rule_release_changes(spark, sf001, "2026-03-01T00:00:00Z", str(tmp_path)).collect()
+    assert len(rows) == len(now.keys() | before.keys()) and {r["change"] for r in rows} == {"added", "dropped", "kept"}
+    for r in rows:
+        key = tuple(r["antecedent"]), r["consequent"][0]
+        assert r["change"] == ("added" if key not in before else "dropped" if key not in now else "kept")
+        for name, rules in (("old", before), ("new", now)):
+            for i, measure in enumerate(("support", "confidence", "lift")):
+                value = r[f"{name}_{measure}"]
+                assert close(value, rules[key][i]) if key in rules else value is None
+
+
 def test_recommendations_on_later_baskets(spark, sf001, till):
     first, cut = dated(sf001), dt.datetime(2026, 6, 1)
     earlier = {t: b for t, b in till.items() if first[t] < cut}
