@@ -24,7 +24,7 @@ from operator import or_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Binarizer, Bucketizer, RFormula
+from pyspark.ml.feature import Binarizer, Bucketizer, RFormula, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -137,6 +137,18 @@ def fit_classifiers(train: DataFrame, seed: int = 7) -> dict:
         return dict(zip(kinds, pool.map(lambda kind: kind.fit(train), kinds.values())))
 
 
+def fit_by_day(train: DataFrame):
+    """A delay model of day, hours and distance, as a function that adds P1 to flights.
+
+    The smallest day is the baseline, and so is every day that no training flight has."""
+    days = sorted(r["day"] for r in train.select("day").distinct().collect())[1:]
+    flags = [(F.col("day") == d).cast("double").alias(f"day_{d}") for d in days]
+    vector = VectorAssembler(inputCols=[*(f"day_{d}" for d in days), "hours", "distance"], outputCol="features")
+    encode = lambda rows: vector.transform(rows.select("label", "hours", "distance", *flags)).select("label", "features")
+    model = LogisticRegression(regParam=0.0, maxIter=100).fit(encode(train))
+    return lambda rows: delay_probability(model, encode(rows))
+
+
 def delay_probability(model, features: DataFrame) -> DataFrame:
     """(label, P1) from a fitted classifier."""
     return model.transform(features).select("label", vector_to_array(F.col("probability"))[1].alias("P1"))

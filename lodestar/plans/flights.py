@@ -9,6 +9,8 @@ root and reloaded for scoring, as a scoring service restarted later would do.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -217,6 +219,30 @@ def flight_model_comparison(spark: SparkSession, folder: str, root: str | None =
                                  "model string, test_rows bigint, delayed_rows bigint, auc double, is_best boolean")
 
 
+def flight_delay_refit_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's AUC of a delay model refitted on all earlier months and of one fitted on the first month."""
+    month = F.col("year") * 12 + F.col("month")
+    rows = materialize(spark, checked_flights(spark, folder).select(
+        "year", "month", month.alias("number"), "day", FL.hour_band().alias("hours"), "distance", FL.delayed_flag().alias("label")), "monthly_flights")
+    # One row for each calendar month.
+    months = rows.groupBy("year", "month", "number").agg(F.count(F.lit(1)).alias("n"), F.sum("label").cast("bigint").alias("delayed")).orderBy("number").collect()
+    schema = "year int, month int, train_rows bigint, test_rows bigint, delayed_rows bigint, refit_auc double, first_auc double"
+    if len(months) < 2:
+        return spark.createDataFrame([], schema)
+    first = FL.fit_by_day(rows.where(F.col("number") == months[0]["number"]))
+
+    def test(k: int) -> tuple:
+        now = months[k]
+        own, aucs = rows.where(F.col("number") == now["number"]), (None, None)
+        if 0 < now["delayed"] < now["n"]:
+            refitted = first if k == 1 else FL.fit_by_day(rows.where(F.col("number") < now["number"]))
+            aucs = tuple(exact_auc(model(own), "P1", "label") for model in (refitted, first))
+        return now["year"], now["month"], sum(m["n"] for m in months[:k]), now["n"], now["delayed"], *aucs
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return spark.createDataFrame(list(pool.map(test, range(1, len(months)))), schema)
+
+
 def flight_model_reload_scores(spark: SparkSession, folder: str) -> DataFrame:
     """P1 of each testing flight from the model as fitted and as reloaded in a new session.
 

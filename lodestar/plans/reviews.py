@@ -9,6 +9,7 @@ rather than by vector slot.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -21,6 +22,7 @@ from lodestar.ml import reviews as RV
 from lodestar.ml.evaluation import auc_table, calibration_table
 from lodestar.ml.persistence import load_fitted, save_pipeline
 from lodestar.operators.phrases import phrases
+from lodestar.operators.positions import number_rows
 from lodestar.operators.tables import keyed_split_label
 from lodestar.session import is_written, materialize, work_folder
 from lodestar.sources.csv import read_review_export
@@ -177,6 +179,24 @@ def unlabelled_review_scores(spark: SparkSession, folder: str, root: str | None
     return score_unlabelled(spark, folder, model, f"{root}/scores", f"{root}/checkpoint", file_pattern="movie_reviews*.parquet")
 
 
+def review_label_audit(spark: SparkSession, folder: str, parts: int = 5, reg_param: float = 0.5) -> DataFrame:
+    """Labelled reviews ranked by how much a model that never saw their text doubts the label.
+
+    Each part of the reviews is scored by a model fitted on the others, vocabulary and idf included.
+    Equal texts, whatever their case, share a part."""
+    part = F.pmod(F.xxhash64(F.lower("review"), F.lit(TUNING_SEED)), F.lit(parts))
+    rows = materialize(spark, cleaned(spark, folder).withColumn("part", part).repartition("row_id"), "audited_reviews")
+
+    def score_part(k: int) -> DataFrame:
+        model = RV.text_pipeline(reg_param=reg_param).fit(rows.where(F.col("part") != k))
+        return materialize(spark, RV.score(model, rows.where(F.col("part") == k)), "audited_scores")
+
+    with ThreadPoolExecutor(max_workers=TUNING_PARALLELISM) as pool:
+        scored = reduce(DataFrame.unionByName, pool.map(score_part, range(parts)))
+    doubt = F.when(F.col("label") == 1.0, 1 - F.col("P1")).otherwise(F.col("P1"))
+    return number_rows(scored.select("row_id", "label", "P1", doubt.alias("doubt")), F.desc("doubt"), "row_id", name="rank")
+
+
 def review_score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return calibration_table(review_sentiment_classifier(spark, folder), "P1", "label")
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.ml.evaluation import exact_auc
+from lodestar.ml.flights import fit_by_day
 from lodestar.ml.persistence import load_fitted
 from lodestar.plans import flights, reviews
 
@@ -70,3 +71,32 @@ def test_comparison_of_delay_models(spark, sf001, tmp_path):
     test = flights.split_rows(spark, sf001).where("split = 'testing'")
     again = load_fitted(spark, str(tmp_path / "best_model")).transform(test)
     assert again.count() == rows[best]["test_rows"]
+
+
+def test_every_label_is_audited_by_a_model_that_never_saw_it(spark, sf001):
+    clean = {r["row_id"]: r for r in reviews.cleaned(spark, sf001).collect()}
+    rows = sorted(reviews.review_label_audit(spark, sf001).collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in rows] == list(range(1, len(clean) + 1)) and {r["row_id"] for r in rows} == set(clean)
+    assert rows == sorted(rows, key=lambda r: (-r["doubt"], r["row_id"]))
+    by_text = {}
+    for r in rows:
+        assert r["label"] == clean[r["row_id"]]["label"]
+        assert r["doubt"] == pytest.approx(1 - r["P1"] if r["label"] else r["P1"])
+        assert by_text.setdefault(clean[r["row_id"]]["review"].lower(), r["P1"]) == pytest.approx(r["P1"], abs=1e-9)
+
+
+def test_monthly_refits(spark, sf001):
+    valid = flights.checked_flights(spark, sf001).groupBy("year", "month").agg(F.count("*").alias("n"), F.sum((F.col("dep_delay") > 15).cast("int")).alias("late"))
+    months = [tuple(r) for r in valid.orderBy("year", "month").collect()]
+    rows = [tuple(r) for r in flights.flight_delay_refit_backtest(spark, sf001).orderBy("year", "month").collect()]
+    assert [r[:5] for r in rows] == [(y, m, sum(n for _, _, n, _ in months[:k]), n, late) for k, (y, m, n, late) in enumerate(months)][1:]
+    assert rows[0][5] == rows[0][6] and all(0 <= auc <= 1 for r in rows for auc in r[5:])
+    assert sum(r[5] for r in rows) / len(rows) > 0.55
+
+
+def test_days_unknown_to_a_model_are_its_baseline(spark):
+    train = spark.createDataFrame([(d, float(i % 5), float(100 * i % 700), float((i * i + d) % 3 == 0)) for i in range(90) for d in (1, 2, 3)],
+                                  "day int, hours double, distance double, label double")
+    model = fit_by_day(train)
+    one = [[r["P1"] for r in model(train.where("day = 1").withColumn("day", F.lit(d))).collect()] for d in (1, 2, 30)]
+    assert one[0] == one[2] != one[1]
