@@ -28,14 +28,6 @@ def without(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select([F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """``name``, with underscores added until no column of ``df`` has it."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def add_columns(df: DataFrame, fields: str, make: Callable[[pa.RecordBatch], list[list]]) -> DataFrame:
     """``df`` with new columns that ``make`` computes from one Arrow batch at a time.
 

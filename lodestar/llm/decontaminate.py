@@ -18,14 +18,25 @@ from lodestar.llm.columns import add_columns, documents, texts_of
 from lodestar.sources.tables import read_table
 
 _FOLDED = bytes(32 if chr(c) in "\t\n\r\v\f" else ord(chr(c).lower()) if c < 128 else c for c in range(256))
-# Shorter items occur in unrelated texts by chance.
+# Shorter items must stand in a text unchanged and between other characters than letters and digits.
 LEAST_BYTES = 30
+# Items with fewer words occur in unrelated texts by chance and are left out.
+LEAST_WORDS = 3
 # One edit is allowed in so many bytes.
 BYTES_PER_EDIT = 20
 # Bytes of items that are looked up in one pass, which bounds what a task holds.
 BLOCK_BYTES = 8_000_000
 
 
+def edits_allowed(item: bytes) -> int:
+    return len(item) // BYTES_PER_EDIT if len(item) >= LEAST_BYTES else 0
+
+
+def stands_alone(data: bytes, start: int, end: int) -> bool:
+    """Whether no letter or digit touches a stretch of bytes; bytes beyond ASCII count as letters."""
+    return not any(b > 127 or chr(b).isalnum() for b in (*data[max(0, start - 1) : start], *data[end : end + 1]))
+
+
 def folded(text: str) -> bytes:
     return text.encode("utf-8").translate(_FOLDED)
 
@@ -59,7 +70,7 @@ def closest_end(item: bytes, text: bytes) -> tuple[int, int]:
 def _pieces(items: tuple[tuple[int, bytes], ...]) -> ahocorasick.Automaton:
     automaton, found = ahocorasick.Automaton(), {}
     for number, (_, item) in enumerate(items):
-        count = len(item) // BYTES_PER_EDIT + 1
+        count = edits_allowed(item) + 1
         cuts = [len(item) * i // count for i in range(count + 1)]
         for start, stop in zip(cuts, cuts[1:]):
             found.setdefault(item[start:stop], []).append((number, start))
@@ -71,34 +82,38 @@ def _pieces(items: tuple[tuple[int, bytes], ...]) -> ahocorasick.Automaton:
 
 def find_items(text: str, items: tuple[tuple[int, bytes], ...]) -> list[tuple[int, int, int]]:
     """(item id, edits, end) of each item that the whole text holds, where it fits best."""
-    data, regions = folded(text), {}
+    data, regions, short = folded(text), {}, {}
     for last, (size, of) in _pieces(items).iter(data.decode("latin-1")):
         for number, offset in of:
-            edits, length = len(items[number][1]) // BYTES_PER_EDIT, len(items[number][1])
+            edits, length = edits_allowed(items[number][1]), len(items[number][1])
+            if length < LEAST_BYTES:
+                if number not in short and stands_alone(data, last - size + 1, last + 1):
+                    short[number] = last + 1
+                continue
             start = last - size + 1 - offset - edits
             spans = regions.setdefault(number, [])
             if spans and start <= spans[-1][1]:
                 spans[-1][0], spans[-1][1] = min(spans[-1][0], start), max(spans[-1][1], start + length + 2 * edits)
             else:
                 spans.append([start, start + length + 2 * edits])
-    found = []
+    found = [(items[number][0], 0, end) for number, end in short.items()]
     for number, spans in regions.items():
         item = items[number][1]
         tried = [(edits, max(0, start) + end) for start, stop in spans for edits, end in [closest_end(item, data[max(0, start) : max(0, stop)])]]
         edits, end = min(tried)
-        if edits <= len(item) // BYTES_PER_EDIT:
+        if edits <= edits_allowed(item):
             found.append((items[number][0], edits, end))
     return sorted(found)
 
 
 def item_blocks(benchmark: DataFrame):
-    """The test items in blocks of bounded size, read one after the other. Null texts, items
-    under ``LEAST_BYTES`` and items without an id can't be reported and are left out; equal
-    rows count once."""
+    """The test items in blocks of bounded size, read one after the other. Items without a text or
+    an id can't be reported, and those of fewer than ``LEAST_WORDS`` words say nothing; they are left
+    out. Equal rows count once."""
     block, size = [], 0
     usable = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct().orderBy("item_id", "text")
     for number, text in usable.toLocalIterator():
-        if len(item := folded(text.strip())) < LEAST_BYTES:
+        if len((item := folded(text.strip())).split()) < LEAST_WORDS:
             continue
         if size + len(item) > BLOCK_BYTES and block:
             yield tuple(block)

@@ -22,7 +22,8 @@ from tokenizers import Tokenizer
 from tokenizers.normalizers import Sequence
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lodestar.llm.columns import add_columns, documents, texts_of, unused_name, without
+from lodestar.llm.columns import add_columns, documents, texts_of, without
+from lodestar.operators.tables import unused_name
 from lodestar.session import materialize
 
 SEQUENCE_TOKENS = 2048

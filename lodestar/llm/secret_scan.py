@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.columns import add_columns, documents, texts_of
+from lodestar.operators.tables import unused_name
 
 # Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "github", "npm")
@@ -108,9 +109,9 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
         return "".join([*kept, value[at:]])
 
     order = docs.columns
-    column = next(c for c in order if c.lower() == text.lower())
-    return add_columns(docs.withColumn("_text", F.col(column)), f"`{column}` string",
-                       lambda batch: [[clean(t) for t in batch.column("_text").to_pylist()]]).select(order)
+    column, source = next(c for c in order if c.lower() == text.lower()), unused_name(docs, "_text")
+    return add_columns(docs.withColumn(source, F.col(column)), f"`{column}` string",
+                       lambda batch: [[clean(t) for t in batch.column(source).to_pylist()]]).select(order)
 
 
 def _listed(spans: Column) -> Column:

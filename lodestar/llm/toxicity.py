@@ -255,7 +255,7 @@ def learn_words(texts: DataFrame) -> dict[str, float]:
     counts = texts.select("text", "toxic").mapInArrow(count, "part string, toxic boolean, n bigint").groupBy("part").agg(
         toxic.alias("toxic"), clean.alias("clean"))
     total = counts.where("part = ''").select(F.struct("toxic", "clean")).scalar()
-    rate = lambda n, whole: (F.col(n) + 0.5) / (whole + 1)
+    rate = lambda n, whole: (F.col(n) + 0.5) / (whole + 1)
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     weight = F.log(rate("toxic", total["toxic"]) / rate("clean", total["clean"])) - STANDARD_ERRORS * error
     weighed = counts.where("part <> ''").select("part", "toxic", "clean", weight.alias("weight"))
