@@ -16,10 +16,15 @@ from lodestar.session import materialize
 from lodestar.sources.tables import read_table
 
 
+def beside(docs: DataFrame, *names: str) -> DataFrame:
+    """Some columns of the documents, with the whole row in ``document``, where no operator's column can replace one of its own."""
+    return docs.select(F.struct("*").alias("document"), *names)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told: without letters, or scored below the floor.
     The model learns from the labelled documents of the stage's input."""
-    return language.identify(docs, language.learn_languages(docs)).where("accepted").select(docs.columns)
+    return language.identify(beside(docs, "text"), language.learn_languages(docs)).where("accepted").select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,8 +35,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item, a few edits included."""
-    found = decontaminate.match_items(docs, read_table(spark, folder, "benchmark"))
-    return found.where(F.size("items") == 0).select(docs.columns)
+    found = decontaminate.match_items(beside(docs, "text"), read_table(spark, folder, "benchmark"))
+    return found.where(F.size("items") == 0).select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -144,7 +144,7 @@ def fit_by_day(train: DataFrame):
     days = sorted(r["day"] for r in train.select("day").distinct().collect())[1:]
     flags = [(F.col("day") == d).cast("double").alias(f"day_{d}") for d in days]
     vector = VectorAssembler(inputCols=[*(f"day_{d}" for d in days), "hours", "distance"], outputCol="features")
-    encode = lambda rows: vector.transform(rows.select("label", "hours", "distance", *flags)).select("label", "features")
+    encode = lambda rows: vector.transform(rows.select("label", "hours", "distance", *flags)).select("label", "features")
     model = LogisticRegression(regParam=0.0, maxIter=100).fit(encode(train))
     return lambda rows: delay_probability(model, encode(rows))
 

@@ -17,7 +17,7 @@ def recent_sums(events: DataFrame, moments: DataFrame, group: str, time: str, wi
     next slice if moments there can still see it; no task holds more than a slice of a group.
     """
     slice_length = max(window, 86_400_000_000)
-    slice_of = lambda c: F.floor(c / slice_length)
+    slice_of = lambda c: F.floor(c / slice_length)
     seen_in = F.array_distinct(F.array(slice_of(F.col(time)), slice_of(F.col(time) + window)))
     dealt = events.select(group, time, *[m.alias(name) for name, m in measures.items()], F.explode(seen_in).alias("_slice"))
     asked = moments.withColumn("_slice", slice_of(F.col(time))).withColumn("_asked", F.lit(True))

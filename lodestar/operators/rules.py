@@ -185,6 +185,6 @@ def product_report(baskets: DataFrame, itemsets: DataFrame, rules: DataFrame, n_
     report = item_counts(baskets)
     for part in parts:
         report = report.join(part, "item", "left")
-    known = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    known = lambda c: F.coalesce(c, F.lit(0)).alias(c)
     return report.select("item", "baskets", (F.col("baskets") / F.lit(float(n_baskets))).alias("share"), known("itemsets"), known("rules_from"),
                          known("rules_to"), "best.companion", "best.companion_lift", known("recommended"))

@@ -126,10 +126,10 @@ def flight_recent_delays(spark: SparkSession, folder: str, window_minutes: int =
                        timed.select("flight_id", "origin", F.col("dep_delay").alias("own"), "left", F.col("due").alias("time")),
                        "origin", "time", window, {"n": F.lit(1), "delay": F.col("dep_delay"), "late": late})
     itself = (F.col("left") >= F.col("time") - window) & (F.col("left") < F.col("time"))
-    less = lambda total, own: F.coalesce(total, F.lit(0)) - F.when(itself, own).otherwise(0)
+    less = lambda total, own: F.coalesce(total, F.lit(0)) - F.when(itself, own).otherwise(0)
     others = sums.select("flight_id", "origin", F.timestamp_micros("time").alias("due"), less(F.col("n"), F.lit(1)).cast("bigint").alias("recent"),
                          less(F.col("delay"), F.col("own")).alias("delay"), less(F.col("late"), (F.col("own") > FL.DELAY_THRESHOLD).cast("int")).alias("late"))
-    share = lambda c: F.when(F.col("recent") > 0, F.col(c) / F.col("recent"))
+    share = lambda c: F.when(F.col("recent") > 0, F.col(c) / F.col("recent"))
     return others.select("flight_id", "origin", "due", "recent", share("delay").alias("recent_delay"), share("late").alias("recent_late"))
 
 
