@@ -7,24 +7,31 @@ costs work of the current stage. All but the last return the columns of the inpu
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm import bpe, decontaminate, language, near_copies, secret_scan
 from lodestar.llm.columns import documents
+from lodestar.operators.tables import unused_name
 from lodestar.session import materialize
 from lodestar.sources.tables import read_table
 
 
-def beside(docs: DataFrame, *names: str) -> DataFrame:
-    """Some columns of the documents, with the whole row in ``document``, where no operator's column can replace one of its own."""
-    return docs.select(F.struct("*").alias("document"), *names)
+def keep_where(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: str, *added: str) -> DataFrame:
+    """The documents for which a condition holds on the columns ``added`` by an operator. Columns of
+    the documents that share a name with these are put aside for the time being."""
+    aside = {c: unused_name(docs, c) for c in docs.columns if c.lower() in added}
+    found = operator(docs.withColumnsRenamed(aside)).where(condition)
+    return found.select([F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told: without letters, or scored below the floor.
     The model learns from the labelled documents of the stage's input."""
-    return language.identify(beside(docs, "text"), language.learn_languages(docs)).where("accepted").select("document.*")
+    model = language.learn_languages(docs)
+    return keep_where(docs, lambda d: language.identify(d, model), "accepted", "lang_pred", "score", "accepted")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,8 +42,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item, a few edits included."""
-    found = decontaminate.match_items(beside(docs, "text"), read_table(spark, folder, "benchmark"))
-    return found.where(F.size("items") == 0).select("document.*")
+    benchmark = read_table(spark, folder, "benchmark")
+    return keep_where(docs, lambda d: decontaminate.match_items(d, benchmark), "size(items) = 0", "items", "_more")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
