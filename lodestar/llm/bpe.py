@@ -28,7 +28,7 @@ _split = regex.compile(SPLIT_PATTERN).findall
 # The same pieces for texts of ASCII alone, found in half the time.
 _split_ascii = re.compile(SPLIT_PATTERN.replace(r"[^\s\p{L}\p{N}]", "[^\\sA-Za-z0-9]").replace(r"\p{L}", "[A-Za-z]").replace(r"\p{N}", "[0-9]"), re.ASCII).findall
 # Encoded pieces that a worker gathers before it forgets those not used since the last time.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 # Token pairs whose boundary a worker remembers.
 REMEMBERED_PAIRS = 1_000_000
 
