@@ -26,15 +26,13 @@ def run_line_store(spark: SparkSession, source: str, store: str, checkpoint: str
                    files_per_trigger: int = 64, file_pattern: str | None = None) -> str:
     """Bring ``store`` up to date with every line in ``source``, then stop.
 
-    ``source`` is a folder of till-log Parquet files; ``file_pattern`` (a file-name
-    glob) picks the till-log files when the folder also holds other tables. The query
+    ``source`` is a folder of till-log Parquet files; ``file_pattern`` (a glob) picks the
+    till-log's files, or the folders of such files, when it also holds other tables. The query
     runs with the available-now trigger, so calling it again later processes only new
     files.
     """
     reader = spark.readStream.schema(SCHEMAS["basket_lines"]).option("maxFilesPerTrigger", files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    stream = reader.parquet(source)
+    stream = reader.parquet(f"{source}/{file_pattern}" if file_pattern else source)
     root = store.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -16,6 +16,7 @@ from lodestar.operators import baskets as B
 from lodestar.operators import mining as M
 from lodestar.operators import rules as R
 from lodestar.operators.tables import keyed_split_label
+from lodestar.plans import streams
 from lodestar.sources.csv import read_review_export
 from pyspark.sql import functions as F
 
@@ -166,6 +167,19 @@ def test_line_store_keeps_lines_from_files_in_any_order(spark):
     assert stored == [(1, 1), (2, 1), (3, 1), (4, 1)]
 
 
+@pytest.fixture(scope="module")
+def tables_in_folders(spark, tmp_path_factory):
+    """A folder whose tables are folders of part files."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    lines_frame(spark, [(1, 1, "a", 0), (1, 2, "b", 0), (2, 1, "a", 1), (2, 1, "a", 1)]).repartition(2).write.parquet(f"{folder}/basket_lines.parquet")
+    spark.range(3).write.parquet(f"{folder}/other.parquet")
+    return folder
+
+
+def test_item_counts_of_a_till_log_in_several_files(spark, tables_in_folders):
+    assert sorted(map(tuple, streams.basket_item_counts_stream(spark, tables_in_folders).collect())) == [("a", 2, 2), ("b", 1, 1)]
+
+
 def test_csv_reader_handles_quotes_and_line_breaks(spark):
     folder = tempfile.mkdtemp(prefix="reviews-csv-")
     path = os.path.join(folder, "export.csv")
