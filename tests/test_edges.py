@@ -180,6 +180,11 @@ def test_item_counts_of_a_till_log_in_several_files(spark, tables_in_folders):
     assert sorted(map(tuple, streams.basket_item_counts_stream(spark, tables_in_folders).collect())) == [("a", 2, 2), ("b", 1, 1)]
 
 
+def test_hourly_counts_of_a_till_log_in_several_files(spark, tables_in_folders):
+    hours = streams.hourly_line_counts_stream(spark, tables_in_folders).select("lines", "baskets").collect()
+    assert list(map(tuple, hours)) == [(3, 2)]
+
+
 def test_csv_reader_handles_quotes_and_line_breaks(spark):
     folder = tempfile.mkdtemp(prefix="reviews-csv-")
     path = os.path.join(folder, "export.csv")
