@@ -15,14 +15,14 @@ def score_unlabelled(spark: SparkSession, source: str, model: PipelineModel, sco
                      file_pattern: str | None = None, files_per_trigger: int = 64) -> DataFrame:
     """Score every unlabelled review in the files of ``source`` not read before, then stop.
 
-    The files read so far are noted in ``checkpoint``. Each batch has a folder of its own under
+    ``file_pattern`` (a glob) picks the files, or the folders of files, that hold reviews. The
+    files read so far are noted in ``checkpoint``. Each batch has a folder of its own under
     ``scores`` and replaces it if it is run again, so a run that stops at any moment is continued
     by the next one, in any process, without a review lost or scored twice. Returns all scores.
     """
     reader = spark.readStream.schema(SCHEMAS["movie_reviews"]).option("maxFilesPerTrigger", files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    unlabelled = reader.parquet(source).where(F.col("label") == "unsup").select("row_id", strip_non_ascii("review").alias("review"))
+    reviews = reader.parquet(f"{source}/{file_pattern}" if file_pattern else source)
+    unlabelled = reviews.where(F.col("label") == "unsup").select("row_id", strip_non_ascii("review").alias("review"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         probability(model, batch).select("row_id", "P1", "prediction").write.mode("overwrite").parquet(f"{scores}/batch_id={batch_id}")

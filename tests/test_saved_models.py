@@ -44,6 +44,13 @@ def test_reviews_are_scored_once_as_they_arrive(spark, sf0001, tmp_path):
     assert both.count() == len(after) and {k: after[k] for k in one} == one
 
 
+def test_reviews_in_several_files_are_scored(spark, sf0001, tmp_path):
+    whole = spark.read.parquet(f"{sf0001}/movie_reviews.parquet")
+    whole.repartition(3).write.parquet(f"{tmp_path}/movie_reviews.parquet")
+    scored = [r["row_id"] for r in reviews.unlabelled_review_scores(spark, str(tmp_path)).collect()]
+    assert sorted(scored) == sorted(r["row_id"] for r in whole.where("label = 'unsup'").collect())
+
+
 def test_classifiers_write_their_auc(spark, sf001, tmp_path):
     for job, label in ((reviews.review_sentiment_classifier, "label"), (flights.flight_delay_classifier, "delayed")):
         root = str(tmp_path / label)
