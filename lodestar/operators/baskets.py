@@ -22,22 +22,18 @@ def keyed_lines(lines: DataFrame, id_col: str = "trx_id", item_col: str = "item"
 def build_baskets(lines: DataFrame, id_col: str = "trx_id", item_col: str = "item") -> DataFrame:
     """One row per basket id: the sorted set of its distinct item keys.
 
-    Every id is kept, with ``[]`` when none of its lines has a usable item. Distinct
-    ``(id, key)`` pairs are found first with a code-generated hash aggregate, combined
-    per task before the shuffle, so repeated lines and copies collapse on the map side;
-    the list per basket is then collected from distinct keys only, so a basket's size is
-    bounded by the catalogue.
+    Every id is kept, with ``[]`` when none of its lines has a usable item. The sets are
+    combined per task before the only shuffle, so repeated lines and copies collapse on the
+    map side, and a basket's size is bounded by the catalogue.
     """
-    pairs = keyed_lines(lines, id_col, item_col).distinct()
-    return pairs.groupBy(id_col).agg(F.array_sort(F.collect_list("item")).alias("items"))
+    return keyed_lines(lines, id_col, item_col).groupBy(id_col).agg(F.array_sort(F.collect_set("item")).alias("items"))
 
 
 def timed_baskets(lines: DataFrame, id_col: str = "trx_id") -> DataFrame:
     """The baskets of ``build_baskets`` with ``first_scan``, the time of their earliest line."""
     keyed = lines.select(id_col, "scanned_at", normalized_item("item").alias("_k")).select(
         id_col, "scanned_at", F.when(F.col("_k") != "", F.col("_k")).alias("item"))
-    pairs = keyed.groupBy(id_col, "item").agg(F.min("scanned_at").alias("first_scan"))
-    return pairs.groupBy(id_col).agg(F.array_sort(F.collect_list("item")).alias("items"), F.min("first_scan").alias("first_scan"))
+    return keyed.groupBy(id_col).agg(F.array_sort(F.collect_set("item")).alias("items"), F.min("scanned_at").alias("first_scan"))
 
 
 def basket_item_lists(lines: DataFrame) -> DataFrame:
