@@ -6,10 +6,10 @@ baskets, an itemset is frequent when its basket count is at least ``ceil(support
 and a rule is kept when its confidence is at least the minimum. Both bounds are
 inclusive.
 
-Mining without a length limit runs on MLlib's parallel FP-growth, which shuffles conditional
-transactions by item group, so no basket or itemset list ever passes through the driver. With a
-limit, itemsets grow one item at a time and stop there (``grow_itemsets``): a large basket has
-few short subsets but very many long ones. Rules are then derived from the itemsets with
+Itemsets grow one item at a time from baskets cut down to their frequent items, equal ones merged
+with their number (``grow_itemsets``), so the work after the first pass follows the number of
+different baskets left. Growth stops at the length limit, if there is one: a large basket has few
+short subsets but very many long ones. Rules are then derived from the itemsets with
 DataFrame joins, which also gives each rule its basket count. For rules of length two,
 ``frequent_pairs`` counts pairs of frequent items directly and returns the counts of both.
 """
@@ -17,13 +17,16 @@ DataFrame joins, which also gives each rule its basket count. For rules of lengt
 from __future__ import annotations
 
 import math
+from itertools import count
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.session import materialize
 
+# Up to so many frequent items are looked for in each basket directly; more of them are joined.
+MOST_LISTED = 500
+
 
 def check_fraction(name: str, value: float) -> float:
     """Reject thresholds outside [0, 1] (support must also be above 0)."""
@@ -39,29 +42,16 @@ def min_count(support: float, n_baskets: int) -> int:
     return int(math.ceil(support * n_baskets))
 
 
-def frequent_itemsets(baskets: DataFrame, support: float, max_size: int | None = None,
-                      num_partitions: int | None = None) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, support: float, max_size: int | None = None) -> DataFrame:
     """All itemsets held by at least ``ceil(support * N)`` baskets: ``(items, freq)``.
 
     ``items`` is sorted ascending. With ``max_size``, longer itemsets are never made.
-    ``num_partitions`` sets how many item groups FP-growth builds trees for; by default
-    it follows the input's partitioning.
     """
-    support = check_fraction("support", support)
-    if max_size is not None:
-        return grow_itemsets(baskets, min_count(support, baskets.count()), max_size)
-    fp = FPGrowth(itemsCol="items", minSupport=support, minConfidence=0.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(int(num_partitions))
-    model = fp.fit(baskets.select("items"))
-    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
-    # The itemsets are a lazy result of the tree mining; writing them once keeps the
-    # rule derivation (several joins over them) from mining again for every use.
-    return materialize(baskets.sparkSession, sets, "frequent_itemsets")
+    return grow_itemsets(baskets, min_count(check_fraction("support", support), baskets.count()), max_size)
 
 
-def grow_itemsets(baskets: DataFrame, threshold: int, max_size: int) -> DataFrame:
-    """Itemsets of at most ``max_size`` items held by at least ``threshold`` baskets: ``(items, freq)``.
+def grow_itemsets(baskets: DataFrame, threshold: int, max_size: int | None = None) -> DataFrame:
+    """Itemsets of at most ``max_size`` items (any number by default) held by at least ``threshold`` baskets: ``(items, freq)``.
 
     Items are numbered from the rarest to the most common. A frequent itemset is extended by
     the later items of the baskets that hold it, so each set is reached in one way only. What
@@ -75,12 +65,18 @@ def grow_itemsets(baskets: DataFrame, threshold: int, max_size: int) -> DataFram
     frequent = item_counts(baskets).where(F.col("baskets") >= threshold)
     items = materialize(spark, frequent.select(
         "item", "baskets", F.row_number().over(Window.orderBy("baskets", "item")).alias("code")), "frequent_items")
-    levels = [items.select(F.array("code").alias("codes"), F.col("baskets").alias("freq")).where(F.lit(max_size >= 1))]
-    numbered = baskets.select("items", F.monotonically_increasing_id().alias("basket"))
-    lines = numbered.select("basket", F.explode("items").alias("item"))
-    coded = lines.join(items.select("item", "code"), "item").groupBy("basket").agg(F.array_sort(F.collect_list("code")).alias("rest"))
-    left = coded.select(F.array().cast("array<int>").alias("codes"), "rest", F.lit(1).cast("bigint").alias("freq"))
-    for size in range(2, max_size + 1):
+    levels = [items.select(F.array("code").alias("codes"), F.col("baskets").alias("freq")).where(F.lit(max_size is None or max_size >= 1))]
+    different = baskets.select("items", F.lit(1).cast("bigint").alias("freq"))
+    names = [r["item"] for r in items.select("item").limit(MOST_LISTED + 1).collect()]
+    if len(names) <= MOST_LISTED:
+        held = F.array_intersect("items", F.array(*map(F.lit, names)).cast("array<string>"))
+        different = materialize(spark, different.select(held.alias("items"), "freq").where(F.size("items") > 1).groupBy("items").agg(
+            F.sum("freq").alias("freq")), "different_baskets")
+    numbered = different.select("items", "freq", F.monotonically_increasing_id().alias("basket"))
+    lines = numbered.select("basket", "freq", F.explode("items").alias("item"))
+    coded = lines.join(items.select("item", "code"), "item").groupBy("basket", "freq").agg(F.array_sort(F.collect_list("code")).alias("rest"))
+    left = coded.select(F.array().cast("array<int>").alias("codes"), "rest", "freq")
+    for size in count(2) if max_size is None else range(2, max_size + 1):
         # Each set of the level below, with what follows it in the baskets that hold it.
         place = left.where(F.size("rest") > 1).select("codes", "rest", "freq", F.posexplode("rest").alias("place", "code"))
         follows = F.slice("rest", F.col("place") + 2, F.size("rest"))

@@ -17,6 +17,7 @@ from lodestar.operators import mining as M
 from lodestar.operators import rules as R
 from lodestar.operators.tables import keyed_split_label
 from lodestar.plans import streams
+from lodestar.session import checkpoint_root
 from lodestar.sources.csv import read_review_export
 from pyspark.sql import functions as F
 
@@ -26,6 +27,10 @@ from lodestar.streaming import upsert as U
 LINES = "trx_id long, line_no int, item string, scanned_at timestamp, ingested_at timestamp"
 
 
+def local_checkpoints(spark):
+    return checkpoint_root(spark).removeprefix("file:")
+
+
 def lines_frame(spark, rows):
     t = dt.datetime(2026, 1, 5, 10, 0)
     full = [(b, n, item, t + dt.timedelta(minutes=n), t + dt.timedelta(days=d)) for b, n, item, d in rows]
@@ -204,6 +209,22 @@ def test_unfitted_pipeline_is_refused_as_a_model(spark):
         load_fitted(spark, folder)
 
 
+def test_equal_baskets_are_mined_once(spark):
+    rows = [(i, ["a", "b", "c", f"rare {i}"]) for i in range(40)] + [(100 + i, ["a", "c"]) for i in range(10)]
+    before = set(os.listdir(local_checkpoints(spark)))
+    found = {tuple(r["items"]): r["freq"] for r in M.frequent_itemsets(spark.createDataFrame(rows, "trx_id long, items array<string>"), 0.5).collect()}
+    assert found == {("a",): 50, ("b",): 40, ("c",): 50, ("a", "b"): 40, ("a", "c"): 50, ("b", "c"): 40, ("a", "b", "c"): 40}
+    merged = next(d for d in set(os.listdir(local_checkpoints(spark))) - before if d.startswith("different_baskets"))
+    assert spark.read.parquet(f"{local_checkpoints(spark)}/{merged}").count() == 2
+
+
+def test_mining_joins_frequent_items_if_there_are_many(spark, monkeypatch):
+    baskets = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["a", "b"]), (3, ["b", "c"]), (4, [])], "trx_id long, items array<string>")
+    listed = sorted(map(str, M.frequent_itemsets(baskets, 0.5).collect()))
+    monkeypatch.setattr(M, "MOST_LISTED", 1)
+    assert sorted(map(str, M.frequent_itemsets(baskets, 0.5).collect())) == listed and len(listed) == 5
+
+
 def test_item_frequency_ties_go_to_smaller_key(spark):
     baskets = spark.createDataFrame([(1, ["b", "a"]), (2, ["a", "b"]), (3, ["c"])], "trx_id long, items array<string>")
     got = [(r["item"], r["rank"]) for r in B.item_frequency(baskets, 3, top=2).orderBy("rank").collect()]
