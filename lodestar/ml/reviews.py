@@ -10,6 +10,8 @@ compared by term rather than by vector index.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer, Tokenizer
@@ -21,6 +23,8 @@ from lodestar.functions.recode import recode_binary
 from lodestar.functions.text import strip_non_ascii, whitespace_tokens
 
 VOCAB_SIZE = 262_144
+# Characters of review text whose tokens one task counts.
+PART_CHARS = 4_000_000
 GRID = [round(i / 10, 1) for i in range(11)]
 
 
@@ -61,8 +65,19 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return probability(model, rows).select("row_id", "label", "P1", "prediction")
 
 
-def token_counts(tokenized: DataFrame) -> DataFrame:
-    """(row_id, type, term, count): occurrences of each token in each review."""
+def in_even_parts(clean: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
+    """The reviews dealt by row_id into parts of about ``part_chars`` characters, however many there are."""
+    chars = clean.agg(F.sum(F.length("review"))).first()[0] or 0
+    return clean.repartition(max(clean.sparkSession.sparkContext.defaultParallelism, math.ceil(chars / part_chars)), "row_id")
+
+
+def token_counts(clean: DataFrame) -> DataFrame:
+    """(row_id, type, term, count): occurrences of each token in each review.
+
+    The parts of ``in_even_parts`` are kept for the counting, so a task's table of counts is
+    as small for many reviews as for few, and tokens are never shuffled.
+    """
+    tokenized = with_tokens(in_even_parts(clean))
     return tokenized.select("row_id", "type", F.explode("tokens").alias("term")).groupBy("row_id", "type", "term").agg(
         F.count(F.lit(1)).alias("count")
     )

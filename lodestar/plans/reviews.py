@@ -102,7 +102,7 @@ def _term_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     the vocabulary is taken from the training part of that table.
     """
     clean = cleaned(spark, folder)
-    counts = materialize(spark, RV.token_counts(RV.with_tokens(clean)), "review_token_counts")
+    counts = materialize(spark, RV.token_counts(clean), "review_token_counts")
     n_train = clean.where(F.col("type") == "train").count()
     vocab = RV.vocabulary(counts.where(F.col("type") == "train"), n_train)
     return counts, materialize(spark, vocab, "review_vocabulary")
@@ -119,7 +119,7 @@ def review_phrases(spark: SparkSession, folder: str, least: int = 5) -> DataFram
 def review_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Terms of the training reviews; test reviews are not tokenized for it."""
     train = cleaned(spark, folder).where(F.col("type") == "train")
-    return materialize(spark, RV.vocabulary(RV.token_counts(RV.with_tokens(train)), train.count()), "review_vocabulary")
+    return materialize(spark, RV.vocabulary(RV.token_counts(train), train.count()), "review_vocabulary")
 
 
 def review_term_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from lodestar.functions import item_key, prefix_category, right_closed_band, str
 from lodestar.functions.items import normalize_products
 from lodestar.ml.persistence import load_fitted, save_pipeline
 from lodestar.ml.flights import delay_pipeline
+from lodestar.ml.reviews import in_even_parts, token_counts
 from lodestar.operators import baskets as B
 from lodestar.operators import mining as M
 from lodestar.operators import rules as R
@@ -225,6 +226,13 @@ def test_mining_joins_frequent_items_if_there_are_many(spark, monkeypatch):
     assert sorted(map(str, M.frequent_itemsets(baskets, 0.5).collect())) == listed and len(listed) == 5
 
 
+def test_parts_grow_in_number_and_not_in_size(spark):
+    reviews = spark.range(200).select(F.col("id").alias("row_id"), F.lit("train").alias("type"), F.lit("so so good").alias("review"))
+    assert in_even_parts(reviews, 20).rdd.getNumPartitions() == 100
+    counted = token_counts(reviews)
+    assert counted.count() == 400 and counted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_item_frequency_ties_go_to_smaller_key(spark):
     baskets = spark.createDataFrame([(1, ["b", "a"]), (2, ["a", "b"]), (3, ["c"])], "trx_id long, items array<string>")
     got = [(r["item"], r["rank"]) for r in B.item_frequency(baskets, 3, top=2).orderBy("rank").collect()]
