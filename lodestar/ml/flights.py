@@ -18,6 +18,7 @@ a month or day that no training flight has, before the model sees the flight.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import or_
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 from lodestar.operators.stages import query_stage
 from lodestar.operators.tables import keyed_split_label, not_missing, split_valid
 
+# Rows of features that one task of a fit holds in memory.
+PART_ROWS = 200_000
 HOUR_SPLITS = [400.0, 800.0, 1200.0, 1600.0, 2000.0, 2400.0]
 DELAY_THRESHOLD = 15.0
 FORMULA = "delayed ~ month + day + hours + distance"
@@ -125,8 +128,18 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return out.select("flight_id", "delayed", p[0].alias("P0"), p[1].alias("P1"), F.col("prediction"))
 
 
+def in_bounded_parts(rows: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """The rows as they are, or in more parts if these would hold over ``part_rows`` rows on average.
+
+    Files of features are small and their rows in memory large, so the file sizes by which Spark
+    cuts a table into tasks don't bound what a task of a fit holds."""
+    parts = math.ceil(rows.count() / part_rows)
+    return rows.repartition(parts) if parts > rows.rdd.getNumPartitions() else rows
+
+
 def fit_classifiers(train: DataFrame, seed: int = 7) -> dict:
     """A logistic regression, a random forest and boosted trees on one table of features, fitted side by side."""
+    train = in_bounded_parts(train)
     columns = {"featuresCol": "features", "labelCol": "label"}
     kinds = {
         "logistic_regression": LogisticRegression(regParam=0.0, maxIter=100, **columns),

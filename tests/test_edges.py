@@ -11,7 +11,7 @@ import pytest
 from lodestar.functions import item_key, prefix_category, right_closed_band, strip_non_ascii, whitespace_tokens
 from lodestar.functions.items import normalize_products
 from lodestar.ml.persistence import load_fitted, save_pipeline
-from lodestar.ml.flights import delay_pipeline
+from lodestar.ml.flights import delay_pipeline, in_bounded_parts
 from lodestar.ml.reviews import in_even_parts, token_counts
 from lodestar.operators import baskets as B
 from lodestar.operators import mining as M
@@ -231,6 +231,7 @@ def test_parts_grow_in_number_and_not_in_size(spark):
     assert in_even_parts(reviews, 20).rdd.getNumPartitions() == 100
     counted = token_counts(reviews)
     assert counted.count() == 400 and counted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert in_bounded_parts(reviews, 10).rdd.getNumPartitions() == 20 and in_bounded_parts(reviews.coalesce(2), 100).rdd.getNumPartitions() == 2
 
 
 def test_item_frequency_ties_go_to_smaller_key(spark):
