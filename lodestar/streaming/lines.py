@@ -44,7 +44,8 @@ def run_line_store(spark: SparkSession, source: str, store: str, checkpoint: str
             kept = session.read.schema(f"{_STORED}, batch_id bigint, day date").parquet(root)
             kept = kept.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)).select(*keys)
             fresh = fresh.join(kept, keys, "left_anti")
-        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{root}/batch_id={batch_id}")
+        # A day's lines are brought together first; else each task would write a file for every day.
+        fresh.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{root}/batch_id={batch_id}")
 
     query = (
         stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -173,6 +173,18 @@ def test_line_store_keeps_lines_from_files_in_any_order(spark):
     assert stored == [(1, 1), (2, 1), (3, 1), (4, 1)]
 
 
+def test_line_store_writes_few_files_for_a_day(spark):
+    root, setting = tempfile.mkdtemp(prefix="store-"), "spark.sql.adaptive.coalescePartitions.enabled"
+    lines_frame(spark, [(i, 1, "a", i % 3) for i in range(300)]).write.parquet(f"{root}/log")
+    spark.conf.set(setting, "false")
+    try:
+        L.run_line_store(spark, f"{root}/log", f"{root}/store", f"{root}/checkpoint")
+    finally:
+        spark.conf.unset(setting)
+    assert L.read_store(spark, f"{root}/store").count() == 300
+    assert len(L.read_store(spark, f"{root}/store").inputFiles()) == 3
+
+
 @pytest.fixture(scope="module")
 def tables_in_folders(spark, tmp_path_factory):
     """A folder whose tables are folders of part files."""
