@@ -69,7 +69,7 @@ def grow_itemsets(baskets: DataFrame, threshold: int, max_size: int | None = Non
     different = baskets.select("items", F.lit(1).cast("bigint").alias("freq"))
     names = [r["item"] for r in items.select("item").limit(MOST_LISTED + 1).collect()]
     if len(names) <= MOST_LISTED:
-        held = F.array_intersect("items", F.array(*map(F.lit, names)).cast("array<string>"))
+        held = F.array_distinct(F.filter("items", lambda item: item.isin(names)))
         different = materialize(spark, different.select(held.alias("items"), "freq").where(F.size("items") > 1).groupBy("items").agg(
             F.sum("freq").alias("freq")), "different_baskets")
     numbered = different.select("items", "freq", F.monotonically_increasing_id().alias("basket"))
