@@ -61,6 +61,17 @@ def test_near_copies(docs):
     assert classes[1] == classes[2] == 1 and classes[0] == 0 and classes[10] == 10
 
 
+def test_near_copies_among_others_with_a_common_passage(spark, monkeypatch):
+    """Texts 1 and 2 only share sketches that texts 0 and 3 hold too, which are similar to neither."""
+    passage = [f"common{i}" for i in range(60)]
+    rest = [[f"text{text}word{i}" for i in range(40)] for text in (0, 1, 1, 3)]
+    rest[2][2::4] = [f"other{i}" for i in range(10)]
+    table = spark.createDataFrame([(i, " ".join(passage + words)) for i, words in enumerate(rest)], "doc_id long, text string")
+    for texts in (4096, 1):  # with 1, the texts with one sketch are compared in parts
+        monkeypatch.setattr(near_copies, "PART_TEXTS", texts)
+        assert {r["doc_id"]: r["class_id"] for r in near_copies.near_copy_classes(table).collect()} == {0: 0, 1: 1, 2: 1, 3: 3}
+
+
 def test_word_scores(docs, texts):
     found = backoff_model.score_texts(docs.select(F.col("doc_id").alias("id"), "text", (F.col("doc_id") % 3 != 0).alias("learn"))).collect()
     tokens = [[*backoff_model.words_of(t or ""), backoff_model.END] for t in texts]
