@@ -29,6 +29,15 @@ def test_stages_keep_columns_and_clean_documents(spark):
     assert tokens.count() == left.count() and tokens.where("n_tokens > 0").count() > 0
 
 
+def test_near_copies_are_dropped_when_other_documents_share_their_passage(spark):
+    """Documents 1 and 2 are near copies; what they share word for word is also in documents 0 and 3."""
+    passage = [f"common{i}" for i in range(60)]
+    rest = [[f"text{text}word{i}" for i in range(40)] for text in (0, 1, 1, 3)]
+    rest[2][::4] = [f"other{i}" for i in range(10)]
+    docs = spark.createDataFrame([(i, " ".join(passage + words)) for i, words in enumerate(rest)], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()} == {0, 1, 3}
+
+
 def test_short_items_must_stand_alone(spark):
     items = spark.createDataFrame([(1, "Who is it?"), (2, "yes"), (3, "a b c")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "So WHO is\tit? Me."), (2, "Who is itt? yes"), (3, "xa b c"), (4, "xa b c, a b c"), (5, "a b cé")], "doc_id long, text string")
