@@ -30,12 +30,13 @@ def test_stages_keep_columns_and_clean_documents(spark):
 
 
 def test_near_copies_are_dropped_when_other_documents_share_their_passage(spark):
-    """Documents 1 and 2 are near copies; what they share word for word is also in documents 0 and 3."""
+    """Documents 20 and 21 are near copies; what they share word for word is also in all others."""
     passage = [f"common{i}" for i in range(60)]
-    rest = [[f"text{text}word{i}" for i in range(40)] for text in (0, 1, 1, 3)]
-    rest[2][::4] = [f"other{i}" for i in range(10)]
+    rest = [[f"text{text}word{i}" for i in range(40)] for text in range(42)]
+    rest[21] = list(rest[20])
+    rest[21][::4] = [f"other{i}" for i in range(10)]
     docs = spark.createDataFrame([(i, " ".join(passage + words)) for i, words in enumerate(rest)], "doc_id long, text string")
-    assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()} == {0, 1, 3}
+    assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()} == set(range(42)) - {21}
 
 
 def test_short_items_must_stand_alone(spark):

@@ -62,14 +62,15 @@ def test_near_copies(docs):
 
 
 def test_near_copies_among_others_with_a_common_passage(spark, monkeypatch):
-    """Texts 1 and 2 only share sketches that texts 0 and 3 hold too, which are similar to neither."""
+    """Texts 20 and 21 only share sketches that smaller and larger ids hold too, which are similar to neither."""
     passage = [f"common{i}" for i in range(60)]
-    rest = [[f"text{text}word{i}" for i in range(40)] for text in (0, 1, 1, 3)]
-    rest[2][::4] = [f"other{i}" for i in range(10)]
+    rest = [[f"text{text}word{i}" for i in range(40)] for text in range(42)]
+    rest[21] = list(rest[20])
+    rest[21][::4] = [f"other{i}" for i in range(10)]
     table = spark.createDataFrame([(i, " ".join(passage + words)) for i, words in enumerate(rest)], "doc_id long, text string")
     for texts in (4096, 1):  # with 1, the texts with one sketch are compared in parts
         monkeypatch.setattr(near_copies, "PART_TEXTS", texts)
-        assert {r["doc_id"]: r["class_id"] for r in near_copies.near_copy_classes(table).collect()} == {0: 0, 1: 1, 2: 1, 3: 3}
+        assert {r["doc_id"]: r["class_id"] for r in near_copies.near_copy_classes(table).collect()} == {i: i for i in range(42)} | {21: 20}
 
 
 def test_word_scores(docs, texts):
