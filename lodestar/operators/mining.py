@@ -69,9 +69,7 @@ def grow_itemsets(baskets: DataFrame, threshold: int, max_size: int | None = Non
     different = baskets.select("items", F.lit(1).cast("bigint").alias("freq"))
     names = [r["item"] for r in items.select("item").limit(MOST_LISTED + 1).collect()]
     if len(names) <= MOST_LISTED:
-        held = F.array_distinct(F.filter("items", lambda item: item.isin(names)))
-        different = materialize(spark, different.select(held.alias("items"), "freq").where(F.size("items") > 1).groupBy("items").agg(
-            F.sum("freq").alias("freq")), "different_baskets")
+        different = materialize(spark, merge_baskets(different, names, least=2), "different_baskets")
     numbered = different.select("items", "freq", F.monotonically_increasing_id().alias("basket"))
     lines = numbered.select("basket", "freq", F.explode("items").alias("item"))
     coded = lines.join(items.select("item", "code"), "item").groupBy("basket", "freq").agg(F.array_sort(F.collect_list("code")).alias("rest"))
@@ -97,6 +95,14 @@ def grow_itemsets(baskets: DataFrame, threshold: int, max_size: int | None = Non
         "items", "freq"), "frequent_itemsets")
 
 
+def merge_baskets(baskets: DataFrame, names: list[str], least: int = 0) -> DataFrame:
+    """(items, freq): the baskets cut down to the items in ``names``, equal ones merged with their number.
+
+    ``baskets``: items and freq. Baskets with fewer than ``least`` items left are absent."""
+    held = F.array_distinct(F.filter("items", lambda item: item.isin(names)))
+    return baskets.select(held.alias("items"), "freq").where(F.size("items") >= least).groupBy("items").agg(F.sum("freq").alias("freq"))
+
+
 def length_profile(itemsets: DataFrame, rules: DataFrame, min_length: int) -> DataFrame:
     """(length, itemsets, rules): frequent itemsets and rules of each length that has an itemset.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.items import normalize_products
-from lodestar.operators.mining import item_counts
+from lodestar.operators.mining import item_counts, merge_baskets
 from lodestar.session import materialize
 
 
@@ -101,6 +101,17 @@ def containment_matches(baskets: DataFrame, rules: DataFrame, id_col: str) -> Da
         id_col, *rules.columns, F.array_contains("items", F.col("consequent")[0]).alias("held"))
 
 
+def baskets_by_rule_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """(basket, items, freq): ``baskets`` (items and freq) cut down to the items of the rules, equal ones merged.
+
+    Rules say the same of all baskets that are merged, so each of these is matched once, however many there are.
+    """
+    # Rules hold frequent items, of which there are few at any input size.
+    names = [r["item"] for r in rules.select(F.explode(F.concat("antecedent", "consequent")).alias("item")).distinct().collect()]
+    merged = merge_baskets(baskets, names).select(F.monotonically_increasing_id().alias("basket"), "items", "freq")
+    return materialize(baskets.sparkSession, merged, "baskets_by_rule_items")
+
+
 def predict_baskets(baskets: DataFrame, rules: DataFrame, id_col: str) -> DataFrame:
     """Per basket: the distinct consequents of matching rules that it does not hold yet.
 
@@ -174,13 +185,17 @@ def product_report(baskets: DataFrame, itemsets: DataFrame, rules: DataFrame, n_
     companion, the product that its own baskets favour most."""
     count = F.count(F.lit(1))
     consequent = F.col("consequent")[0]
+    # A basket without an id gets no recommendations.
+    merged = baskets_by_rule_items(baskets.where(F.col(id_col).isNotNull()).select("items", F.lit(1).cast("bigint").alias("freq")), rules)
+    missing = containment_matches(merged, rules.select("antecedent", "consequent"), "basket").where(~F.col("held")).select(
+        "basket", consequent.alias("item")).distinct()
     best = F.min(F.struct((-F.round("lift", 10)).alias("order"), consequent.alias("companion"), F.col("lift").alias("companion_lift")))
     parts = [
         itemsets.select(F.explode("items").alias("item")).groupBy("item").agg(count.alias("itemsets")),
         rules.select(F.explode("antecedent").alias("item")).groupBy("item").agg(count.alias("rules_from")),
         rules.groupBy(consequent.alias("item")).agg(count.alias("rules_to")),
         rules.where(F.size("antecedent") == 1).groupBy(F.col("antecedent")[0].alias("item")).agg(best.alias("best")),
-        predict_baskets(baskets, rules, id_col).select(F.explode("prediction").alias("item")).groupBy("item").agg(count.alias("recommended")),
+        missing.join(merged.select("basket", "freq"), "basket").groupBy("item").agg(F.sum("freq").alias("recommended")),
     ]
     report = item_counts(baskets)
     for part in parts:

@@ -10,7 +10,9 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from lodestar.operators import rules as R
 from lodestar.operators.mining import grow_itemsets
 from lodestar.operators.rules import containment_matches
 from lodestar.plans import baskets as plans
@@ -266,6 +268,17 @@ def test_recommendations_on_later_baskets(spark, sf001, till):
     assert {tuple(r)[1:] for r in plans.recommendation_backtest(spark, sf001, "2030-01-01T00:00:00Z").collect()} == {(0, 0, None, 0)}
 
 
+def test_report_matches_rules_once_for_baskets_they_cannot_tell_apart(spark):
+    baskets = spark.createDataFrame([(1, ["a", "x"]), (2, ["a", "y"]), (3, ["a", "b"]), (4, []), (None, ["a"])], "trx_id bigint, items array<string>")
+    rules = spark.createDataFrame([(["a"], ["b"], 0.2, 0.25, 1.25, 1)],
+                                  "antecedent array<string>, consequent array<string>, support double, confidence double, lift double, count bigint")
+    merged = R.baskets_by_rule_items(baskets.withColumn("freq", F.lit(1)), rules)
+    assert sorted((r["items"], r["freq"]) for r in merged.collect()) == [([], 1), (["a"], 3), (["a", "b"], 1)]
+    itemsets = spark.createDataFrame([(["a"], 4), (["b"], 1), (["a", "b"], 1)], "items array<string>, freq bigint")
+    report = R.product_report(baskets, itemsets, rules, 5, "trx_id")
+    assert {r["item"]: r["recommended"] for r in report.collect()} == {"a": 0, "b": 2, "x": 0, "y": 0}
+
+
 def test_one_mining_run_feeds_all_uses(spark, sf001):
     rules = plans.readable_rules(spark, sf001)
     for use in (plans.rule_containment_matches, plans.shopper_recommendations, plans.top_rules_by_support):
