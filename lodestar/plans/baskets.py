@@ -211,7 +211,7 @@ def recommendation_backtest(spark: SparkSession, folder: str, cut: str = "2026-0
     baskets = materialize(spark, B.timed_baskets(lines(spark, folder)).withColumn(
         "late", F.col("first_scan") >= F.lit(cut).cast("timestamp")), "dated_baskets")
     earlier = baskets.where(~F.col("late"))
-    return backtest(earlier, baskets.where("late"), co_purchase_rules(spark, folder, baskets=earlier), "trx_id")
+    return backtest(earlier, baskets.where("late"), co_purchase_rules(spark, folder, baskets=earlier))
 
 
 def market_basket_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.operators import rules as R
+from lodestar.operators.backtest import backtest
 from lodestar.operators.mining import grow_itemsets
 from lodestar.operators.rules import containment_matches
 from lodestar.plans import baskets as plans
@@ -279,6 +280,15 @@ def test_report_matches_rules_once_for_baskets_they_cannot_tell_apart(spark):
     assert {r["item"]: r["recommended"] for r in report.collect()} == {"a": 0, "b": 2, "x": 0, "y": 0}
 
 
+def test_equal_later_baskets_are_ranked_once_and_count_each_time(spark):
+    earlier = spark.createDataFrame([(["a", "b"],), (["b", "c"],)], "items array<string>")
+    later = spark.createDataFrame([(["a", "b"],)] * 3 + [(["a", "b", "z"],), (["a"],)], "items array<string>")
+    rules = spark.createDataFrame([(["a"], ["b"], 1.0, 1.0)], "antecedent array<string>, consequent array<string>, lift double, confidence double")
+    first, second = sorted(map(tuple, backtest(earlier, later, rules, most=2).collect()))
+    # The rule finds b alone; by what is common, a and b both come first once the other is in the basket.
+    assert first == (1, 9, 4, pytest.approx(4 / 9), 8) and second == (2, 9, 4, pytest.approx(4 / 9), 8)
+
+
 def test_one_mining_run_feeds_all_uses(spark, sf001):
     rules = plans.readable_rules(spark, sf001)
     for use in (plans.rule_containment_matches, plans.shopper_recommendations, plans.top_rules_by_support):
