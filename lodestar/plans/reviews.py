@@ -99,13 +99,14 @@ def _term_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     """(counts of every token of each cleaned review, training vocabulary).
 
     Reviews are tokenized once: the counts are written with the split of their review, and
-    the vocabulary is taken from the training part of that table.
+    the vocabulary is taken from the training part of that table. It has at most ``RV.VOCAB_SIZE``
+    terms, so it is sent to the counts: sorted by term, all counts of a common one would meet in one task.
     """
     clean = cleaned(spark, folder)
     counts = materialize(spark, RV.token_counts(clean), "review_token_counts")
     n_train = clean.where(F.col("type") == "train").count()
     vocab = RV.vocabulary(counts.where(F.col("type") == "train"), n_train)
-    return counts, materialize(spark, vocab, "review_vocabulary")
+    return counts, F.broadcast(materialize(spark, vocab, "review_vocabulary"))
 
 
 def review_phrases(spark: SparkSession, folder: str, least: int = 5) -> DataFrame:

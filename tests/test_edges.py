@@ -17,7 +17,7 @@ from lodestar.operators import baskets as B
 from lodestar.operators import mining as M
 from lodestar.operators import rules as R
 from lodestar.operators.tables import keyed_split_label
-from lodestar.plans import streams
+from lodestar.plans import reviews, streams
 from lodestar.session import checkpoint_root
 from lodestar.sources.csv import read_review_export
 from pyspark.sql import functions as F
@@ -250,3 +250,20 @@ def test_item_frequency_ties_go_to_smaller_key(spark):
     baskets = spark.createDataFrame([(1, ["b", "a"]), (2, ["a", "b"]), (3, ["c"])], "trx_id long, items array<string>")
     got = [(r["item"], r["rank"]) for r in B.item_frequency(baskets, 3, top=2).orderBy("rank").collect()]
     assert got == [("a", 1), ("b", 2)]
+
+
+def test_term_weights_never_sort_all_counts_by_term(spark, tmp_path, capsys):
+    """Sorted by term, the counts of a word that every review holds would meet in one task."""
+    rows = [(1, "train", "good good film", "pos", "a"), (2, "train", "bad film", "neg", "b"), (3, "test", "good plot", "pos", "c")]
+    spark.createDataFrame(rows, "row_id bigint, type string, review string, label string, file string").write.parquet(f"{tmp_path}/movie_reviews.parquet")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        for job in (reviews.review_tfidf_weights, reviews.review_term_counts):
+            found = job(spark, str(tmp_path))
+            assert sorted((r["row_id"], r["term"]) for r in found.collect()) == [(1, "film"), (1, "good"), (2, "bad"), (2, "film"), (3, "good")]
+            found.explain()
+            assert "SortMergeJoin" not in capsys.readouterr().out
+    finally:
+        spark.conf.set(setting, before)
