@@ -32,6 +32,8 @@ LEAST_SIMILARITY = 0.8
 # texts. Two of them agree in 1 of 26 sketches, so 128 sketches bring 99% of such pairs together.
 SKETCHES = 128
 SKETCH_SHINGLES = 2
+# Sketches are picked from so many hashes of shingles at once: in few steps for a usual text, and never from much memory.
+BLOCK_HASHES = 1 << 16
 # Bits that sum up which words a text holds.
 BAG_BITS = 2048
 # More texts with one sketch than this are split into parts, and each two parts are compared by themselves.
@@ -61,7 +63,9 @@ def sketches_of(words: np.ndarray) -> np.ndarray:
         earlier = run - np.maximum.accumulate(np.where(again, 0, run))
         shingles[order] += earlier.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
     few, sketches = min(SKETCH_SHINGLES, len(shingles)), []
-    for seeds in np.split(_SEEDS, 16):
+    functions = max(8, BLOCK_HASHES // len(shingles))
+    for start in range(0, SKETCHES, functions):
+        seeds = _SEEDS[start : start + functions]
         ranked, least = shingles[None, :] * seeds, []
         for _ in range(few):
             least.append(ranked.argmin(axis=1))

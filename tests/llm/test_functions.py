@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from lodestar.llm import bpe, decontaminate, near_copies, secret_scan, shards, toxicity
+from lodestar.llm.hashes import mix, stretch_hashes
 
 
 def edit_rows(a, b, free_start=False):
@@ -79,6 +80,25 @@ def test_alignment_within_a_band():
         assert near_copies.aligned_within(a, b, most) == (edit_rows(a.tolist(), b.tolist())[-1] <= most)
 
 
+def test_sketches_equal_plain_ones(monkeypatch):
+    """The two smallest shingles of each hash function in text order; a usual text takes one step for all functions."""
+    steps = []
+    monkeypatch.setattr(near_copies, "mix", lambda values: steps.append(len(values)) or mix(values))
+    rng = np.random.default_rng(5)
+    for size, functions in ((1, 128), (4, 128), (7, 128), (500, 128), (3000, 21), (20_000, 8)):
+        words = rng.integers(0, 2**60, size).astype(np.uint64)
+        starts = np.arange(max(1, size - 4))
+        shingles = stretch_hashes(words, starts, np.minimum(starts + 5, size))
+        expected = near_copies._SEEDS[:, 0]
+        places = [np.sort(np.argsort(shingles * seed, kind="stable")[:2]) for seed in expected]
+        for place in np.array(places).T:
+            expected = mix(expected * np.uint64(31) + shingles[place])
+        steps.clear()
+        assert near_copies.sketches_of(words).tolist() == expected.view(np.int64).tolist()
+        assert max(steps) == functions
+    assert len(near_copies.sketches_of(words[:0])) == 0
+
+
 def test_secrets_equal_plain_expressions():
     # Made-up fragments of credentials.
     parts = ["password", "PassWd", "secreTOKEN", "api_key", '"', " ", "  ", "=", ":", "abcdef12", "é", "AKIA", "AKIAABCDEFGHIJKLMN",
