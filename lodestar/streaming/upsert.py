@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.items import item_key
-from lodestar.session import is_written
+from lodestar.session import is_written, work_folder
+from lodestar.sources.tables import write_table
 
 FIELDS = ["trx_id", "items", "line_nos", "first_scan", "last_scan", "last_ingested"]
 
@@ -40,11 +41,12 @@ def _day(ts: F.Column) -> F.Column:
     return F.floor(F.unix_seconds(ts) / 86400).cast("int")
 
 
-def batch_rows(lines: DataFrame) -> DataFrame:
+def batch_rows(lines: DataFrame, *by: str) -> DataFrame:
     """One row per trx_id of a batch: item keys, line numbers, first/last scan, last
-    ingest, and the day of its earliest ingested line (``first_day``)."""
-    keyed = lines.select("trx_id", item_key("item").alias("item"), "line_no", "scanned_at", "ingested_at")
-    return keyed.groupBy("trx_id").agg(
+    ingest, and the day of its earliest ingested line (``first_day``). With the column that
+    numbers the batches in ``by``, the rows of many batches."""
+    keyed = lines.select(*by, "trx_id", item_key("item").alias("item"), "line_no", "scanned_at", "ingested_at")
+    return keyed.groupBy(*by, "trx_id").agg(
         F.array_sort(F.collect_set("item")).alias("items"),
         F.array_sort(F.collect_set("line_no")).alias("line_nos"),
         F.min("scanned_at").alias("first_scan"), F.max("scanned_at").alias("last_scan"),
@@ -147,12 +149,16 @@ def merge_all(spark: SparkSession, lines: DataFrame, root: str, days: int = 30)
         # An earlier run stopped before it published this step.
         step += 1
         publish_batch(spark, root, step)
-    for content in contents(lines, days):
-        if content not in merged:
-            step += 1
-            part = ranges_of(lines, days).where(F.col("range") == int(content.split(":")[1]))
-            stage_batch(spark, batch_rows(part), root, step)
-            publish_batch(spark, root, step, content)
+    changed = {int(content.split(":")[1]): content for content in contents(lines, days) if content not in merged}
+    batches = batch_rows(ranges_of(lines, days).where(F.col("range").isin(*changed)), "range")
+    if len(changed) > 1:
+        # Written by range once, or each range would read the whole log again.
+        path = work_folder(spark, "basket_batches")
+        batches = spark.read.parquet(write_table(batches.hint("rebalance", "range"), path, partition_by=["range"]))
+    for number, content in changed.items():
+        step += 1
+        stage_batch(spark, batches.where(F.col("range") == number).drop("range"), root, step)
+        publish_batch(spark, root, step, content)
     if not step:
         return batch_rows(lines).select(
             "trx_id", "items", F.size("line_nos").cast("bigint").alias("lines"), "first_scan", "last_scan",

@@ -163,6 +163,18 @@ def test_upsert_merges_lines_that_arrive_within_a_merged_range(spark):
     assert grown == sorted(map(tuple, whole.collect())) and len(grown) == 4
 
 
+def test_upsert_reads_the_log_once_for_all_ranges(spark, monkeypatch):
+    # Copies of lines, a receipt without an id, an item that is missing and one that is blank.
+    rows = [(1, 1, "a", 0), (1, 1, "a", 0), (None, 1, "b", 1), (1, 2, None, 2), (2, 1, " ", 2), (None, 2, "c", 40)]
+    log = tempfile.mkdtemp(prefix="log-") + "/lines"
+    lines_frame(spark, rows).write.parquet(log)
+    stage, read = U.stage_batch, []
+    monkeypatch.setattr(U, "stage_batch", lambda spark, batch, *rest: read.append(batch.inputFiles()) or stage(spark, batch, *rest))
+    found = U.merge_all(spark, spark.read.parquet(log), tempfile.mkdtemp(prefix="upsert-"), days=1).collect()
+    assert len(read) == 4 and not any(log in file for files in read for file in files)
+    assert {r["trx_id"]: (r["items"], r["lines"]) for r in found} == {1: (["a"], 2), None: (["b", "c"], 2), 2: ([], 1)}
+
+
 def test_line_store_keeps_lines_from_files_in_any_order(spark):
     root = tempfile.mkdtemp(prefix="store-")
     files = [[(1, 1, "a", 30), (2, 1, "b", 31)], [(3, 1, "c", 0), (1, 1, "a", 30)], [(4, 1, None, 12), (3, 1, "c", 0)]]
